@@ -1,0 +1,21 @@
+"""Join helpers: broadcast a side only after proving it is small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side (rows) that may be shipped to every executor. A dimension row here is well
+# under 1 KB, so this bounds a broadcast to a few hundred MB at most.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows. Reads at most max_rows + 1 rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when its size is proven under the limit; otherwise ``df`` unchanged,
+    leaving Spark to shuffle both sides (adaptive execution splits skewed keys)."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
