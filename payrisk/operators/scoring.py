@@ -189,3 +189,35 @@ def fraud_alerts(scored: DataFrame, threshold: float = SCORING.hold_at) -> DataF
 def alert_id(transaction_id: Column) -> Column:
     """Deterministic alert id of a transaction (SHA-256 of the id)."""
     return F.concat(F.lit("alert-"), F.sha2(transaction_id, 256))
+
+
+def conform_schema(decoded: DataFrame, declared: dict | None = None) -> DataFrame:
+    """Check readable payloads against the declared event schema.
+
+    ``unknown_fields``: keys outside the declaration (sorted, exact case). ``type_error``: some
+    declared field holds a non-null value that does not convert to its type (numbers written
+    as JSON text convert; "12,50" does not; objects and arrays are not scalars).
+    """
+    from pyspark.sql import types as T
+    from payrisk import schemas
+    declared = declared or schemas.EVENT_PAYLOAD_TYPES
+    obj = payload_map(payload_text(F.col("data")))
+    rows = decoded.withColumn("_obj", obj).filter(F.col("_obj").isNotNull())
+    keys = F.map_keys("_obj")
+    names = F.array(*[F.lit(n) for n in declared])
+    unknown = F.array_sort(F.array_except(keys, names))
+    errors = []
+    for name, dtype in declared.items():
+        v = F.col("_obj")[name]
+        if isinstance(dtype, T.StringType):
+            bad = F.json_object_keys(v).isNotNull() | F.json_array_length(v).isNotNull()
+        elif isinstance(dtype, T.TimestampType):
+            bad = parse_event_time(v).isNull()
+        else:
+            bad = v.try_cast(dtype).isNull()
+        errors.append(v.isNotNull() & bad)
+    type_error = F.lit(False)
+    for e in errors:
+        type_error = type_error | F.coalesce(e, F.lit(False))
+    return rows.select("batch_id", "sequence_number", unknown.alias("unknown_fields"),
+                       type_error.alias("type_error"), "partition_key", "data", "arrival_ts")

@@ -35,8 +35,7 @@ def label_profile(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def build_gold(silver: DataFrame, gold_root: str) -> DataFrame:
     """Write the three gold tables (each replacing its previous contents) and return one row
-    per table with its row count, taken from ``observe`` on the writes."""
-    from pyspark.sql import Observation
+    per table with its row count, read back from the written files' footers."""
     spark = silver.sparkSession
     silver = silver.persist()
     builders = {
@@ -46,10 +45,9 @@ def build_gold(silver: DataFrame, gold_root: str) -> DataFrame:
     }
     counts = []
     for name, build in builders.items():
-        obs = Observation(name)
-        lake.write_table(build(silver).observe(obs, F.count(F.lit(1)).alias("rows")),
-                         f"{gold_root.rstrip('/')}/{name}")
-        counts.append((name, int(obs.get["rows"])))
+        path = f"{gold_root.rstrip('/')}/{name}"
+        lake.write_table(build(silver), path)
+        counts.append((name, spark.read.parquet(path).count()))
     silver.unpersist()
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

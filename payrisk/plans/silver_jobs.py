@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk import schemas
@@ -61,29 +61,25 @@ def run_bronze_to_silver(spark: SparkSession, bronze: DataFrame, silver_path: st
                          quarantine_path: str, now=None) -> SilverRun:
     """The daily silver job: deduplicate, validate, quarantine, clean, write by day.
 
-    The deduplicated frame is shared by the silver and quarantine writes, so it is
-    checkpointed once (to the shared checkpoint folder) instead of being recomputed; the
-    stage counts come from ``observe`` on the writes rather than from extra count jobs.
-    Only the days present in this run's silver are replaced.
+    The deduplicated frame feeds both the silver and the quarantine write, so it is
+    checkpointed once (to the shared checkpoint folder) instead of being recomputed. Stage
+    counts are read back from what was written: a Parquet row count comes from file footers,
+    not from another pass over the data. Only the days present in this run are replaced.
     """
     build = cleaning.build_silver(bronze, now=now)
     dedup = build.deduplicated.checkpoint(eager=True)
-    counts_bronze = bronze.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     silver_src = cleaning.cast_and_clean(
         dedup.filter(F.col("_valid")).drop("_parsed_ts", "_valid"), now=now, keep_landed_at=False)
-    obs_s = Observation("silver")
-    obs_q = Observation("quarantine")
-    silver_out = silver_src.observe(obs_s, F.count(F.lit(1)).alias("rows"))
-    lake.write_table(silver_out, silver_path, partition_by=("transaction_date",), dynamic=True)
-    quarantine = dedup.filter(~F.col("_valid")).select(*cleaning.BRONZE_OUTPUT) \
-        .observe(obs_q, F.count(F.lit(1)).alias("rows"))
+    lake.write_table(silver_src, silver_path, partition_by=("transaction_date",), dynamic=True)
+    quarantine = dedup.filter(~F.col("_valid")).select(*cleaning.BRONZE_OUTPUT)
     wrote_q = write_quarantine(quarantine, quarantine_path)
-    silver_rows = obs_s.get["rows"]
-    quarantined = obs_q.get["rows"] if wrote_q else 0
+    deduplicated = dedup.count()
+    silver_rows = spark.read.parquet(silver_path).count()
+    quarantined = spark.read.parquet(quarantine_path).count() if wrote_q else 0
     counts = {
-        "bronze_rows": counts_bronze,
-        "deduplicated_rows": silver_rows + quarantined,
-        "valid_rows": silver_rows,
+        "bronze_rows": bronze.count(),
+        "deduplicated_rows": deduplicated,
+        "valid_rows": deduplicated - quarantined,
         "quarantined_rows": quarantined,
         "silver_rows": silver_rows,
     }

@@ -162,3 +162,13 @@ def reload_dimension(spark: SparkSession, lake_dir: str, out_dir: str | None = N
     bins = lake.read_table(spark, lake_dir, "card_bins")
     return spark.read.schema(schemas.CARD_BINS).parquet(
         lake.publish_snapshot(bins, out_dir, "dim_card_bins"))
+
+
+def append_to_facts(spark: SparkSession, facts_path: str, staged: DataFrame, now=None) -> DataFrame:
+    """Insert-only merge into a stored fact table: compute the rows whose id the table lacks,
+    checkpoint them (so the append does not read the table it writes), append them, and
+    return the inserted rows. Running it again with the same staged rows inserts nothing."""
+    target = spark.read.parquet(facts_path)
+    inserted = warehouse.append_new(target, staged, now=now).select(*target.columns).checkpoint()
+    inserted.write.mode("append").parquet(facts_path)
+    return inserted
