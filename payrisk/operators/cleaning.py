@@ -17,29 +17,37 @@ def _now(now) -> Column:
     return F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
 
 
-def _keep_order(key: str) -> Column:
+PARSED_TS = "_parsed_ts"
+
+
+def _keep_order(key: str, parsed: str = PARSED_TS) -> Column:
     """Sort key of the copy to keep, followed by the whole row (nulls last) as the final
-    tie-break, so that the choice never depends on arrival order and a complete copy wins."""
-    ts = parse_event_time("transaction_ts")
+    tie-break, so that the choice never depends on arrival order and a complete copy wins.
+    The parsed event time travels in the struct so it is computed once per row."""
     rest = [c for c in BRONZE_OUTPUT if c != key]
+    ts = F.col(parsed)
     return F.struct(
-        ts.isNull().alias("_k1"), ts.alias("_k2"), F.col("landed_at").alias("_k3"),
+        ts.isNull().alias("_k1"), ts.alias(parsed), F.col("landed_at").alias("_k3"),
         F.col("amount_usd").isNull().alias("_k4"), F.col("amount_usd").alias("_k5"),
         *[part for c in rest for part in (F.col(c).isNull().alias(f"_n_{c}"), F.col(c))],
     )
 
 
-def deduplicate(bronze: DataFrame, key: str = "transaction_id") -> DataFrame:
+def deduplicate(bronze: DataFrame, key: str = "transaction_id", keep_parsed: bool = False) -> DataFrame:
     """One row per ``key``: the copy with the earliest parsed event time (unparseable last),
     then the earliest ``landed_at``, then the lowest amount (nulls last).
 
     Written as ``min(struct(order keys, row))`` per key rather than a ranking window: the
     aggregate combines map-side, so a hot key (e.g. all null ids, or a replayed batch) is
-    reduced before the shuffle instead of landing whole in one task.
+    reduced before the shuffle instead of landing whole in one task. With ``keep_parsed``
+    the parsed event time is returned as ``_parsed_ts`` for the next steps.
     """
     rest = [c for c in BRONZE_OUTPUT if c != key]
-    kept = bronze.groupBy(key).agg(F.min(_keep_order(key)).alias("_r"))
-    return kept.select(key, *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*BRONZE_OUTPUT)
+    parsed = bronze.withColumn(PARSED_TS, parse_event_time("transaction_ts"))
+    kept = parsed.groupBy(key).agg(F.min(_keep_order(key)).alias("_r"))
+    extra = [F.col(f"_r.{PARSED_TS}").alias(PARSED_TS)] if keep_parsed else []
+    out = kept.select(key, *[F.col(f"_r.{c}").alias(c) for c in rest], *extra)
+    return out.select(*BRONZE_OUTPUT, *([PARSED_TS] if keep_parsed else []))
 
 
 def required_present(fields: tuple = schemas.REQUIRED_FIELDS) -> Column:
@@ -55,7 +63,7 @@ def split_required(bronze: DataFrame, fields: tuple = schemas.REQUIRED_FIELDS) -
     return bronze.select(*BRONZE_OUTPUT).withColumn("is_valid", required_present(fields))
 
 
-def silver_valid(parsed_ts: str = "_parsed_ts") -> Column:
+def silver_valid(parsed_ts: str = PARSED_TS) -> Column:
     """Validation used by the silver job: required fields present and event time parseable."""
     fields = tuple(f for f in schemas.REQUIRED_FIELDS if f != "transaction_ts")
     return required_present(fields) & F.col(parsed_ts).isNotNull()
@@ -63,8 +71,9 @@ def silver_valid(parsed_ts: str = "_parsed_ts") -> Column:
 
 def cast_and_clean(df: DataFrame, now=None, keep_landed_at: bool = True) -> DataFrame:
     """Type and tidy raw rows: parse time, derive the UTC date, normalise channel and
-    currency, floor negative amounts at 0 (NaN and null stay), default latency to 0."""
-    ts = parse_event_time("transaction_ts")
+    currency, floor negative amounts at 0 (NaN and null stay), default latency to 0.
+    A ``_parsed_ts`` column, when present, is used instead of parsing again."""
+    ts = F.col(PARSED_TS) if PARSED_TS in df.columns else parse_event_time("transaction_ts")
     amount = F.col("amount_usd")
     out = df.withColumns({
         "transaction_ts": ts,
@@ -98,12 +107,16 @@ def build_silver(bronze: DataFrame, now=None, validate_first: bool = False) -> S
     src = bronze.select(*BRONZE_OUTPUT)
     if validate_first:
         src = src.filter(silver_valid_inline())
-    dedup = deduplicate(src).withColumn("_parsed_ts", parse_event_time("transaction_ts"))
-    dedup = dedup.withColumn("_valid", silver_valid())
-    valid = dedup.filter(F.col("_valid")).drop("_parsed_ts", "_valid")
-    quarantine = dedup.filter(~F.col("_valid")).select(*BRONZE_OUTPUT)
-    silver = cast_and_clean(valid, now=now, keep_landed_at=False)
-    return SilverBuild(dedup, silver, quarantine)
+    dedup = deduplicate(src, keep_parsed=True).withColumn("_valid", silver_valid())
+    return SilverBuild(dedup, silver_from_deduplicated(dedup, now), quarantine_from_deduplicated(dedup))
+
+
+def silver_from_deduplicated(dedup: DataFrame, now=None) -> DataFrame:
+    return cast_and_clean(dedup.filter(F.col("_valid")).drop("_valid"), now=now, keep_landed_at=False)
+
+
+def quarantine_from_deduplicated(dedup: DataFrame) -> DataFrame:
+    return dedup.filter(~F.col("_valid")).select(*BRONZE_OUTPUT)
 
 
 def silver_valid_inline() -> Column:
@@ -122,9 +135,10 @@ def stage_counts(bronze: DataFrame) -> DataFrame:
     The per-key aggregate that deduplicates also counts the copies, so one shuffle yields
     every stage count.
     """
-    per_key = bronze.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("copies"),
+    parsed = bronze.withColumn(PARSED_TS, parse_event_time("transaction_ts"))
+    per_key = parsed.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("copies"),
                                                    F.min(_keep_order("transaction_id")).alias("_r"))
-    valid = (F.col("_r._k2").isNotNull() & F.col("transaction_id").isNotNull()
+    valid = (F.col(f"_r.{PARSED_TS}").isNotNull() & F.col("transaction_id").isNotNull()
              & F.col("_r.merchant_id").isNotNull() & F.col("_r.card_token").isNotNull()
              & F.col("_r.amount_usd").isNotNull())
     counts = per_key.agg(

@@ -58,30 +58,28 @@ class SilverRun:
 
 
 def run_bronze_to_silver(spark: SparkSession, bronze: DataFrame, silver_path: str,
-                         quarantine_path: str, now=None) -> SilverRun:
+                         quarantine_path: str, now=None, work_path: str | None = None) -> SilverRun:
     """The daily silver job: deduplicate, validate, quarantine, clean, write by day.
 
-    The deduplicated frame feeds both the silver and the quarantine write, so it is
-    checkpointed once (to the shared checkpoint folder) instead of being recomputed. Stage
-    counts are read back from what was written: a Parquet row count comes from file footers,
-    not from another pass over the data. Only the days present in this run are replaced.
+    The deduplicated frame feeds both the silver and the quarantine write, so it is written
+    once as a Parquet work table next to the outputs (``work_path``) and read back: the
+    lineage is cut, nothing is recomputed, and the stage counts come from one small aggregate
+    over that table. Only the days present in this run are replaced in silver.
     """
+    work_path = work_path or f"{silver_path.rstrip('/')}_work/deduplicated"
     build = cleaning.build_silver(bronze, now=now)
-    dedup = build.deduplicated.checkpoint(eager=True)
-    silver_src = cleaning.cast_and_clean(
-        dedup.filter(F.col("_valid")).drop("_parsed_ts", "_valid"), now=now, keep_landed_at=False)
-    lake.write_table(silver_src, silver_path, partition_by=("transaction_date",), dynamic=True)
-    quarantine = dedup.filter(~F.col("_valid")).select(*cleaning.BRONZE_OUTPUT)
-    wrote_q = write_quarantine(quarantine, quarantine_path)
-    deduplicated = dedup.count()
-    silver_rows = spark.read.parquet(silver_path).count()
-    quarantined = spark.read.parquet(quarantine_path).count() if wrote_q else 0
+    build.deduplicated.write.mode("overwrite").parquet(work_path)
+    dedup = spark.read.parquet(work_path)
+    silver = cleaning.silver_from_deduplicated(dedup, now=now)
+    lake.write_table(silver, silver_path, partition_by=("transaction_date",), dynamic=True)
+    wrote_q = write_quarantine(cleaning.quarantine_from_deduplicated(dedup), quarantine_path)
+    stats = dedup.agg(F.count(F.lit(1)).alias("n"), F.count_if("_valid").alias("valid")).first()
     counts = {
         "bronze_rows": bronze.count(),
-        "deduplicated_rows": deduplicated,
-        "valid_rows": deduplicated - quarantined,
-        "quarantined_rows": quarantined,
-        "silver_rows": silver_rows,
+        "deduplicated_rows": stats["n"],
+        "valid_rows": stats["valid"],
+        "quarantined_rows": stats["n"] - stats["valid"],
+        "silver_rows": stats["valid"],
     }
     return SilverRun(silver_path, quarantine_path if wrote_q else None, counts)
 

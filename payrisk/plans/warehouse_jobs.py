@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from payrisk import schemas
 from payrisk.operators import warehouse
-from payrisk.plans.silver_jobs import load_silver
+from payrisk.plans.silver_jobs import SILVER_CTES, load_silver
 from payrisk.session import new_run_dir
 from payrisk.sources import lake
 
@@ -172,3 +172,98 @@ def append_to_facts(spark: SparkSession, facts_path: str, staged: DataFrame, now
     inserted = warehouse.append_new(target, staged, now=now).select(*target.columns).checkpoint()
     inserted.write.mode("append").parquet(facts_path)
     return inserted
+
+
+# ---- reference SQL (DuckDB dialect) for the tests ---------------------------------------
+# Decimal staging rounds the double's shortest decimal text half up, as Spark's cast does.
+
+def _text_fits() -> str:
+    from payrisk.rules import WAREHOUSE
+    return " AND ".join(f"(s.{c} IS NULL OR length(s.{c}) <= {n})" for c, n in WAREHOUSE.text_limits)
+
+
+STAGED_CTES = SILVER_CTES + """,
+typed AS (
+  SELECT s.*, TRY_CAST(CAST(s.amount_usd AS VARCHAR) AS DECIMAL(12,2)) AS amt_dec,
+    TRY_CAST(CAST(s.fraud_score AS VARCHAR) AS DECIMAL(5,4)) AS score_dec
+  FROM silver s),
+staged AS (
+  SELECT s.transaction_id, s.transaction_ts, s.transaction_date, s.merchant_id, s.card_token,
+    s.amt_dec AS amount_usd, s.currency_code, s.transaction_type, s.channel, s.country_code,
+    s.score_dec AS fraud_score, s.fraud_decision, s.is_fraudulent, s.processing_latency_ms
+  FROM typed s
+  WHERE (s.amount_usd IS NULL OR (NOT isnan(s.amount_usd) AND s.amt_dec IS NOT NULL))
+    AND (s.fraud_score IS NULL OR (NOT isnan(s.fraud_score) AND s.score_dec IS NOT NULL))
+    AND """ + _text_fits() + """),
+cb_ids AS (SELECT DISTINCT transaction_id FROM chargebacks),
+facts AS (
+  SELECT st.* EXCLUDE (is_fraudulent),
+    CASE WHEN c.transaction_id IS NOT NULL THEN true ELSE st.is_fraudulent END AS is_fraudulent,
+    c.transaction_id IS NOT NULL AS chargeback_flag
+  FROM staged st LEFT JOIN cb_ids c ON st.transaction_id = c.transaction_id)
+"""
+
+STAGED_TRANSACTIONS_SQL = "WITH " + STAGED_CTES + "SELECT * FROM staged"
+
+FLAGGED_FACTS_SQL = "WITH " + STAGED_CTES + """
+SELECT transaction_id, chargeback_flag, is_fraudulent FROM facts"""
+
+FACT_TABLE_SQL = "WITH " + STAGED_CTES + "SELECT * FROM facts"
+
+FRAUD_OVERVIEW_CTES = STAGED_CTES + """,
+mv_fraud_overview AS (
+  SELECT f.transaction_date, m.category_name, m.risk_tier, f.channel,
+    count(*) AS total_transactions, CAST(sum(f.amount_usd) AS DOUBLE) AS total_volume,
+    count(*) FILTER (WHERE f.fraud_score > 0.7) AS high_risk_count,
+    avg(CAST(f.fraud_score AS DOUBLE)) AS avg_fraud_score,
+    coalesce(CAST(sum(f.amount_usd) FILTER (WHERE f.chargeback_flag) AS DOUBLE), 0) AS chargeback_volume,
+    count(*) FILTER (WHERE f.chargeback_flag) / count(*) AS chargeback_rate
+  FROM facts f JOIN merchants m ON f.merchant_id = m.merchant_id
+  WHERE f.transaction_date >= DATE '2024-06-30' - 90
+  GROUP BY ALL)
+"""
+
+CHARGEBACK_TRENDS_CTES = STAGED_CTES + """,
+cb_once AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY chargeback_id ORDER BY received_at) AS rn
+    FROM chargebacks) WHERE rn = 1),
+mv_chargeback_trends AS (
+  SELECT f.transaction_date, f.country_code, c.reason_code,
+    count(DISTINCT c.chargeback_id) AS chargeback_count, sum(c.amount_usd) AS chargeback_amount,
+    avg(c.days_to_file) AS avg_days_to_file,
+    quantile_cont(c.days_to_file, 0.5) AS median_days_to_file
+  FROM cb_once c JOIN facts f ON c.transaction_id = f.transaction_id
+  WHERE f.transaction_date >= DATE '2024-06-30' - 180
+  GROUP BY ALL)
+"""
+
+DAILY_KPIS_CTES = STAGED_CTES + """,
+mv_daily_kpis AS (
+  SELECT transaction_date, count(*) AS total_transactions,
+    CAST(sum(amount_usd) AS DOUBLE) AS total_volume,
+    count(*) FILTER (WHERE is_fraudulent) AS fraud_count,
+    count(*) FILTER (WHERE is_fraudulent) / count(*) AS fraud_rate,
+    count(*) FILTER (WHERE is_fraudulent AND fraud_decision IN ('held', 'declined'))
+      / nullif(count(*) FILTER (WHERE is_fraudulent), 0) AS detection_rate,
+    avg(processing_latency_ms) AS avg_latency_ms
+  FROM facts WHERE transaction_date >= DATE '2024-06-30' - 90
+  GROUP BY transaction_date)
+"""
+
+FRAUD_OVERVIEW_SQL = "WITH " + FRAUD_OVERVIEW_CTES + "SELECT * FROM mv_fraud_overview"
+CHARGEBACK_TRENDS_SQL = "WITH " + CHARGEBACK_TRENDS_CTES + "SELECT * FROM mv_chargeback_trends"
+DAILY_KPIS_SQL = "WITH " + DAILY_KPIS_CTES + "SELECT * FROM mv_daily_kpis"
+
+VISIBLE_ROWS_SQL = "WITH " + STAGED_CTES + r""",
+g AS (SELECT user_name, lower(regexp_replace(role, '^\s+|\s+$', '', 'g')) AS role, country_code
+      FROM access_grants),
+users AS (SELECT user_name, bool_or(role = 'analyst') AS analyst FROM g GROUP BY user_name),
+mgr AS (
+  SELECT g.user_name, count(*) AS n
+  FROM (SELECT DISTINCT user_name, country_code FROM g
+        WHERE role = 'regional_manager' AND country_code IS NOT NULL) g
+  JOIN facts f ON f.country_code = g.country_code GROUP BY g.user_name)
+SELECT u.user_name, CAST(CASE WHEN u.analyst THEN (SELECT count(*) FROM facts)
+  ELSE coalesce(m.n, 0) END AS BIGINT) AS visible_rows
+FROM users u LEFT JOIN mgr m ON u.user_name = m.user_name"""
