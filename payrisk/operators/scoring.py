@@ -29,10 +29,14 @@ def records(batches: DataFrame) -> DataFrame:
         F.col("r.kinesis.arrival_ts").alias("arrival_ts"))
 
 
-def payload_text(data: Column) -> Column:
+def strict_base64(data: Column) -> Column:
+    return data.rlike(BASE64_PATTERN) & (F.length(data) % 4 == 0)
+
+
+def payload_text(data: Column, is_base64: Column | None = None) -> Column:
     """UTF-8 text of a base64 payload; null when it is not strict base64 or not UTF-8."""
-    strict = data.rlike(BASE64_PATTERN) & (F.length(data) % 4 == 0)
-    raw = F.when(strict, F.try_to_binary(data, F.lit("base64")))
+    ok = strict_base64(data) if is_base64 is None else is_base64
+    raw = F.when(ok, F.try_to_binary(data, F.lit("base64")))
     return F.try_validate_utf8(raw.cast("string"))
 
 
@@ -41,15 +45,14 @@ def payload_map(text: Column) -> Column:
     return F.from_json(text, "map<string,string>")
 
 
-def decode_columns(data: Column) -> dict:
-    """Decoded columns of one record, as expressions over its base64 ``data``."""
-    text = payload_text(data)
-    obj = payload_map(text)
+def decode_columns(data: Column, is_base64: Column, text: Column, obj: Column) -> dict:
+    """Decoded columns of one record from its raw ``data`` and the already computed base64
+    check, text and JSON map (each computed once per record by the caller)."""
     amount_text = obj["amount_usd"]
     present = F.map_contains_key(obj, "amount_usd")
     amount = amount_text.try_cast("double")
     error = (F.when(data.isNull(), "missing data")
-             .when(~(data.rlike(BASE64_PATTERN) & (F.length(data) % 4 == 0)), "invalid base64")
+             .when(~is_base64, "invalid base64")
              .when(text.isNull(), "payload is not valid UTF-8")
              .when(obj.isNull(), "payload is not a JSON object")
              .when(present & amount_text.isNull(), "amount_usd is null")
@@ -63,6 +66,14 @@ def decode_columns(data: Column) -> dict:
     return out
 
 
+def with_payload(recs: DataFrame) -> DataFrame:
+    """Add the base64 check, decoded text and parsed JSON map as columns, so that the costly
+    steps run once per record however many outputs read them."""
+    return (recs.withColumn("_b64", strict_base64(F.col("data")))
+            .withColumn("_text", payload_text(F.col("data"), F.col("_b64")))
+            .withColumn("_obj", payload_map(F.col("_text"))))
+
+
 def decode_events(batches: DataFrame) -> DataFrame:
     """Every record decoded; unreadable ones carry ``ok`` false and a reason, never an error.
 
@@ -70,8 +81,9 @@ def decode_events(batches: DataFrame) -> DataFrame:
     letters and landing can reuse the same frame.
     """
     recs = records(batches)
-    cols = decode_columns(F.col("data"))
-    return recs.select("*", *[expr.alias(name) for name, expr in cols.items()])
+    staged = with_payload(recs)
+    cols = decode_columns(F.col("data"), F.col("_b64"), F.col("_text"), F.col("_obj"))
+    return staged.select(*recs.columns, *[expr.alias(name) for name, expr in cols.items()])
 
 
 def decode_events_report(batches: DataFrame) -> DataFrame:
@@ -83,9 +95,17 @@ def decode_events_report(batches: DataFrame) -> DataFrame:
 def batch_counts(batches: DataFrame) -> DataFrame:
     """Processed and failed records per batch, empty batches included.
 
-    Evaluated inside each batch row with higher-order functions: no explode, no shuffle.
+    Evaluated inside each batch row with higher-order functions: no explode, no shuffle. The
+    text and JSON map of each record are computed once in an inner transform.
     """
-    ok_count = F.size(F.filter("records", lambda r: decode_columns(r["kinesis"]["data"])["ok"]))
+    staged = F.transform("records", lambda r: F.struct(
+        r["kinesis"]["data"].alias("data"),
+        strict_base64(r["kinesis"]["data"]).alias("b64"),
+        payload_text(r["kinesis"]["data"]).alias("text")))
+    parsed = F.transform(staged, lambda x: F.struct(
+        x["data"].alias("data"), x["b64"].alias("b64"), x["text"].alias("text"),
+        payload_map(x["text"]).alias("obj")))
+    ok_count = F.size(F.filter(parsed, lambda x: decode_columns(x["data"], x["b64"], x["text"], x["obj"])["ok"]))
     return batches.select(
         "batch_id",
         ok_count.cast("bigint").alias("processed"),
@@ -201,8 +221,8 @@ def conform_schema(decoded: DataFrame, declared: dict | None = None) -> DataFram
     from pyspark.sql import types as T
     from payrisk import schemas
     declared = declared or schemas.EVENT_PAYLOAD_TYPES
-    obj = payload_map(payload_text(F.col("data")))
-    rows = decoded.withColumn("_obj", obj).filter(F.col("_obj").isNotNull())
+    rows = with_payload(decoded.select("batch_id", "sequence_number", "partition_key", "data",
+                                       "arrival_ts")).filter(F.col("_obj").isNotNull())
     keys = F.map_keys("_obj")
     names = F.array(*[F.lit(n) for n in declared])
     unknown = F.array_sort(F.array_except(keys, names))
