@@ -60,20 +60,26 @@ def empty_facts(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], T.StructType(fields))
 
 
-def append_new(target: DataFrame, staged: DataFrame, key: str = "transaction_id", now=None,
-               defaults: dict | None = None) -> DataFrame:
+def append_new(target: DataFrame | None, staged: DataFrame, key: str = "transaction_id", now=None,
+               defaults: dict | None = None, unique_keys: bool = False) -> DataFrame:
     """Rows to insert: staged rows whose key the target lacks, one per key, with the default
     columns filled (chargeback flag false, insert time). Existing rows are never changed.
 
-    Staged rows are first reduced to one per key (smallest row), so a batch that repeats a
-    key inserts it once; the anti join then keeps only unseen keys.
+    Unless ``unique_keys`` says the staged rows are already one per key (as silver is), they
+    are first reduced to one per key (smallest row), so a batch that repeats a key inserts it
+    once. The anti join against the target keeps only unseen keys; ``target=None`` stands for
+    an empty table and skips it.
     """
     defaults = {"chargeback_flag": F.lit(False), "ingestion_ts": _now(now)} if defaults is None else defaults
     cols = [c for c in staged.columns if c != key]
-    one = staged.groupBy(key).agg(F.min(F.struct(*[F.col(c) for c in cols])).alias("_r")) \
-        .select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
-    fresh = one.join(target.select(key), key, "left_anti")
+    one = staged
+    if not unique_keys:
+        one = staged.groupBy(key).agg(F.min(F.struct(*[F.col(c) for c in cols])).alias("_r")) \
+            .select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
+    fresh = one if target is None else one.join(target.select(key), key, "left_anti")
     out = fresh.withColumns(defaults)
+    if target is None:
+        return out
     ordered = [c for c in target.columns if c in out.columns]
     return out.select(*ordered, *[c for c in out.columns if c not in ordered])
 

@@ -39,7 +39,7 @@ def facts_from_lake(spark: SparkSession, lake_dir: str, now=None) -> DataFrame:
     """The fact table a first load produces, as a lazy plan: stage -> insert into an empty
     fact table -> apply all chargebacks."""
     staged, _ = staged_from_lake(spark, lake_dir, now=now)
-    inserted = warehouse.append_new(warehouse.empty_facts(spark), staged, now=now)
+    inserted = warehouse.append_new(None, staged, now=now, unique_keys=True)
     flagged = warehouse.apply_chargebacks(inserted, lake.read_table(spark, lake_dir, "chargebacks"))
     return flagged.select(*schemas.FACT_COLUMNS)
 
@@ -51,10 +51,10 @@ def daily_load(spark: SparkSession, silver: DataFrame, chargebacks: DataFrame, m
     staged, rejected = warehouse.stage_transactions(silver)
     rejected.write.mode("append").parquet(f"{warehouse_root}/staging_rejects")
     current = lake.snapshot_path(spark, warehouse_root, "fct_transactions")
-    target = spark.read.parquet(current) if current else warehouse.empty_facts(spark)
-    target = target.select(*schemas.FACT_COLUMNS)
-    inserted = warehouse.append_new(target, staged, now=now)
-    merged = target.unionByName(inserted.select(*schemas.FACT_COLUMNS))
+    target = spark.read.parquet(current).select(*schemas.FACT_COLUMNS) if current else None
+    inserted = warehouse.append_new(target, staged, now=now, unique_keys=True) \
+        .select(*schemas.FACT_COLUMNS)
+    merged = inserted if target is None else target.unionByName(inserted)
     facts = warehouse.apply_chargebacks(merged, chargebacks).select(*schemas.FACT_COLUMNS)
     path = lake.publish_snapshot(facts, warehouse_root, "fct_transactions")
     published = spark.read.parquet(path)
@@ -164,12 +164,18 @@ def reload_dimension(spark: SparkSession, lake_dir: str, out_dir: str | None = N
         lake.publish_snapshot(bins, out_dir, "dim_card_bins"))
 
 
-def append_to_facts(spark: SparkSession, facts_path: str, staged: DataFrame, now=None) -> DataFrame:
+def append_to_facts(spark: SparkSession, facts_path: str, staged: DataFrame, now=None,
+                    work_path: str | None = None) -> DataFrame:
     """Insert-only merge into a stored fact table: compute the rows whose id the table lacks,
-    checkpoint them (so the append does not read the table it writes), append them, and
-    return the inserted rows. Running it again with the same staged rows inserts nothing."""
+    write them to a work table first (so the append never reads the table it writes), append
+    them, and return the inserted rows. Running it again with the same staged rows inserts
+    nothing."""
+    import uuid
     target = spark.read.parquet(facts_path)
-    inserted = warehouse.append_new(target, staged, now=now).select(*target.columns).checkpoint()
+    work_path = work_path or f"{facts_path.rstrip('/')}_work/inserted-{uuid.uuid4().hex[:12]}"
+    warehouse.append_new(target, staged, now=now).select(*target.columns) \
+        .write.mode("overwrite").parquet(work_path)
+    inserted = spark.read.parquet(work_path)
     inserted.write.mode("append").parquet(facts_path)
     return inserted
 
