@@ -27,6 +27,9 @@ class Check:
     name: str
     aggregates: Callable[[str], list]          # prefix -> [aggregate Column aliased prefix_*]
     result: Callable[[str], Column]            # prefix -> struct(report columns)
+    # Optional reduction applied to the table before the aggregates (its own small job):
+    # distinct-value checks first group by the column, so no row is expanded per check.
+    prepare: Callable[[DataFrame], DataFrame] | None = None
     meta: dict = field(default_factory=dict)
 
 
@@ -101,24 +104,31 @@ def value_range(table: str, column: str, lo: float | None = None, hi: float | No
 
 
 def no_duplicates(table: str, key: str) -> Check:
-    """Rows minus distinct key values is 0 (all nulls count as one value); critical."""
+    """Rows minus distinct key values is 0 (all nulls count as one value); critical.
+
+    Computed from a per-key count (one shuffle of the key column only): the number of rows
+    minus the number of groups, where null forms one group like any value.
+    """
     name = f"{table}_{key}_unique"
 
     def result(p):
-        dupes = _c(p, "n") - _c(p, "distinct") - F.when(_c(p, "nulls") > 0, 1).otherwise(0)
+        dupes = F.coalesce(_c(p, "n") - _c(p, "groups"), F.lit(0))
         return _report(name, dupes == 0, CRITICAL,
                        F.format_string("%d repeated key values", dupes), dupes, 0.0)
 
-    return Check(name, lambda p: [F.count(F.lit(1)).alias(f"{p}_n"),
-                                  F.count_distinct(key).alias(f"{p}_distinct"),
-                                  F.count_if(F.col(key).isNull()).alias(f"{p}_nulls")], result)
+    return Check(name, lambda p: [F.sum("copies").alias(f"{p}_n"), F.count(F.lit(1)).alias(f"{p}_groups")],
+                 result, prepare=lambda df: df.groupBy(key).agg(F.count(F.lit(1)).alias("copies")))
 
 
 def valid_values(table: str, column: str, allowed: tuple) -> Check:
     """Number of distinct non-null values outside ``allowed`` (exact match) is 0; warning.
-    The details name the smallest and largest offending values (bounded, no value list)."""
+    The details name the smallest and largest offending values (bounded, no value list).
+    Only offending rows reach the grouping, so the check shuffles almost nothing."""
     name = f"{table}_{column}_valid_values"
-    bad = F.when(~F.col(column).isin(*allowed), F.col(column))
+
+    def prepare(df):
+        bad = df.filter(F.col(column).isNotNull() & ~F.col(column).isin(*allowed))
+        return bad.select(F.col(column).alias("_bad")).distinct()
 
     def result(p):
         k = _c(p, "bad")
@@ -126,9 +136,8 @@ def valid_values(table: str, column: str, allowed: tuple) -> Check:
             F.format_string("%d disallowed values, e.g. '%s', '%s'", k, _c(p, "bad_min"), _c(p, "bad_max")))
         return _report(name, k == 0, WARNING, details, k, 0.0)
 
-    return Check(name, lambda p: [F.count_distinct(bad).alias(f"{p}_bad"),
-                                  F.min(bad).alias(f"{p}_bad_min"), F.max(bad).alias(f"{p}_bad_max")],
-                 result)
+    return Check(name, lambda p: [F.count(F.lit(1)).alias(f"{p}_bad"), F.min("_bad").alias(f"{p}_bad_min"),
+                                  F.max("_bad").alias(f"{p}_bad_max")], result, prepare=prepare)
 
 
 def freshness(table: str, column: str, max_age_days: int = 2, as_of=None) -> Check:
@@ -156,12 +165,26 @@ def freshness(table: str, column: str, max_age_days: int = 2, as_of=None) -> Che
 
 
 def run_checks(df: DataFrame, checks: list) -> DataFrame:
-    """All checks of one table in a single aggregate pass; one report row per check, in order."""
-    prefixes = [f"c{i}" for i in range(len(checks))]
-    aggs = [a for chk, p in zip(checks, prefixes) for a in chk.aggregates(p)]
-    one = df.agg(*aggs)
-    results = F.array(*[chk.result(p) for chk, p in zip(checks, prefixes)])
-    return one.select(F.inline(results)).select(*[f.name for f in schemas.CHECK_RESULT.fields])
+    """All checks of one table, one report row per check in the given order.
+
+    Plain checks share a single aggregate pass; checks with a ``prepare`` step (distinct
+    counts) aggregate their own reduced input. The results are unioned.
+    """
+    parts = []
+    plain = [(i, c) for i, c in enumerate(checks) if c.prepare is None]
+    if plain:
+        aggs = [a for i, c in plain for a in c.aggregates(f"c{i}")]
+        results = F.array(*[F.struct(F.lit(i).alias("_order"), c.result(f"c{i}").alias("_r")) for i, c in plain])
+        parts.append(df.agg(*aggs).select(F.inline(results)))
+    for i, c in enumerate(checks):
+        if c.prepare is not None:
+            one = c.prepare(df).agg(*c.aggregates(f"c{i}"))
+            parts.append(one.select(F.lit(i).alias("_order"), c.result(f"c{i}").alias("_r")))
+    report = parts[0]
+    for part in parts[1:]:
+        report = report.unionByName(part)
+    return report.orderBy("_order").select(*[F.col(f"_r.{f.name}").alias(f.name)
+                                             for f in schemas.CHECK_RESULT.fields])
 
 
 SILVER_TABLE = "silver_transactions"
