@@ -7,8 +7,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every payrisk session relies on: UTC wall clock, adaptive execution with skew
-# handling, and no web UI.
+# handling, RocksDB for streaming state (large keyed state spills to local disk and is
+# checkpointed incrementally), and no web UI.
 BASE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
