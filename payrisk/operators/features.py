@@ -214,3 +214,44 @@ def tier_drift(profiles: DataFrame, merchants: DataFrame) -> DataFrame:
     joined = p.join(sized_broadcast(m), "merchant_id", "inner")
     return joined.filter(~F.col("computed_tier").eqNullSafe(F.col("assigned_tier"))).select(
         "merchant_id", "assigned_tier", "computed_tier", "fraud_rate", "total_transactions")
+
+
+# ---- as-of join to a versioned dimension -------------------------------------------------
+
+def as_of_join(facts: DataFrame, versions: DataFrame, key: str, date_col: str,
+               valid_from: str = "effective_from", valid_to: str = "effective_to",
+               bucket_days: int = 31) -> DataFrame:
+    """Attach to each fact row the version of ``key`` valid on its date (half-open validity),
+    or nulls when none is. Row count never changes.
+
+    A range join done as an equi-join: facts get a time bucket of ``bucket_days``; each version
+    is copied into every bucket it overlaps within the facts' date span (so an open-ended
+    version is copied a bounded number of times). Joining on (key, bucket) spreads a hot key
+    over its buckets, and each fact meets only the few versions that overlap its bucket.
+    """
+    spark = facts.sparkSession
+    span = facts.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
+    if span["lo"] is None:
+        return facts.join(versions.select(key).limit(0), key, "left")
+    lo, hi = F.lit(span["lo"]).cast("date"), F.lit(span["hi"]).cast("date")
+    bucket = lambda d: F.floor(F.unix_date(d) / bucket_days)
+    first = bucket(F.greatest(F.col(valid_from), lo))
+    last = bucket(F.least(F.date_sub(F.col(valid_to), 1), hi))
+    v = versions.filter((F.col(valid_from) <= hi) & (F.col(valid_to) > lo))
+    v = v.select(*[F.col(c).alias(f"_v_{c}") if c == key else F.col(c) for c in versions.columns],
+                 F.explode(F.sequence(first, last)).alias("_vb"))
+    f = facts.withColumn("_fb", bucket(F.col(date_col)))
+    cond = ((f[key] == v[f"_v_{key}"]) & (f["_fb"] == v["_vb"])
+            & (f[date_col] >= v[valid_from]) & (f[date_col] < v[valid_to]))
+    return f.join(v, cond, "left").drop("_fb", "_vb", f"_v_{key}")
+
+
+def merchant_version_at_transaction(silver: DataFrame, dim_merchants: DataFrame) -> DataFrame:
+    """Each silver transaction with the merchant attributes in force on its date."""
+    dims = dim_merchants.select("merchant_id", "merchant_sk", "risk_tier", "category_name",
+                                "effective_from", "effective_to", "is_current")
+    base = silver.select("transaction_id", "transaction_date", "merchant_id")
+    out = as_of_join(base, dims, "merchant_id", "transaction_date")
+    return out.select("transaction_id", "transaction_date", "merchant_id", "merchant_sk",
+                      "risk_tier", "category_name", "effective_from",
+                      F.col("is_current").alias("version_is_current"))

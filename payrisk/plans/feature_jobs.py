@@ -164,3 +164,53 @@ SELECT p.merchant_id, m.risk_tier AS assigned_tier, p.computed_risk_tier AS comp
   p.fraud_rate, p.total_transactions
 FROM p JOIN merchants m ON p.merchant_id = m.merchant_id
 WHERE p.computed_risk_tier IS DISTINCT FROM m.risk_tier"""
+
+
+def merchant_tier_at_transaction(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Silver transactions with the merchant version (tier, category) valid on their date,
+    taken from the versioned merchant dimension built from the snapshot and change feed."""
+    from payrisk.operators import warehouse
+    dim = warehouse.scd2_merge(_lake(spark, lake_dir, "merchants"), _lake(spark, lake_dir, "merchant_updates"))
+    return features.merchant_version_at_transaction(load_silver(spark, lake_dir), dim)
+
+
+# Versioned dimension in DuckDB: the snapshot row plus the last update per merchant and date,
+# keeping only states that differ from the previous one (nulls equal).
+MERCHANT_VERSIONS_CTES = """
+states AS (
+  SELECT merchant_id, onboarding_date AS effective_from, 0 AS src, NULL::TIMESTAMPTZ AS received_at,
+    NULL::BIGINT AS update_id, merchant_name, category_code, category_name, risk_tier,
+    country AS country_code, city FROM merchants
+  UNION ALL
+  SELECT merchant_id, effective_date, 1, received_at, update_id, merchant_name, category_code,
+    category_name, risk_tier, country_code, city FROM merchant_updates),
+last_state AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY merchant_id, effective_from
+      ORDER BY src DESC, received_at DESC NULLS LAST, update_id DESC NULLS LAST) AS rn FROM states)
+  WHERE rn = 1),
+changed AS (
+  SELECT *, lag(merchant_name) OVER w IS NOT DISTINCT FROM merchant_name
+    AND lag(category_code) OVER w IS NOT DISTINCT FROM category_code
+    AND lag(category_name) OVER w IS NOT DISTINCT FROM category_name
+    AND lag(risk_tier) OVER w IS NOT DISTINCT FROM risk_tier
+    AND lag(country_code) OVER w IS NOT DISTINCT FROM country_code
+    AND lag(city) OVER w IS NOT DISTINCT FROM city
+    AND lag(effective_from) OVER w IS NOT NULL AS same
+  FROM last_state WINDOW w AS (PARTITION BY merchant_id ORDER BY effective_from)),
+versions AS (
+  SELECT merchant_id, merchant_name, category_code, category_name, risk_tier, country_code, city,
+    effective_from,
+    coalesce(lead(effective_from) OVER (PARTITION BY merchant_id ORDER BY effective_from),
+             DATE '9999-12-31') AS effective_to
+  FROM changed WHERE NOT same)
+"""
+
+MERCHANT_DIMENSION_SQL = "WITH " + MERCHANT_VERSIONS_CTES + """
+SELECT *, effective_to = DATE '9999-12-31' AS is_current FROM versions"""
+
+MERCHANT_TIER_AT_TRANSACTION_SQL = "WITH " + SILVER_CTES + "," + MERCHANT_VERSIONS_CTES + """
+SELECT s.transaction_id, s.transaction_date, s.merchant_id, v.risk_tier, v.category_name,
+  v.effective_from, v.effective_to = DATE '9999-12-31' AS version_is_current
+FROM silver s LEFT JOIN versions v ON s.merchant_id = v.merchant_id
+  AND s.transaction_date >= v.effective_from AND s.transaction_date < v.effective_to"""

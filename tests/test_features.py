@@ -70,3 +70,18 @@ def test_approx_latency_quantiles_rank_error(spark, sf01):
             exact_rank = max(1, math.ceil(p * n))
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - exact_rank) for r in ranks) <= max(1, 0.01 * n), (d, col)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_merchant_version_at_transaction(spark, request, which):
+    lake_dir = request.getfixturevalue(which)
+    df = feature_jobs.merchant_tier_at_transaction(spark, lake_dir)
+    assert_same(df.drop("merchant_sk"), feature_jobs.MERCHANT_TIER_AT_TRANSACTION_SQL, lake_dir)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_scd2_matches_reference_sql(spark, request, which):
+    from payrisk.plans import warehouse_jobs
+    lake_dir = request.getfixturevalue(which)
+    df = warehouse_jobs.scd2_merge(spark, lake_dir)
+    assert_same(df.drop("merchant_sk"), feature_jobs.MERCHANT_DIMENSION_SQL, lake_dir)
