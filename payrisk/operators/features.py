@@ -229,11 +229,9 @@ def as_of_join(facts: DataFrame, versions: DataFrame, key: str, date_col: str,
     version is copied a bounded number of times). Joining on (key, bucket) spreads a hot key
     over its buckets, and each fact meets only the few versions that overlap its bucket.
     """
-    spark = facts.sparkSession
     span = facts.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
-    if span["lo"] is None:
-        return facts.join(versions.select(key).limit(0), key, "left")
-    lo, hi = F.lit(span["lo"]).cast("date"), F.lit(span["hi"]).cast("date")
+    lo = F.lit(span["lo"] or "1970-01-01").cast("date")
+    hi = F.lit(span["hi"] or "1970-01-01").cast("date")
     bucket = lambda d: F.floor(F.unix_date(d) / bucket_days)
     first = bucket(F.greatest(F.col(valid_from), lo))
     last = bucket(F.least(F.date_sub(F.col(valid_to), 1), hi))

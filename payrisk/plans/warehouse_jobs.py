@@ -103,17 +103,17 @@ def apply_chargebacks_to_table(spark: SparkSession, facts_path: str, chargebacks
     """Flag charged-back facts in a fact table partitioned by ``transaction_date``, rewriting
     only the date partitions that change. The changed partitions are first written to a
     scratch folder (so the plan no longer reads the table) and then swapped in with a dynamic
-    partition overwrite. Returns the rewritten dates."""
+    partition overwrite. Returns the rewritten dates as a DataFrame."""
     facts = spark.read.parquet(facts_path)
     flagged = warehouse.apply_chargebacks(facts, chargebacks)
     touched = flagged.filter("_touched").select("transaction_date").distinct()
     changed = flagged.join(touched, "transaction_date", "left_semi").drop("_touched")
     changed.write.mode("overwrite").partitionBy("transaction_date").parquet(scratch_dir)
-    dates = [r[0] for r in spark.read.parquet(scratch_dir).select("transaction_date").distinct().collect()]
-    if dates:
-        lake.write_table(spark.read.parquet(scratch_dir).select(*facts.columns), facts_path,
+    rewritten = spark.read.parquet(scratch_dir)
+    if not rewritten.isEmpty():
+        lake.write_table(rewritten.select(*facts.columns), facts_path,
                          partition_by=("transaction_date",), dynamic=True)
-    return dates
+    return rewritten.select("transaction_date").distinct()
 
 
 def apply_chargebacks(spark: SparkSession, lake_dir: str, out_dir: str | None = None) -> DataFrame:
