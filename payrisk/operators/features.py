@@ -65,11 +65,14 @@ def velocity_features(silver: DataFrame, chunk_days: int = 28) -> DataFrame:
         raise ValueError("chunk must be at least as long as the longest window")
     rows = silver.select("transaction_id", "card_token", "transaction_ts",
                          F.unix_micros("transaction_ts").alias("_t"))
-    rows = rows.withColumn("_chunk", F.floor(F.col("_t") / chunk))
-    own = rows.withColumn("_own", F.lit(True))
-    spill = rows.filter(F.col("_t") >= (F.col("_chunk") + 1) * chunk - longest) \
-        .withColumn("_chunk", F.col("_chunk") + 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(spill)
+    home = F.floor(F.col("_t") / chunk)
+    in_tail = F.col("_t") >= (home + 1) * chunk - longest
+    # One pass: each row lands in its own chunk and, when near the chunk's end, also (as
+    # context only) in the next one.
+    both = rows.select("*", home.alias("_home"),
+                       F.explode(F.when(in_tail, F.array(home, home + 1)).otherwise(F.array(home)))
+                       .alias("_chunk"))
+    both = both.withColumn("_own", F.col("_chunk") == F.col("_home")).drop("_home")
     w = Window.partitionBy("card_token", "_chunk").orderBy("_t")
     counts = {name: F.count(F.lit(1)).over(w.rangeBetween(-(hours * MICROS_PER_HOUR - 1), 0))
               for name, hours in VELOCITY_WINDOWS}
@@ -88,9 +91,12 @@ def rolling_merchant_risk(silver: DataFrame, days: int = 30) -> DataFrame:
     coverage segments [d, min(d + days - 1, next day - 1)], and the number of cards covering a
     date is a running sum of +1/-1 segment edges per merchant.
     """
-    daily = silver.groupBy("merchant_id", "transaction_date").agg(
+    # One aggregate per (merchant, card, day) feeds both the daily sums and the card-days.
+    card_days = silver.groupBy("merchant_id", "card_token", "transaction_date").agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount_usd").alias("vol"),
         F.count_if(_is_fraud()).alias("fraud"))
+    daily = card_days.groupBy("merchant_id", "transaction_date").agg(
+        F.sum("n").alias("n"), F.sum("vol").alias("vol"), F.sum("fraud").alias("fraud"))
     w = Window.partitionBy("merchant_id").orderBy(F.unix_date("transaction_date")) \
         .rangeBetween(-(days - 1), 0)
     rolled = daily.select(
@@ -99,15 +105,15 @@ def rolling_merchant_risk(silver: DataFrame, days: int = 30) -> DataFrame:
         F.sum("vol").over(w).alias("total_volume"),
         F.sum("fraud").over(w).alias("fraud_count"))
 
-    card_days = silver.select("merchant_id", "card_token", "transaction_date").distinct()
     wc = Window.partitionBy("merchant_id", "card_token").orderBy("transaction_date")
     seg_end = F.least(F.date_add("transaction_date", days - 1),
                       F.coalesce(F.date_sub(F.lead("transaction_date").over(wc), 1),
                                  F.date_add("transaction_date", days - 1)))
     segs = card_days.select("merchant_id", F.col("transaction_date").alias("start"),
                             F.date_add(seg_end, 1).alias("stop"))
-    edges = segs.select("merchant_id", F.col("start").alias("d"), F.lit(1).alias("delta")) \
-        .unionByName(segs.select("merchant_id", F.col("stop").alias("d"), F.lit(-1).alias("delta")))
+    edges = segs.select("merchant_id", F.inline(F.array(
+        F.struct(F.col("start").alias("d"), F.lit(1).alias("delta")),
+        F.struct(F.col("stop").alias("d"), F.lit(-1).alias("delta")))))
     net = edges.groupBy("merchant_id", "d").agg(F.sum("delta").alias("delta"))
     wr = Window.partitionBy("merchant_id").orderBy("d") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
