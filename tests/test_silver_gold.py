@@ -28,3 +28,30 @@ def test_bronze_to_silver_job_matches_sql(spark, odd):
     cols = [c for c in df.columns if c != "ingestion_ts"]
     assert_same(df.select(*cols), silver_jobs.SILVER_TRANSACTIONS_SQL, odd)
     assert df.select(F.count_distinct("ingestion_ts")).first()[0] == 1
+
+
+def test_bronze_json_reads_like_parquet(spark, sf01, tmp_path):
+    from payrisk.sources import lake
+    src = lake.read_table(spark, sf01, "card_txns")
+    path = str(tmp_path / "bronze_json")
+    src.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
+    back = lake.read_bronze(spark, path, fmt="json")
+    assert back.schema == src.schema
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_silver_written_by_day_replaces_only_present_days(spark, sf01, tmp_path):
+    from payrisk.sources import lake
+    bronze = lake.read_table(spark, sf01, "card_txns")
+    silver_path = str(tmp_path / "silver")
+    silver_jobs.run_bronze_to_silver(spark, bronze, silver_path, str(tmp_path / "q"))
+    other_days = F.col("transaction_date") != F.lit("2024-06-30").cast("date")
+    before = sorted(silver_jobs.read_silver(spark, silver_path).filter(other_days)
+                    .select("transaction_id", "ingestion_ts").collect())
+    total = silver_jobs.read_silver(spark, silver_path).count()
+    one_day = bronze.filter(F.col("transaction_ts").startswith("2024-06-30"))
+    silver_jobs.run_bronze_to_silver(spark, one_day, silver_path, str(tmp_path / "q2"),
+                                     work_path=str(tmp_path / "w2"))
+    after = silver_jobs.read_silver(spark, silver_path)
+    assert sorted(after.filter(other_days).select("transaction_id", "ingestion_ts").collect()) == before
+    assert after.count() == total
