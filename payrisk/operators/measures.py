@@ -121,65 +121,53 @@ def _daily(view: DataFrame, value: str, alias: str) -> DataFrame:
     return view.groupBy(F.col("transaction_date").alias("date")).agg(F.sum(value).alias(alias))
 
 
-def _spine(spark, start: Column, end: Column) -> DataFrame:
-    """Dense calendar from start to end (one row per day; bounded by the date span)."""
-    return spark.range(1).select(F.explode(F.sequence(start, end)).alias("date"))
+def _day_spine(view: DataFrame, end: Column | None = None) -> DataFrame:
+    """Dense calendar from the view's first date to ``end`` (default: its last date), built in
+    the plan from the view's bounds, so no value travels through the driver. Its size is
+    bounded by the calendar span, not by the data."""
+    bounds = view.agg(F.min("transaction_date").alias("_lo"), F.max("transaction_date").alias("_hi"))
+    stop = F.col("_hi") if end is None else end
+    return bounds.filter(F.col("_lo").isNotNull() & (F.col("_lo") <= stop)) \
+        .select(F.explode(F.sequence(F.col("_lo"), stop)).alias("date"))
 
 
 def rolling_30d_chargebacks(view: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Chargebacks over the ``days`` days ending on each date, from the view's first date to
     ``as_of``, every day present."""
-    spark = view.sparkSession
-    first = view.agg(F.min("transaction_date")).first()[0]
-    daily = _daily(view, "chargeback_count", "n")
-    spine = _spine(spark, F.lit(first).cast("date"), F.lit(as_of).cast("date")) if first else \
-        spark.createDataFrame([], "date date")
-    dense = spine.join(daily, "date", "left")
+    dense = _day_spine(view, F.lit(as_of).cast("date")).join(_daily(view, "chargeback_count", "n"),
+                                                              "date", "left")
     w = Window.orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
     return dense.select("date", F.coalesce(F.sum("n").over(w), F.lit(0)).cast("bigint")
                         .alias("rolling_30d_chargebacks"))
 
 
-def _monthly_amounts(view: DataFrame) -> DataFrame:
-    """Chargeback amount per calendar month, every month from the first to the last present."""
-    spark = view.sparkSession
-    monthly = view.groupBy(F.trunc("transaction_date", "month").alias("month")) \
-        .agg(F.sum("chargeback_amount").alias("amount"))
-    bounds = view.agg(F.min("transaction_date").alias("lo"), F.max("transaction_date").alias("hi")).first()
-    if bounds["lo"] is None:
-        return spark.createDataFrame([], "month date, amount double")
-    months = spark.range(1).select(F.explode(F.sequence(
-        F.trunc(F.lit(bounds["lo"]), "month"), F.trunc(F.lit(bounds["hi"]), "month"),
-        F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    return months.join(monthly, "month", "left") \
-        .select("month", F.coalesce("amount", F.lit(0.0)).alias("amount"))
+def _monthly_growth(view: DataFrame, trailing_days: int = 90) -> DataFrame:
+    """Per calendar month from the view's first to its last month: the chargeback amount, its
+    change against the month before, and the amount over the ``trailing_days`` days ending on
+    the month's last day. One plan over a dense day spine."""
+    spine = _day_spine(view, F.last_day(F.col("_hi")))
+    daily = spine.join(_daily(view, "chargeback_amount", "amt"), "date", "left")
+    w = Window.orderBy(F.unix_date("date")).rangeBetween(-(trailing_days - 1), 0)
+    per_day = daily.select("date", "amt", F.sum("amt").over(w).alias("_trail"))
+    months = per_day.groupBy(F.trunc("date", "month").alias("month")).agg(
+        F.coalesce(F.sum("amt"), F.lit(0.0)).alias("amount"),
+        F.max_by("_trail", "date").alias("trailing_90d"))
+    prev = F.lag("amount").over(Window.orderBy("month"))
+    return months.select("month", "amount",
+                         safe_ratio(F.col("amount") - prev, prev).alias("mom_growth"),
+                         F.coalesce("trailing_90d", F.lit(0.0)).alias("trailing_90d"))
 
 
 def mom_chargeback_growth(view: DataFrame) -> DataFrame:
     """Relative change of the monthly chargeback amount against the month before."""
-    m = _monthly_amounts(view)
-    w = Window.orderBy("month")
-    prev = F.lag("amount").over(w)
-    return m.select("month", "amount", safe_ratio(F.col("amount") - prev, prev).alias("mom_growth"))
+    return _monthly_growth(view).select("month", "amount", "mom_growth")
 
 
 def forecast_next_month(view: DataFrame, days: int = 90) -> DataFrame:
     """(Trailing 90-day chargeback amount at month end / 3) x (1 + that month's growth)."""
-    spark = view.sparkSession
-    growth = mom_chargeback_growth(view)
-    bounds = view.agg(F.min("transaction_date").alias("lo"), F.max("transaction_date").alias("hi")).first()
-    if bounds["lo"] is None:
-        return spark.createDataFrame([], "month date, trailing_90d double, forecast double")
-    daily = _daily(view, "chargeback_amount", "amt")
-    spine = _spine(spark, F.lit(bounds["lo"]).cast("date"), F.last_day(F.lit(bounds["hi"]).cast("date")))
-    w = Window.orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
-    rolled = spine.join(daily, "date", "left") \
-        .select("date", F.coalesce(F.sum("amt").over(w), F.lit(0.0)).alias("trailing_90d"))
-    at_month_end = rolled.filter(F.col("date") == F.last_day("date")) \
-        .select(F.trunc("date", "month").alias("month"), "trailing_90d")
-    out = growth.join(at_month_end, "month", "left")
-    t = F.coalesce(F.col("trailing_90d"), F.lit(0.0))
-    return out.select("month", t.alias("trailing_90d"), (t / 3 * (1 + F.col("mom_growth"))).alias("forecast"))
+    g = _monthly_growth(view, days)
+    return g.select("month", "trailing_90d",
+                    (F.col("trailing_90d") / 3 * (1 + F.col("mom_growth"))).alias("forecast"))
 
 
 def days_to_file_histogram(chargebacks: DataFrame, width: int = 5) -> DataFrame:
