@@ -1,7 +1,7 @@
 """A learned fraud classifier as the data-driven counterpart of the hand-set rules.
 
 Features use only what is known when the payment happens: the transaction itself (amount,
-channel, type) and the merchant's reference attributes (risk tier, base and historical fraud
+channel, type) and the merchant's master-data attributes (risk tier, base and historical fraud
 rates). The stored upstream score and decision are never features. A standardised logistic
 regression keeps the model small, fast to fit on a cluster (Spark ML's distributed L-BFGS) and
 stable on modest label counts; it replaces the additive weights with fitted ones.

@@ -93,7 +93,7 @@ def days_to_file_histogram(spark: SparkSession, lake_dir: str) -> DataFrame:
         warehouse.dedup_chargebacks(lake.read_table(spark, lake_dir, "chargebacks")))
 
 
-# ---- reference SQL (DuckDB dialect) for the tests ---------------------------------------
+# ---- expected-result SQL (DuckDB dialect) for the tests ---------------------------------------
 
 OVERVIEW_TOTALS_SQL = "WITH " + FRAUD_OVERVIEW_CTES + """
 SELECT channel, CAST(sum(total_transactions) AS BIGINT) AS total_transactions,

@@ -88,7 +88,7 @@ def reprocess_late_window(spark: SparkSession, lake_dir: str, out_dir: str | Non
     return out.select(*cols)
 
 
-# ---- reference SQL (DuckDB dialect) for the tests ---------------------------------------
+# ---- expected-result SQL (DuckDB dialect) for the tests ---------------------------------------
 
 CB_CTES = """
 cb AS (

@@ -55,7 +55,7 @@ def live_decisions(spark: SparkSession, lake_dir: str, now=DEFAULT_DECISIONS_NOW
     return scoring.live_decisions(lake.read_table(spark, lake_dir, "decision_log"), now)
 
 
-# ---- reference SQL (DuckDB dialect) for the tests ---------------------------------------
+# ---- expected-result SQL (DuckDB dialect) for the tests ---------------------------------------
 
 def _d(x: float) -> str:
     return f"CAST({x!r} AS DOUBLE)"

@@ -157,7 +157,7 @@ def scd2_merge(spark: SparkSession, lake_dir: str, out_dir: str | None = None) -
 
 
 def reload_dimension(spark: SparkSession, lake_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace the card BIN dimension whole from its reference table."""
+    """Replace the card BIN dimension whole from its source table."""
     out_dir = out_dir or new_run_dir(spark, "dimensions")
     bins = lake.read_table(spark, lake_dir, "card_bins")
     return spark.read.schema(schemas.CARD_BINS).parquet(
@@ -180,7 +180,7 @@ def append_to_facts(spark: SparkSession, facts_path: str, staged: DataFrame, now
     return inserted
 
 
-# ---- reference SQL (DuckDB dialect) for the tests ---------------------------------------
+# ---- expected-result SQL (DuckDB dialect) for the tests ---------------------------------------
 # Decimal staging rounds the double's shortest decimal text half up, as Spark's cast does.
 
 def _text_fits() -> str:

@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_matches_reference_sql(spark, request, which, query, sql):
+def test_matches_expected_sql(spark, request, which, query, sql):
     lake_dir = request.getfixturevalue(which)
     assert_same(query(spark, lake_dir), sql, lake_dir)
 
@@ -80,7 +80,7 @@ def test_merchant_version_at_transaction(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_scd2_matches_reference_sql(spark, request, which):
+def test_scd2_matches_expected_sql(spark, request, which):
     from payrisk.plans import warehouse_jobs
     lake_dir = request.getfixturevalue(which)
     df = warehouse_jobs.scd2_merge(spark, lake_dir)

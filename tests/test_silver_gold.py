@@ -18,7 +18,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql,skip", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_matches_reference_sql(spark, request, which, query, sql, skip):
+def test_matches_expected_sql(spark, request, which, query, sql, skip):
     lake_dir = request.getfixturevalue(which)
     assert_same(query(spark, lake_dir), sql, lake_dir, skip=skip)
 
