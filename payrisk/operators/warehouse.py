@@ -54,10 +54,9 @@ def stage_transactions(silver: DataFrame, rules=WAREHOUSE) -> tuple[DataFrame, D
 
 
 def empty_facts(spark: SparkSession) -> DataFrame:
-    fields = [f for f in schemas.STAGING.fields if f.name != "ingestion_ts"]
-    fields += [T.StructField("chargeback_flag", T.BooleanType()),
-               T.StructField("ingestion_ts", T.TimestampType())]
-    return spark.createDataFrame([], T.StructType(fields))
+    types = {f.name: f.dataType for f in schemas.STAGING.fields}
+    types["chargeback_flag"] = T.BooleanType()
+    return spark.createDataFrame([], T.StructType([T.StructField(c, types[c]) for c in schemas.FACT_COLUMNS]))
 
 
 def append_new(target: DataFrame | None, staged: DataFrame, key: str = "transaction_id", now=None,

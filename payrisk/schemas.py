@@ -86,8 +86,11 @@ STAGING = _struct(
     ("fraud_score", T.DecimalType(5, 4)), ("fraud_decision", S), ("is_fraudulent", B),
     ("processing_latency_ms", I), ("ingestion_ts", TS),
 )
-FACT_COLUMNS = tuple(f.name for f in STAGING.fields if f.name != "ingestion_ts") + (
-    "chargeback_flag", "ingestion_ts")
+# Transaction fact column order: the staged columns with the chargeback flag after the label.
+FACT_COLUMNS = ("transaction_id", "transaction_ts", "transaction_date", "merchant_id", "card_token",
+                "amount_usd", "currency_code", "transaction_type", "channel", "country_code",
+                "fraud_score", "fraud_decision", "is_fraudulent", "chargeback_flag",
+                "processing_latency_ms", "ingestion_ts")
 
 # Known table names in a lake folder and their declared schemas.
 TABLES = {
