@@ -157,9 +157,10 @@ def scd2_merge(spark: SparkSession, lake_dir: str, out_dir: str | None = None) -
 
 
 def reload_dimension(spark: SparkSession, lake_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace the card BIN dimension whole from its source table."""
+    """Replace the card BIN dimension (and the calendar dimension) whole; returns the BINs."""
     out_dir = out_dir or new_run_dir(spark, "dimensions")
     bins = lake.read_table(spark, lake_dir, "card_bins")
+    lake.publish_snapshot(warehouse.dim_date(spark), out_dir, "dim_date")
     return spark.read.schema(schemas.CARD_BINS).parquet(
         lake.publish_snapshot(bins, out_dir, "dim_card_bins"))
 
