@@ -259,3 +259,30 @@ def merchant_version_at_transaction(silver: DataFrame, dim_merchants: DataFrame)
     return out.select("transaction_id", "transaction_date", "merchant_id", "merchant_sk",
                       "risk_tier", "category_name", "effective_from",
                       F.col("is_current").alias("version_is_current"))
+
+
+# ---- point-in-time merchant chargeback rate ----------------------------------------------
+
+def merchant_chargeback_rate_daily(silver: DataFrame, chargebacks: DataFrame) -> DataFrame:
+    """Per merchant and day: transactions made and chargebacks filed up to and including that
+    day, and their ratio. Chargebacks count on their filing date, so the value on a day uses
+    only what was known by then (a feature safe to join to that day's transactions).
+
+    Daily counts are aggregated first and unioned, so the running sums scan one row per
+    merchant and active day, however many transactions a merchant has.
+    """
+    tx = silver.groupBy("merchant_id", F.col("transaction_date").alias("date")).agg(
+        F.count(F.lit(1)).alias("tx"))
+    cb = dedup_chargebacks(chargebacks).select("transaction_id", F.col("chargeback_date").alias("date"))
+    owners = silver.select("transaction_id", "merchant_id")
+    cb_daily = cb.join(owners, "transaction_id", "inner").groupBy("merchant_id", "date").agg(
+        F.count(F.lit(1)).alias("cb"))
+    both = tx.withColumn("cb", F.lit(0).cast("bigint")).unionByName(
+        cb_daily.withColumn("tx", F.lit(0).cast("bigint")))
+    per_day = both.groupBy("merchant_id", "date").agg(F.sum("tx").alias("tx"), F.sum("cb").alias("cb"))
+    w = Window.partitionBy("merchant_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    out = per_day.select("merchant_id", "date",
+                         F.sum("tx").over(w).cast("bigint").alias("transactions_to_date"),
+                         F.sum("cb").over(w).cast("bigint").alias("chargebacks_to_date"))
+    return out.withColumn("chargeback_rate_to_date",
+                          safe_ratio(F.col("chargebacks_to_date"), F.col("transactions_to_date")))

@@ -214,3 +214,27 @@ SELECT s.transaction_id, s.transaction_date, s.merchant_id, v.risk_tier, v.categ
   v.effective_from, v.effective_to = DATE '9999-12-31' AS version_is_current
 FROM silver s LEFT JOIN versions v ON s.merchant_id = v.merchant_id
   AND s.transaction_date >= v.effective_from AND s.transaction_date < v.effective_to"""
+
+
+def merchant_chargeback_rate_daily(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Point-in-time chargeback rate per merchant and day (chargebacks by filing date)."""
+    return features.merchant_chargeback_rate_daily(load_silver(spark, lake_dir),
+                                                   _lake(spark, lake_dir, "chargebacks"))
+
+
+MERCHANT_CHARGEBACK_RATE_SQL = "WITH " + SILVER_CTES + "," + CB_CTES + """,
+tx AS (SELECT merchant_id, transaction_date AS date, count(*) AS tx FROM silver GROUP BY 1, 2),
+cbd AS (
+  SELECT s.merchant_id, c.chargeback_date AS date, count(*) AS cb
+  FROM cb c JOIN silver s ON c.transaction_id = s.transaction_id GROUP BY 1, 2),
+d AS (
+  SELECT merchant_id, date, sum(tx) AS tx, sum(cb) AS cb FROM (
+    SELECT merchant_id, date, tx, 0 AS cb FROM tx UNION ALL SELECT merchant_id, date, 0, cb FROM cbd)
+  GROUP BY 1, 2),
+r AS (
+  SELECT merchant_id, date,
+    CAST(sum(tx) OVER (PARTITION BY merchant_id ORDER BY date) AS BIGINT) AS transactions_to_date,
+    CAST(sum(cb) OVER (PARTITION BY merchant_id ORDER BY date) AS BIGINT) AS chargebacks_to_date
+  FROM d)
+SELECT *, coalesce(chargebacks_to_date / nullif(transactions_to_date, 0), 0) AS chargeback_rate_to_date
+FROM r"""

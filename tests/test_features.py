@@ -85,3 +85,10 @@ def test_scd2_matches_expected_sql(spark, request, which):
     lake_dir = request.getfixturevalue(which)
     df = warehouse_jobs.scd2_merge(spark, lake_dir)
     assert_same(df.drop("merchant_sk"), feature_jobs.MERCHANT_DIMENSION_SQL, lake_dir)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_merchant_chargeback_rate_daily(spark, request, which):
+    lake_dir = request.getfixturevalue(which)
+    assert_same(feature_jobs.merchant_chargeback_rate_daily(spark, lake_dir),
+                feature_jobs.MERCHANT_CHARGEBACK_RATE_SQL, lake_dir)
