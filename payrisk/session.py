@@ -22,11 +22,14 @@ BASE_CONF = {
 
 
 def build_session(app_name: str = "payrisk", master: str | None = None,
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, max_partition_bytes: int | None = None,
+                  extra: dict | None = None) -> SparkSession:
     """Return a session configured for payrisk jobs.
 
-    On a cluster leave ``master`` unset and let the launcher decide; ``shuffle_partitions``
-    should be sized so that one shuffle partition holds roughly 128-256 MB.
+    On a cluster leave ``master`` unset and let the launcher decide; size
+    ``shuffle_partitions`` so one shuffle partition holds roughly 128-256 MB (adaptive execution
+    coalesces smaller ones), and ``max_partition_bytes`` (scan split size) so a task's input
+    fits comfortably in executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -34,6 +37,8 @@ def build_session(app_name: str = "payrisk", master: str | None = None,
     conf = dict(BASE_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if max_partition_bytes:
+        conf["spark.sql.files.maxPartitionBytes"] = str(max_partition_bytes)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
