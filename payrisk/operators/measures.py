@@ -208,3 +208,24 @@ def kpi_vs_target(view: DataFrame, rules=DASHBOARD) -> DataFrame:
         F.lit(rules.false_positive_target).alias("false_positive_target"),
         F.lit(rules.chargeback_rate_target).alias("chargeback_rate_target"),
         F.lit(rules.latency_target_ms).alias("latency_target_ms"))
+
+
+def chargeback_outcomes_by_reason(chargebacks: DataFrame) -> DataFrame:
+    """Dispute outcomes per reason code: chargebacks won, lost and still open (open or
+    pending), amounts won and lost, the win rate over decided ones, and the mean days from
+    filing to resolution. Status is compared after trimming and lower-casing."""
+    status = F.lower(F.trim(F.col("status")))
+    decided = status.isin("won", "lost")
+    won, lost = status == "won", status == "lost"
+    days = F.when(decided, F.datediff("resolution_date", "chargeback_date"))
+    out = chargebacks.groupBy("reason_code").agg(
+        F.count(F.lit(1)).alias("chargebacks"),
+        F.count_if(won).alias("won"),
+        F.count_if(lost).alias("lost"),
+        F.count_if(status.isin("open", "pending")).alias("open"),
+        F.coalesce(F.sum(F.when(won, F.col("amount_usd"))), F.lit(0.0)).alias("won_amount"),
+        F.coalesce(F.sum(F.when(lost, F.col("amount_usd"))), F.lit(0.0)).alias("lost_amount"),
+        F.avg(days).alias("avg_days_to_resolution"))
+    return out.withColumn("win_rate", safe_ratio(F.col("won"), F.col("won") + F.col("lost"))) \
+        .select("reason_code", "chargebacks", "won", "lost", "open", "won_amount", "lost_amount",
+                "win_rate", "avg_days_to_resolution")

@@ -93,6 +93,12 @@ def days_to_file_histogram(spark: SparkSession, lake_dir: str) -> DataFrame:
         warehouse.dedup_chargebacks(lake.read_table(spark, lake_dir, "chargebacks")))
 
 
+def chargeback_outcomes_by_reason(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Dispute outcomes per reason code over all chargebacks (one row per chargeback id)."""
+    return measures.chargeback_outcomes_by_reason(
+        warehouse.dedup_chargebacks(lake.read_table(spark, lake_dir, "chargebacks")))
+
+
 # ---- expected-result SQL (DuckDB dialect) for the tests ---------------------------------------
 
 OVERVIEW_TOTALS_SQL = "WITH " + FRAUD_OVERVIEW_CTES + """
@@ -215,3 +221,15 @@ DAYS_TO_FILE_HISTOGRAM_SQL = """
 WITH cb AS (SELECT DISTINCT ON (chargeback_id) * FROM chargebacks ORDER BY chargeback_id, received_at)
 SELECT CAST(floor(days_to_file / 5) * 5 AS INTEGER) AS bucket_start, count(*) AS chargebacks
 FROM cb WHERE days_to_file IS NOT NULL GROUP BY 1"""
+
+CHARGEBACK_OUTCOMES_SQL = """
+WITH cb AS (SELECT DISTINCT ON (chargeback_id) * FROM chargebacks ORDER BY chargeback_id, received_at),
+s AS (SELECT *, lower(trim(status)) AS st FROM cb)
+SELECT reason_code, count(*) AS chargebacks, count(*) FILTER (WHERE st = 'won') AS won,
+  count(*) FILTER (WHERE st = 'lost') AS lost, count(*) FILTER (WHERE st IN ('open', 'pending')) AS open,
+  coalesce(sum(amount_usd) FILTER (WHERE st = 'won'), 0) AS won_amount,
+  coalesce(sum(amount_usd) FILTER (WHERE st = 'lost'), 0) AS lost_amount,
+  coalesce(count(*) FILTER (WHERE st = 'won') / nullif(count(*) FILTER (WHERE st IN ('won', 'lost')), 0), 0)
+    AS win_rate,
+  avg(resolution_date - chargeback_date) FILTER (WHERE st IN ('won', 'lost')) AS avg_days_to_resolution
+FROM s GROUP BY reason_code"""

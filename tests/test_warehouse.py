@@ -120,3 +120,10 @@ def test_stage_rejects_values_that_do_not_fit(spark):
     assert float(staged.first()["amount_usd"]) == 1.23
     reasons = {r["transaction_id"]: r["reject_reason"] for r in rejected.collect()}
     assert set(reasons) == {"nan", "big", "cc", "score"} and all(reasons.values())
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_chargeback_outcomes_by_reason(spark, request, which):
+    lake_dir = request.getfixturevalue(which)
+    assert_same(dashboard_jobs.chargeback_outcomes_by_reason(spark, lake_dir),
+                dashboard_jobs.CHARGEBACK_OUTCOMES_SQL, lake_dir)
