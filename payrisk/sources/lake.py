@@ -76,13 +76,6 @@ def write_table(df: DataFrame, path: str, partition_by: tuple = (), dynamic: boo
     writer.parquet(path)
 
 
-def append_table(df: DataFrame, path: str, partition_by: tuple = ()) -> None:
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 # ---- snapshots: readers never see half-written data -------------------------------------
 
 CATALOG = "_catalog"
