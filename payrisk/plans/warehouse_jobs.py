@@ -1,9 +1,9 @@
 """Warehouse load, stored views and dimensions over a lake folder.
 
-The fact table and the views are published as snapshots (``payrisk.sources.lake``): a load
-writes a complete new version and registers it only after every step succeeded, so a reader
-never sees a half-applied load, and a rerun reads the previous version instead of
-overwriting the path it reads.
+The fact table is partitioned by day and a load rewrites only the days it changes, rebuilt in
+a staging folder first so a plan never overwrites the path it reads. Views and dimensions are
+small and published whole as snapshots (``payrisk.sources.lake``): a new version is written
+and registered only after it is complete, so readers never see a half-written view.
 """
 
 from __future__ import annotations
@@ -44,23 +44,58 @@ def facts_from_lake(spark: SparkSession, lake_dir: str, now=None) -> DataFrame:
     return flagged.select(*schemas.FACT_COLUMNS)
 
 
+def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
 def daily_load(spark: SparkSession, silver: DataFrame, chargebacks: DataFrame, merchants: DataFrame,
                warehouse_root: str, as_of=DEFAULT_AS_OF, now=None, refresh: bool = True) -> DataFrame:
-    """Rerunnable load: stage -> insert unseen ids -> flag charged-back ones -> publish a new
-    fact snapshot -> refresh the three views. Returns the published fact table."""
+    """Rerunnable load: stage -> insert unseen ids -> flag charged-back ones -> rewrite only the
+    day partitions that changed -> refresh the three views. Returns the fact table.
+
+    The fact table is partitioned by ``transaction_date``. A load touches only the days that
+    receive new transactions or newly charged-back ones: finding the latter scans three
+    columns of the table, and the changed days are rebuilt in a staging folder, swapped in by
+    dynamic partition overwrite only after every step succeeded. A rerun with the same inputs
+    finds no changed day and writes nothing. Rows rejected by staging are stored with their
+    reason under the load's as-of date.
+    """
+    import uuid
+    root = warehouse_root.rstrip("/")
+    facts_path = f"{root}/fct_transactions"
     staged, rejected = warehouse.stage_transactions(silver)
-    rejected.write.mode("append").parquet(f"{warehouse_root}/staging_rejects")
-    current = lake.snapshot_path(spark, warehouse_root, "fct_transactions")
-    target = spark.read.parquet(current).select(*schemas.FACT_COLUMNS) if current else None
+    rejected.withColumn("load_date", F.lit(as_of).cast("date")).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("load_date") \
+        .parquet(f"{root}/staging_rejects")
+    target = _existing(spark, facts_path)
+    target = target.select(*schemas.FACT_COLUMNS) if target is not None else None
     inserted = warehouse.append_new(target, staged, now=now, unique_keys=True) \
         .select(*schemas.FACT_COLUMNS)
     merged = inserted if target is None else target.unionByName(inserted)
-    facts = warehouse.apply_chargebacks(merged, chargebacks).select(*schemas.FACT_COLUMNS)
-    path = lake.publish_snapshot(facts, warehouse_root, "fct_transactions")
-    published = spark.read.parquet(path)
+    flagged = warehouse.apply_chargebacks(merged, chargebacks)
+    changed_days = flagged.filter(F.col("_touched")).select("transaction_date") \
+        .unionByName(inserted.select("transaction_date")).distinct()
+    if target is None:
+        # First load: every day is new; the commit protocol moves whole day folders into place.
+        lake.write_table(flagged.select(*schemas.FACT_COLUMNS), facts_path,
+                         partition_by=("transaction_date",), dynamic=True)
+    else:
+        changed = flagged.join(changed_days, "transaction_date", "left_semi").select(*schemas.FACT_COLUMNS)
+        staging = f"{root}/_staging/{uuid.uuid4().hex[:12]}"
+        changed.write.mode("overwrite").parquet(staging)
+        rebuilt = spark.read.parquet(staging)
+        if not rebuilt.isEmpty():
+            lake.write_table(rebuilt.select(*schemas.FACT_COLUMNS), facts_path,
+                             partition_by=("transaction_date",), dynamic=True)
+    facts = spark.read.parquet(facts_path).select(*schemas.FACT_COLUMNS)
     if refresh:
-        refresh_views_of(published, chargebacks, merchants, warehouse_root, as_of)
-    return published
+        refresh_views_of(facts, chargebacks, merchants, root, as_of)
+    return facts
 
 
 def refresh_views_of(facts: DataFrame, chargebacks: DataFrame, merchants: DataFrame,

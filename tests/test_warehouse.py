@@ -127,3 +127,21 @@ def test_chargeback_outcomes_by_reason(spark, request, which):
     lake_dir = request.getfixturevalue(which)
     assert_same(dashboard_jobs.chargeback_outcomes_by_reason(spark, lake_dir),
                 dashboard_jobs.CHARGEBACK_OUTCOMES_SQL, lake_dir)
+
+
+def test_incremental_load_rewrites_only_changed_days(spark, sf01, tmp_path):
+    from payrisk.operators import cleaning
+    out = str(tmp_path / "wh")
+    bronze = warehouse_jobs.lake.read_table(spark, sf01, "card_txns")
+    cbs = warehouse_jobs.lake.read_table(spark, sf01, "chargebacks")
+    merchants = warehouse_jobs.lake.read_table(spark, sf01, "merchants")
+    early = cleaning.bronze_to_silver(bronze.filter(F.col("landed_at") < F.lit("2024-04-01").cast("timestamp")))
+    warehouse_jobs.daily_load(spark, early, cbs.limit(0), merchants, out, refresh=False)
+    first = {r["transaction_id"]: r["ingestion_ts"] for r in
+             spark.read.parquet(f"{out}/fct_transactions").select("transaction_id", "ingestion_ts").collect()}
+    facts = warehouse_jobs.daily_load(spark, warehouse_jobs.load_silver(spark, sf01), cbs, merchants, out,
+                                      refresh=False)
+    cols = [c for c in facts.columns if c != "ingestion_ts"]
+    assert_same(facts.select(*cols), warehouse_jobs.FACT_TABLE_SQL, sf01)
+    second = {r["transaction_id"]: r["ingestion_ts"] for r in facts.select("transaction_id", "ingestion_ts").collect()}
+    assert all(second[k] == v for k, v in first.items())
