@@ -58,6 +58,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = sc.getCheckpointDir()
         except Exception:
             root = None
+    if not root and sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own temporary folder
+        # is the shared folder.
+        import tempfile
+        root = tempfile.mkdtemp(prefix="payrisk-checkpoints-")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for payrisk work")
     if sc.getCheckpointDir() is None:
