@@ -12,7 +12,7 @@ import random
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.session import new_run_dir
@@ -119,6 +119,11 @@ def _passes(units: DataFrame, seed: int, block_documents: int) -> Iterator[DataF
             return
 
 
+def _rate(target: str, source_size: str, max_copies: int) -> Column:
+    """How often the mix takes each word of a source; a source without words is not taken."""
+    return F.least(F.coalesce(F.try_divide(target, source_size), F.lit(0.0)), F.lit(float(max_copies)))
+
+
 def mix_sources(docs: DataFrame, size_col: str = "size", id_col: str = "doc_id", source_col: str = "source",
                 weights: tuple[float, ...] = WEIGHTS, max_copies: int = MAX_COPIES, seed: int = 0,
                 block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
@@ -135,7 +140,7 @@ def mix_sources(docs: DataFrame, size_col: str = "size", id_col: str = "doc_id",
     path = f"{new_run_dir(spark, 'mixing-targets')}/targets"
     source_targets(rows, weights, max_copies).write.parquet(path)
     targets = spark.read.parquet(path)
-    rate = F.coalesce(F.least(F.try_divide("target", "source_size"), F.lit(float(max_copies))), F.lit(0.0))
+    rate = _rate("target", "source_size", max_copies)
     rates = targets.select(F.col("source").alias("s"), rate.alias("rate"))
     units = (rows.groupBy("id", "source", "size").agg(F.count("*").alias("n"))
              .join(rates, F.col("source").eqNullSafe(F.col("s")))
@@ -148,7 +153,7 @@ def mix_sources(docs: DataFrame, size_col: str = "size", id_col: str = "doc_id",
     joined = (whole.join(settled.select(F.struct("id", "source", "size", "chance").alias("unit")),
                          same("id") & same("source") & same("size"))
               .join(targets.select(F.struct("*").alias("t")), F.col("unit.source").eqNullSafe(F.col("t.source"))))
-    copies = F.floor(F.coalesce(F.least(F.try_divide("t.target", "t.source_size"), F.lit(float(max_copies))), F.lit(0.0)))
+    copies = F.floor(_rate("t.target", "t.source_size", max_copies))
     results = {"source_size": F.col("t.source_size"), "target": F.col("t.target"),
                "copies": (copies + F.col("unit.chance")).cast("int")}
     return joined.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns if c.lower() not in results],

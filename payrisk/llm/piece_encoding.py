@@ -22,6 +22,8 @@ from payrisk.session import new_run_dir
 
 #: Words whose pieces every executor holds: some 60 MB in a Python worker.
 FREQUENT_WORDS = 500_000
+#: Characters of the longest of them.
+FREQUENT_LENGTH = 40
 #: Items folded before their results are set aside, so that long words don't copy long arrays.
 FOLD_BLOCK = 256
 #: Characters of a word whose edges are gathered together.
@@ -93,8 +95,8 @@ def _utf8_ids(code: Column, byte_ids: tuple[int, ...]) -> Column:
 def encode_words(words: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``word, n, ids`` for each distinct ``word`` of the input, ``n`` being how often it occurs.
 
-    A character that no piece covers gets an edge with its negative code point for an id, and becomes
-    the pieces of its bytes in the end.
+    A character that no piece covers gets an edge with a negative id made of its code point, and
+    becomes the pieces of its bytes in the end.
     """
     spark, longest = words.sparkSession, lexicon.longest
     counted = words.groupBy("word").agg(F.count("*").alias("n"))  # from here on, a word's rows stay together
@@ -114,19 +116,20 @@ def encode_words(words: DataFrame, lexicon: Lexicon) -> DataFrame:
     edges = pieces.join(F.broadcast(piece_table(spark, lexicon)), "piece", "left").filter("id is not null or length = 1")
     lattice = edges.groupBy("word", "n", "block").agg(F.collect_list(F.struct(
         "end", "length", F.coalesce("score", F.lit(lexicon.unknown_score)).alias("score"),
-        F.coalesce("id", -F.ascii("piece")).alias("id"))).alias("edges"))
+        F.coalesce("id", -1 - F.ascii("piece")).alias("id"))).alias("edges"))
     lattice = lattice.groupBy("word", "n").agg(F.sort_array(F.collect_list(F.struct("block", "edges"))).alias("blocks"))
     by_end = lambda b: F.transform(F.sequence(F.lit(1), F.array_max(b["edges"]["end"])), lambda end: F.transform(
         F.filter(b["edges"], lambda e: e["end"] == end), lambda e: F.struct(
             e["length"].alias("length"), e["score"].alias("score"), e["id"].alias("id"))))
     best = lattice.select("word", "n", best_path(F.flatten(F.transform("blocks", by_end)), longest).alias("ids"))
     unknown = F.exists("ids", lambda i: i < 0)
-    spelled = F.flatten(F.transform("ids", lambda i: F.when(i < 0, _utf8_ids(-i, lexicon.byte_ids)).otherwise(F.array(i))))
+    spelled = F.flatten(F.transform("ids", lambda i: F.when(i < 0, _utf8_ids(-1 - i, lexicon.byte_ids)).otherwise(F.array(i))))
     return best.select("word", "n", F.when(unknown, spelled).otherwise(F.col("ids")).alias("ids"))
 
 
 def _frequent(words: DataFrame, most: int) -> dict[str, list[int]]:
-    """The pieces of the most frequent words, ``most`` at the most."""
+    """The pieces of the most frequent words of ordinary length, ``most`` at the most."""
+    words = words.filter(F.length("word") <= FREQUENT_LENGTH)
     by_count = words.groupBy("n").agg(F.count("*").alias("words"))
     largest = by_count.filter(F.col("n") > 1).orderBy(F.desc("n")).limit(most).collect()
     total, least = 0, None

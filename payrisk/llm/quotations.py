@@ -92,4 +92,4 @@ def reply_ordered(messages: DataFrame, thread_col: str = "conv_id", sent_col: st
             .join(depths, ["thread", "sent"], "left")
             .select("thread", "sent", "reply_to", F.coalesce("opener", "sent").alias("opener"),
                     F.coalesce("depth", F.lit(0)).alias("depth"),
-                    F.coalesce(F.trim(F.array_join("own.passage", "\n")), F.lit("")).alias("text")))
+                    F.coalesce(F.trim(F.array_join("own.passage", "\n"), F.lit(" \t\r\n")), F.lit("")).alias("text")))
