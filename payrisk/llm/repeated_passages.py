@@ -4,7 +4,8 @@ A window is a fixed number of consecutive words. Its minimiser is the run of eig
 smallest hash. Neighbouring windows mostly share theirs, so a stretch of them travels as one string to
 the minimiser's bucket, where sorting shows which windows occur twice. Equal windows have equal
 minimisers and so always meet. Two things save traffic: equal texts are handled once, and stretches
-travel only if their minimiser occurs elsewhere.
+travel only if their minimiser occurs elsewhere. A minimiser that very many stretches share would make
+too large a bucket; windows of those travel one by one, as digests that Spark counts.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from payrisk.session import new_run_dir
 
 WINDOW_WORDS = 35
 RUN_WORDS = 8
+#: Stretches that one bucket takes, some 50 MB with their windows.
+BUCKET_STRETCHES = 10_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 LONG, INT = T.LongType(), T.IntegerType()
 
@@ -63,7 +66,8 @@ def _find_stretches(window: int):
 
 
 def _pack(window: int):
-    @F.arrow_udf(T.ArrayType(_struct(start=LONG, minimiser=LONG, packed=T.BinaryType(), packed_id=T.BinaryType())))
+    @F.arrow_udf(T.ArrayType(_struct(start=LONG, minimiser=LONG, crowded=T.BooleanType(), packed=T.BinaryType(),
+                                     packed_id=T.BinaryType())))
     def packed(texts: pa.Array, wanted: pa.Array) -> pa.Array:
         out = []
         for text, parts in zip(texts, wanted, strict=True):
@@ -71,14 +75,35 @@ def _pack(window: int):
             rows = []
             for p in parts.as_py():
                 stretch = b" ".join(words[p["start"]:p["start"] + p["n"] + window - 1])
-                rows.append({"start": p["start"], "minimiser": p["minimiser"], "packed": stretch,
+                rows.append({"start": p["start"], "minimiser": p["minimiser"], "crowded": p["crowded"], "packed": stretch,
                              "packed_id": hashlib.md5(stretch, usedforsecurity=False).digest()})
             out.append(rows)
-        return pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("minimiser", pa.int64()), ("packed", pa.binary()),
-                                                 ("packed_id", pa.binary())])))
+        return pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("minimiser", pa.int64()), ("crowded", pa.bool_()),
+                                                 ("packed", pa.binary()), ("packed_id", pa.binary())])))
     return packed
 
 
+def _window_digests(window: int):
+    @F.arrow_udf(T.ArrayType(T.BinaryType()))
+    def digests(stretches: pa.Array) -> pa.Array:
+        split = (s.as_py().split(b" ") for s in stretches)
+        return pa.array([[hashlib.md5(b" ".join(words[i:i + window]), usedforsecurity=False).digest()
+                          for i in range(len(words) - window + 1)] for words in split], pa.list_(pa.binary()))
+    return digests
+
+
+def crowded_repeats(stretches: DataFrame, window: int, path: str) -> DataFrame:
+    """``packed_id, windows`` for stretches (``packed_id, packed``) whose minimiser is too common for one
+    bucket. The digests that occur twice are written to ``path``, so that Spark can split the join on a
+    window that fills much of the table."""
+    counted = stretches.groupBy("packed_id").agg(F.any_value("packed").alias("packed"), F.count("*").alias("times"))
+    windows = counted.select("packed_id", "times", F.posexplode(_window_digests(window)("packed")).alias("at", "digest"))
+    windows.groupBy("digest").agg(F.sum("times").alias("times")).filter("times > 1").select("digest").write.parquet(path)
+    repeated = stretches.sparkSession.read.parquet(path)
+    return windows.join(repeated, "digest").groupBy("packed_id").agg(
+        F.collect_list(F.col("at").cast("long")).alias("windows"))
+
+
 def repeated_windows(bucket: list[tuple[bytes, int]], window: int) -> list[list[int]]:
     """For each stretch of a bucket, given with its number of occurrences, its windows that repeat."""
     found = []
@@ -147,7 +172,8 @@ def _clean(window: int):
     return cleaned
 
 
-def remove_repeated_passages(docs: DataFrame, text_col: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, text_col: str = "text", window: int = WINDOW_WORDS,
+                             bucket_stretches: int = BUCKET_STRETCHES) -> DataFrame:
     """Every input row with ``n_words`` and ``kept_text``, the words outside repeated windows.
 
     A word goes if any window over it has the same words as a window that starts elsewhere in the table,
@@ -160,18 +186,22 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", window: in
     keyed = docs.select(F.unhex(F.md5(text)).alias("text_id"), text.alias("text"))
     texts = keyed.groupBy("text_id").agg(F.any_value("text").alias("text"))
     found = texts.select("text_id", F.explode(_find_stretches(window)("text")).alias("s")).select("text_id", "s.*")
-    shared = found.groupBy("minimiser").count().filter("count > 1").select("minimiser")
-    wanted = found.join(shared, "minimiser").groupBy("text_id").agg(
-        F.collect_list(F.struct("start", "n", "minimiser")).alias("wanted"))
-    path = f"{new_run_dir(spark, 'repeated-passages')}/stretches"
+    run = new_run_dir(spark, "repeated-passages")
+    # Written, so that Spark can split the join on a common minimiser.
+    found.groupBy("minimiser").count().filter("count > 1").select(
+        "minimiser", (F.col("count") > bucket_stretches).alias("crowded")).write.parquet(f"{run}/minimisers")
+    wanted = found.join(spark.read.parquet(f"{run}/minimisers"), "minimiser").groupBy("text_id").agg(
+        F.collect_list(F.struct("start", "n", "minimiser", "crowded")).alias("wanted"))
+    path = f"{run}/stretches"
     texts.join(wanted, "text_id").select("text_id", F.explode(_pack(window)("text", "wanted")).alias("p")) \
         .select("text_id", "p.*").write.parquet(path)
 
     packed = spark.read.parquet(path)
-    buckets = packed.groupBy("minimiser", "packed", "packed_id").agg(F.count("*").alias("times"))
+    buckets = packed.filter("not crowded").groupBy("minimiser", "packed", "packed_id").agg(F.count("*").alias("times"))
     repeats = (buckets.select("minimiser", "packed", "packed_id", "times").repartition("minimiser")
                .sortWithinPartitions("minimiser")
                .mapInArrow(_count_buckets(window), "packed_id binary, windows array<long>"))
+    repeats = repeats.union(crowded_repeats(packed.filter("crowded").select("packed_id", "packed"), window, f"{run}/digests"))
     in_texts = packed.select("text_id", "start", "packed_id").join(repeats, "packed_id").groupBy("text_id").agg(
         F.flatten(F.collect_list(F.transform("windows", lambda w: w + F.col("start")))).alias("repeats"))
     copied = keyed.groupBy("text_id").agg((F.count("*") > 1).alias("copied"))

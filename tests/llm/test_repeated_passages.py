@@ -15,9 +15,9 @@ def left_over(texts, window):
     return kept
 
 
-def check(spark, texts, window):
+def check(spark, texts, window, **limits):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, n_words string")
-    got = {r["doc_id"]: (r["n_words"], r["kept_text"]) for r in remove_repeated_passages(docs, window=window).collect()}
+    got = {r["doc_id"]: (r["n_words"], r["kept_text"]) for r in remove_repeated_passages(docs, window=window, **limits).collect()}
     assert [got[i] for i in range(len(texts))] == left_over(texts, window)
 
 
@@ -32,7 +32,9 @@ def test_passages_shared_in_different_surroundings(spark):
     common = [word() for _ in range(30)]
     texts = [" ".join([word() for _ in range(rng.randrange(50))] + common[rng.randrange(4):rng.randrange(15, 30)]
                       + [word() for _ in range(50)]) for _ in range(80)]
-    check(spark, [*texts, texts[0], texts[0], " ".join(common)], 12)
+    texts += [texts[0], texts[0], " ".join(common)]
+    check(spark, texts, 12)
+    check(spark, texts, 12, bucket_stretches=20)
 
 
 def test_odd_texts(spark):
