@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from payrisk.rules import GOLD
 
 # ISO-8601 date-time as sent by producers: 'T' or space, optional fraction, optional UTC suffix.
-ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|\+00:00)?$"
+ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|\+00:00)?\z"
 
 
 def parse_event_time(text: Column | str) -> Column:

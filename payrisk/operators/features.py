@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from payrisk.functions import safe_ratio
-from payrisk.operators.joins import sized_broadcast
 from payrisk.operators.warehouse import dedup_chargebacks
 from payrisk.rules import WAREHOUSE
 
@@ -38,7 +37,7 @@ def enrich_transactions(silver: DataFrame, merchants: DataFrame, chargebacks: Da
                             F.col("country").alias("merchant_country"))
     base = silver.select("transaction_id", "transaction_date", "merchant_id", "amount_usd",
                          "is_fraudulent")
-    out = base.join(sized_broadcast(dims), "merchant_id", "left") \
+    out = base.join(dims, "merchant_id", "left") \
         .join(chargeback_outcomes(chargebacks), "transaction_id", "left")
     return out.select(
         "transaction_id", "transaction_date", "merchant_id", "amount_usd", "is_fraudulent",
@@ -73,11 +72,19 @@ def velocity_features(silver: DataFrame, chunk_days: int = 28) -> DataFrame:
                        F.explode(F.when(in_tail, F.array(home, home + 1)).otherwise(F.array(home)))
                        .alias("_chunk"))
     both = both.withColumn("_own", F.col("_chunk") == F.col("_home")).drop("_home")
-    w = Window.partitionBy("card_token", "_chunk").orderBy("_t")
-    counts = {name: F.count(F.lit(1)).over(w.rangeBetween(-(hours * MICROS_PER_HOUR - 1), 0))
-              for name, hours in VELOCITY_WINDOWS}
-    out = both.select("transaction_id", "card_token", "transaction_ts", "_own",
-                      *[c.alias(n) for n, c in counts.items()])
+    # A row adds one to each count at its time and takes it back when it leaves the window, so a
+    # count is a running sum: linear, where a sliding frame would be counted anew for each row.
+    change = lambda after, own, *deltas: F.struct(
+        (F.col("_t") + after * MICROS_PER_HOUR).alias("at"), own.alias("own"),
+        *[F.lit(d).alias(name) for (name, _), d in zip(VELOCITY_WINDOWS, deltas, strict=True)])
+    changes = F.array(change(0, F.col("_own"), *[1] * len(VELOCITY_WINDOWS)), *[
+        change(hours, F.lit(False), *[-int(name == other) for other, _ in VELOCITY_WINDOWS])
+        for name, hours in VELOCITY_WINDOWS])
+    steps = both.repartition("card_token", "_chunk").select(
+        "transaction_id", "card_token", "transaction_ts", "_chunk", F.explode(changes).alias("_c"))
+    w = Window.partitionBy("card_token", "_chunk").orderBy("_c.at")  # includes all changes of the same instant
+    out = steps.select("transaction_id", "card_token", "transaction_ts", F.col("_c.own").alias("_own"),
+                       *[F.sum(f"_c.{name}").over(w).alias(name) for name, _ in VELOCITY_WINDOWS])
     return out.filter("_own").drop("_own")
 
 
@@ -144,7 +151,7 @@ def fraud_by_card_bin(silver: DataFrame, bins: DataFrame) -> DataFrame:
         F.count_if(_is_fraud()).alias("fraud_count"),
         F.avg("fraud_score").alias("avg_fraud_score"))
     b = bins.select("bin_prefix", "card_brand", "card_type")
-    out = agg.join(sized_broadcast(b), "bin_prefix", "left")
+    out = agg.join(b, "bin_prefix", "left")
     return out.select("transaction_date", "merchant_id", "bin_prefix", "channel", "card_brand",
                       "card_type", "total_transactions", "total_volume", "fraud_count",
                       "avg_fraud_score")
@@ -217,7 +224,7 @@ def tier_drift(profiles: DataFrame, merchants: DataFrame) -> DataFrame:
     m = merchants.select("merchant_id", F.col("risk_tier").alias("assigned_tier"))
     p = profiles.select("merchant_id", F.col("computed_risk_tier").alias("computed_tier"),
                         "fraud_rate", "total_transactions")
-    joined = p.join(sized_broadcast(m), "merchant_id", "inner")
+    joined = p.join(m, "merchant_id", "inner")
     return joined.filter(~F.col("computed_tier").eqNullSafe(F.col("assigned_tier"))).select(
         "merchant_id", "assigned_tier", "computed_tier", "fraud_rate", "total_transactions")
 
@@ -264,9 +271,9 @@ def merchant_version_at_transaction(silver: DataFrame, dim_merchants: DataFrame)
 # ---- point-in-time merchant chargeback rate ----------------------------------------------
 
 def merchant_chargeback_rate_daily(silver: DataFrame, chargebacks: DataFrame) -> DataFrame:
-    """Per merchant and day: transactions made and chargebacks filed up to and including that
-    day, and their ratio. Chargebacks count on their filing date, so the value on a day uses
-    only what was known by then (a feature safe to join to that day's transactions).
+    """Per merchant and day: transactions made and chargebacks filed before that day, and their
+    ratio. Chargebacks count on their filing date, so the value on a day uses only what was known
+    when it began (a feature safe to join to that day's transactions).
 
     Daily counts are aggregated first and unioned, so the running sums scan one row per
     merchant and active day, however many transactions a merchant has.
@@ -280,9 +287,9 @@ def merchant_chargeback_rate_daily(silver: DataFrame, chargebacks: DataFrame) ->
     both = tx.withColumn("cb", F.lit(0).cast("bigint")).unionByName(
         cb_daily.withColumn("tx", F.lit(0).cast("bigint")))
     per_day = both.groupBy("merchant_id", "date").agg(F.sum("tx").alias("tx"), F.sum("cb").alias("cb"))
-    w = Window.partitionBy("merchant_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    out = per_day.select("merchant_id", "date",
-                         F.sum("tx").over(w).cast("bigint").alias("transactions_to_date"),
-                         F.sum("cb").over(w).cast("bigint").alias("chargebacks_to_date"))
+    w = Window.partitionBy("merchant_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda name: F.coalesce(F.sum(name).over(w), F.lit(0)).cast("bigint")
+    out = per_day.select("merchant_id", "date", before("tx").alias("transactions_to_date"),
+                         before("cb").alias("chargebacks_to_date"))
     return out.withColumn("chargeback_rate_to_date",
                           safe_ratio(F.col("chargebacks_to_date"), F.col("transactions_to_date")))

@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions import decision_for, parse_event_time, rule_score
-from payrisk.operators.joins import sized_broadcast
 from payrisk.rules import SCORING, WAREHOUSE, ScoringRules
 
 # Strict base64: standard alphabet, padding only at the end, whole 4-character groups.
 BASE64_PATTERN = r"^[A-Za-z0-9+/]*={0,2}$"
 
+# Decimal notation, or the names of the special values; no type suffixes or hexadecimal digits.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*([eE][+-]?\d+)?|\.\d+([eE][+-]?\d+)?|(?i:nan|inf(inity)?))\s*\z"
+
 DECODED_FIELDS = ("transaction_id", "merchant_id", "channel")
 
 
@@ -41,8 +43,14 @@ def payload_text(data: Column, is_base64: Column | None = None) -> Column:
 
 
 def payload_map(text: Column) -> Column:
-    """Top-level JSON object as a text map (nested values stay JSON text); null otherwise."""
-    return F.from_json(text, "map<string,string>")
+    """Top-level JSON object as a text map (nested values stay JSON text); null otherwise.
+
+    The parser ignores whatever follows a value, so the text is read as the first of two list
+    elements: anything behind the object then breaks the list.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',{"end":""}]')), "array<map<string,string>>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.get(F.transform(F.array(pair), lambda p: F.when(F.size(p) == 2, F.get(p, F.lit(0)))), F.lit(0))
 
 
 def decode_columns(data: Column, is_base64: Column, text: Column, obj: Column) -> dict:
@@ -50,7 +58,7 @@ def decode_columns(data: Column, is_base64: Column, text: Column, obj: Column) -
     check, text and JSON map (each computed once per record by the caller)."""
     amount_text = obj["amount_usd"]
     present = F.map_contains_key(obj, "amount_usd")
-    amount = amount_text.try_cast("double")
+    amount = F.when(amount_text.rlike(NUMBER_PATTERN), amount_text.try_cast("double"))
     error = (F.when(data.isNull(), "missing data")
              .when(~is_base64, "invalid base64")
              .when(text.isNull(), "payload is not valid UTF-8")
@@ -124,7 +132,7 @@ def attach_merchant_risk(txns: DataFrame, merchants: DataFrame,
     prof = merchant_profiles(merchants).select(
         F.col("merchant_id").alias("_m_id"), F.lit(True).alias("_known"),
         F.col("risk_tier").alias("_tier"), F.col("historical_fraud_rate").alias("_rate"))
-    joined = txns.join(sized_broadcast(prof), txns["merchant_id"] == prof["_m_id"], "left")
+    joined = txns.join(prof, txns["merchant_id"] == prof["_m_id"], "left")
     return joined.withColumns({
         "known_merchant": F.coalesce("_known", F.lit(False)),
         "risk_tier": F.coalesce("_tier", F.lit(rules.default_tier)),

@@ -12,7 +12,6 @@ from pyspark.sql.window import Window
 
 from payrisk import schemas
 from payrisk.functions import safe_ratio
-from payrisk.operators.joins import sized_broadcast
 from payrisk.rules import GOLD, WAREHOUSE
 
 AMOUNT_TYPE = T.DecimalType(12, 2)
@@ -98,11 +97,12 @@ def apply_chargebacks(facts: DataFrame, chargebacks: DataFrame) -> DataFrame:
     }).drop("_cb_id", "_has_cb")
 
 
-def dedup_chargebacks(chargebacks: DataFrame) -> DataFrame:
-    """One row per chargeback_id (repeated deliveries count once; the earliest received)."""
+def dedup_chargebacks(chargebacks: DataFrame, latest: bool = False) -> DataFrame:
+    """One row per chargeback_id: repeated deliveries count once, as first received or, with
+    ``latest``, as last received."""
     cols = [c for c in chargebacks.columns if c not in ("chargeback_id",)]
     order = F.struct(F.col("received_at").alias("_k"), *[F.col(c) for c in cols])
-    return chargebacks.groupBy("chargeback_id").agg(F.min(order).alias("_r")) \
+    return chargebacks.groupBy("chargeback_id").agg((F.max if latest else F.min)(order).alias("_r")) \
         .select("chargeback_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
@@ -117,7 +117,7 @@ def mv_fraud_overview(facts: DataFrame, merchants: DataFrame, as_of, rules=WAREH
     """Recent facts (date >= as_of - 90) joined to the current merchants, by day, category,
     risk tier and channel."""
     recent = facts.filter(F.col("transaction_date") >= _since(as_of, rules.overview_days))
-    dims = sized_broadcast(merchants.select("merchant_id", "category_name", "risk_tier"))
+    dims = merchants.select("merchant_id", "category_name", "risk_tier")
     joined = recent.join(dims, "merchant_id", "inner")
     flagged = F.col("chargeback_flag") == F.lit(True)
     agg = joined.groupBy("transaction_date", "category_name", "risk_tier", "channel").agg(

@@ -7,9 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk import schemas
 from payrisk.operators import quality
-from payrisk.plans import gold_jobs, silver_jobs, warehouse_jobs
+from payrisk.plans import gold_jobs, quality_jobs, silver_jobs, warehouse_jobs
 from payrisk.session import new_run_dir
 from payrisk.sources import lake
 
@@ -18,16 +17,6 @@ class MissingInput(RuntimeError):
     """Raised when the landed bronze table holds no rows."""
 
 
-def _gate(report: DataFrame, stage: str) -> DataFrame:
-    staged = report.select(F.lit(stage).alias("stage"), *[f.name for f in schemas.CHECK_RESULT.fields])
-    summary = quality.quality_gate(report).first()
-    if summary["halt"]:
-        failed = [r["name"] for r in report.filter(~F.col("passed") & (F.col("severity") == "critical"))
-                  .select("name").collect()]
-        raise quality.QualityGateFailed(f"{stage} checks failed: {', '.join(failed)}")
-    return staged
-
-
 def daily_fraud_run(spark: SparkSession, lake_dir: str, out_dir: str | None = None,
                     as_of=warehouse_jobs.DEFAULT_AS_OF) -> DataFrame:
     """Run the whole daily batch into ``out_dir`` and return this run's quality report.
@@ -47,18 +36,14 @@ def daily_fraud_run(spark: SparkSession, lake_dir: str, out_dir: str | None = No
     silver_jobs.write_stage_counts(spark, run.counts, f"{out_dir}/stage_counts")
     silver = silver_jobs.read_silver(spark, run.silver_path)
 
-    silver_report = quality.silver_quality_suite(silver)
-    silver_rows = silver_report.select(F.lit("silver").alias("stage"), "*").persist()
-    silver_rows.write.mode("append").parquet(reports)
-    _gate(silver_report, "silver")
+    silver_rows = quality_jobs.store_and_gate(
+        quality.silver_quality_suite(silver).select(F.lit("silver").alias("stage"), "*"), reports)
 
     gold_jobs.build_gold(silver, f"{out_dir}/gold")
     kpi = gold_jobs.read_gold(spark, f"{out_dir}/gold", "kpi_daily")
     profiles = gold_jobs.read_gold(spark, f"{out_dir}/gold", "merchant_risk_profiles")
-    gold_report = quality.gold_quality_suite(kpi, profiles)
-    gold_rows = gold_report.select(F.lit("gold").alias("stage"), "*").persist()
-    gold_rows.write.mode("append").parquet(reports)
-    _gate(gold_report, "gold")
+    gold_rows = quality_jobs.store_and_gate(
+        quality.gold_quality_suite(kpi, profiles).select(F.lit("gold").alias("stage"), "*"), reports)
 
     warehouse_jobs.daily_load(spark, silver, chargebacks, merchants, f"{out_dir}/warehouse", as_of)
     return silver_rows.unionByName(gold_rows)

@@ -94,9 +94,10 @@ def days_to_file_histogram(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def chargeback_outcomes_by_reason(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Dispute outcomes per reason code over all chargebacks (one row per chargeback id)."""
+    """Dispute outcomes per reason code over all chargebacks (one row per chargeback id, as
+    last delivered, because a dispute's status changes)."""
     return measures.chargeback_outcomes_by_reason(
-        warehouse.dedup_chargebacks(lake.read_table(spark, lake_dir, "chargebacks")))
+        warehouse.dedup_chargebacks(lake.read_table(spark, lake_dir, "chargebacks"), latest=True))
 
 
 # ---- expected-result SQL (DuckDB dialect) for the tests ---------------------------------------
@@ -223,7 +224,7 @@ SELECT CAST(floor(days_to_file / 5) * 5 AS INTEGER) AS bucket_start, count(*) AS
 FROM cb WHERE days_to_file IS NOT NULL GROUP BY 1"""
 
 CHARGEBACK_OUTCOMES_SQL = """
-WITH cb AS (SELECT DISTINCT ON (chargeback_id) * FROM chargebacks ORDER BY chargeback_id, received_at),
+WITH cb AS (SELECT DISTINCT ON (chargeback_id) * FROM chargebacks ORDER BY chargeback_id, received_at DESC),
 s AS (SELECT *, lower(trim(status)) AS st FROM cb)
 SELECT reason_code, count(*) AS chargebacks, count(*) FILTER (WHERE st = 'won') AS won,
   count(*) FILTER (WHERE st = 'lost') AS lost, count(*) FILTER (WHERE st IN ('open', 'pending')) AS open,

@@ -233,8 +233,8 @@ d AS (
   GROUP BY 1, 2),
 r AS (
   SELECT merchant_id, date,
-    CAST(sum(tx) OVER (PARTITION BY merchant_id ORDER BY date) AS BIGINT) AS transactions_to_date,
-    CAST(sum(cb) OVER (PARTITION BY merchant_id ORDER BY date) AS BIGINT) AS chargebacks_to_date
-  FROM d)
+    CAST(coalesce(sum(tx) OVER before, 0) AS BIGINT) AS transactions_to_date,
+    CAST(coalesce(sum(cb) OVER before, 0) AS BIGINT) AS chargebacks_to_date
+  FROM d WINDOW before AS (PARTITION BY merchant_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
 SELECT *, coalesce(chargebacks_to_date / nullif(transactions_to_date, 0), 0) AS chargeback_rate_to_date
 FROM r"""

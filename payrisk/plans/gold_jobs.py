@@ -13,16 +13,23 @@ from payrisk.sources import lake
 GOLD_TABLES = ("fraud_summary_daily", "merchant_risk_profiles", "kpi_daily")
 
 
-def fraud_summary_daily(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return gold.fraud_summary_daily(load_silver(spark, lake_dir))
+def _stored(spark: SparkSession, table: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Overwrite a gold table and return what was written."""
+    path = f"{out_dir or new_run_dir(spark, 'gold')}/{name}"
+    lake.write_table(table, path)
+    return spark.read.parquet(path)
 
 
-def merchant_risk_profiles(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return gold.merchant_risk_profiles(load_silver(spark, lake_dir))
+def fraud_summary_daily(spark: SparkSession, lake_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, gold.fraud_summary_daily(load_silver(spark, lake_dir)), "fraud_summary_daily", out_dir)
 
 
-def kpi_daily(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return gold.kpi_daily(load_silver(spark, lake_dir))
+def merchant_risk_profiles(spark: SparkSession, lake_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, gold.merchant_risk_profiles(load_silver(spark, lake_dir)), "merchant_risk_profiles", out_dir)
+
+
+def kpi_daily(spark: SparkSession, lake_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _stored(spark, gold.kpi_daily(load_silver(spark, lake_dir)), "kpi_daily", out_dir)
 
 
 def kpi_overview(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -37,7 +44,6 @@ def build_gold(silver: DataFrame, gold_root: str) -> DataFrame:
     """Write the three gold tables (each replacing its previous contents) and return one row
     per table with its row count, read back from the written files' footers."""
     spark = silver.sparkSession
-    silver = silver.persist()
     builders = {
         "fraud_summary_daily": gold.fraud_summary_daily,
         "merchant_risk_profiles": gold.merchant_risk_profiles,
@@ -48,7 +54,6 @@ def build_gold(silver: DataFrame, gold_root: str) -> DataFrame:
         path = f"{gold_root.rstrip('/')}/{name}"
         lake.write_table(build(silver), path)
         counts.append((name, spark.read.parquet(path).count()))
-    silver.unpersist()
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

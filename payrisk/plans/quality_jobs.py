@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payrisk.operators import gold, quality
 from payrisk.plans.silver_jobs import load_bronze, load_silver
 from payrisk.rules import CHANNELS
+from payrisk.session import new_run_dir
 
 SILVER = quality.SILVER_TABLE
 
@@ -49,6 +51,24 @@ def gold_quality_suite(spark: SparkSession, lake_dir: str) -> DataFrame:
     return quality.gold_quality_suite(gold.kpi_daily(silver), gold.merchant_risk_profiles(silver))
 
 
-def quality_gate(spark: SparkSession, lake_dir: str) -> DataFrame:
-    report = silver_quality_suite(spark, lake_dir).unionByName(gold_quality_suite(spark, lake_dir))
-    return quality.quality_gate(report)
+def store_and_gate(report: DataFrame, reports_path: str) -> DataFrame:
+    """Append a report (``stage`` and the check result columns) to the stored reports, then stop the
+    run if a critical check failed. Returns the stored rows.
+
+    The checks run once: a report has a row for each check, so its rows are held here.
+    """
+    rows = report.sparkSession.createDataFrame(report.collect(), report.schema)
+    rows.write.mode("append").parquet(reports_path)
+    if quality.quality_gate(rows).first()["halt"]:
+        failed = rows.filter(~F.col("passed") & (F.col("severity") == quality.CRITICAL)).collect()
+        raise quality.QualityGateFailed(
+            "checks failed: " + ", ".join(f"{r['stage']} {r['name']}" for r in failed))
+    return rows
+
+
+def quality_gate(spark: SparkSession, lake_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run all checks, store their report, stop if a critical one failed, else return the summary."""
+    report = silver_quality_suite(spark, lake_dir).select(F.lit("silver").alias("stage"), "*").unionByName(
+        gold_quality_suite(spark, lake_dir).select(F.lit("gold").alias("stage"), "*"))
+    return quality.quality_gate(
+        store_and_gate(report, f"{out_dir or new_run_dir(spark, 'quality_gate')}/quality_reports"))

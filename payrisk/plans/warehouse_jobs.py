@@ -9,6 +9,7 @@ and registered only after it is complete, so readers never see a half-written vi
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,11 +62,11 @@ def daily_load(spark: SparkSession, silver: DataFrame, chargebacks: DataFrame, m
     The fact table is partitioned by ``transaction_date``. A load touches only the days that
     receive new transactions or newly charged-back ones: finding the latter scans three
     columns of the table, and the changed days are rebuilt in a staging folder, swapped in by
-    dynamic partition overwrite only after every step succeeded. A rerun with the same inputs
+    dynamic partition overwrite only after every step succeeded, the views' included; the views
+    then become current together. A rerun with the same inputs
     finds no changed day and writes nothing. Rows rejected by staging are stored with their
     reason under the load's as-of date.
     """
-    import uuid
     root = warehouse_root.rstrip("/")
     facts_path = f"{root}/fct_transactions"
     staged, rejected = warehouse.stage_transactions(silver)
@@ -80,33 +81,39 @@ def daily_load(spark: SparkSession, silver: DataFrame, chargebacks: DataFrame, m
     flagged = warehouse.apply_chargebacks(merged, chargebacks)
     changed_days = flagged.filter(F.col("_touched")).select("transaction_date") \
         .unionByName(inserted.select("transaction_date")).distinct()
-    if target is None:
-        # First load: every day is new; the commit protocol moves whole day folders into place.
-        lake.write_table(flagged.select(*schemas.FACT_COLUMNS), facts_path,
-                         partition_by=("transaction_date",), dynamic=True)
-    else:
-        changed = flagged.join(changed_days, "transaction_date", "left_semi").select(*schemas.FACT_COLUMNS)
-        staging = f"{root}/_staging/{uuid.uuid4().hex[:12]}"
-        changed.write.mode("overwrite").parquet(staging)
-        rebuilt = spark.read.parquet(staging)
-        if not rebuilt.isEmpty():
-            lake.write_table(rebuilt.select(*schemas.FACT_COLUMNS), facts_path,
-                             partition_by=("transaction_date",), dynamic=True)
-    facts = spark.read.parquet(facts_path).select(*schemas.FACT_COLUMNS)
+    changed = flagged if target is None else flagged.join(changed_days, "transaction_date", "left_semi")
+    staging = f"{root}/_staging/{uuid.uuid4().hex[:12]}"
+    changed.select(*schemas.FACT_COLUMNS).write.parquet(staging)
+    rebuilt = spark.read.parquet(staging)
+
+    views = []
     if refresh:
-        refresh_views_of(facts, chargebacks, merchants, root, as_of)
-    return facts
+        # The views are complete before any fact day changes, so a failure leaves the old facts.
+        unchanged = None if target is None else target.join(
+            rebuilt.select("transaction_date").distinct(), "transaction_date", "left_anti")
+        after = rebuilt if unchanged is None else rebuilt.unionByName(unchanged)
+        views = write_views(after, chargebacks, merchants, root, as_of)
+    if target is None or not rebuilt.isEmpty():
+        lake.write_table(rebuilt, facts_path, partition_by=("transaction_date",), dynamic=True)
+    if views:
+        lake.register_versions(spark, root, views)
+    return spark.read.parquet(facts_path).select(*schemas.FACT_COLUMNS)
+
+
+def write_views(facts: DataFrame, chargebacks: DataFrame, merchants: DataFrame, warehouse_root: str,
+                as_of=DEFAULT_AS_OF) -> list[tuple[str, str, str]]:
+    """Write new versions of the three views, not yet visible to readers."""
+    return [lake.write_version(view, warehouse_root, name)
+            for name, view in build_views(facts, chargebacks, merchants, as_of).items()]
 
 
 def refresh_views_of(facts: DataFrame, chargebacks: DataFrame, merchants: DataFrame,
                      warehouse_root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Rebuild and publish the three views; one row per view with its row count."""
     spark = facts.sparkSession
-    views = build_views(facts, chargebacks, merchants, as_of)
-    counts = []
-    for name in VIEWS:
-        path = lake.publish_snapshot(views[name], warehouse_root, name)
-        counts.append((name, spark.read.parquet(path).count()))
+    versions = write_views(facts, chargebacks, merchants, warehouse_root, as_of)
+    lake.register_versions(spark, warehouse_root, versions)
+    counts = [(name, spark.read.parquet(path).count()) for name, _, path in versions]
     return spark.createDataFrame(counts, "view_name string, row_count bigint")
 
 
@@ -137,14 +144,15 @@ def apply_chargebacks_to_table(spark: SparkSession, facts_path: str, chargebacks
                                scratch_dir: str) -> list:
     """Flag charged-back facts in a fact table partitioned by ``transaction_date``, rewriting
     only the date partitions that change. The changed partitions are first written to a
-    scratch folder (so the plan no longer reads the table) and then swapped in with a dynamic
+    new scratch folder (so the plan no longer reads the table) and then swapped in with a dynamic
     partition overwrite. Returns the rewritten dates as a DataFrame."""
     facts = spark.read.parquet(facts_path)
     flagged = warehouse.apply_chargebacks(facts, chargebacks)
     touched = flagged.filter("_touched").select("transaction_date").distinct()
     changed = flagged.join(touched, "transaction_date", "left_semi").drop("_touched")
-    changed.write.mode("overwrite").partitionBy("transaction_date").parquet(scratch_dir)
-    rewritten = spark.read.parquet(scratch_dir)
+    scratch = f"{scratch_dir}/{uuid.uuid4().hex[:12]}"  # an earlier run's days must not come back
+    changed.write.parquet(scratch)
+    rewritten = spark.read.parquet(scratch)
     if not rewritten.isEmpty():
         lake.write_table(rewritten.select(*facts.columns), facts_path,
                          partition_by=("transaction_date",), dynamic=True)
@@ -206,7 +214,6 @@ def append_to_facts(spark: SparkSession, facts_path: str, staged: DataFrame, now
     write them to a work table first (so the append never reads the table it writes), append
     them, and return the inserted rows. Running it again with the same staged rows inserts
     nothing."""
-    import uuid
     target = spark.read.parquet(facts_path)
     work_path = work_path or f"{facts_path.rstrip('/')}_work/inserted-{uuid.uuid4().hex[:12]}"
     warehouse.append_new(target, staged, now=now).select(*target.columns) \

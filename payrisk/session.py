@@ -16,7 +16,8 @@ BASE_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Dimensions up to this size are broadcast; larger ones are joined by shuffle.
+    "spark.sql.autoBroadcastJoinThreshold": "64MB",
     "spark.ui.enabled": "false",
 }
 
@@ -46,7 +47,7 @@ def build_session(app_name: str = "payrisk", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, else one under the warehouse folder.
 
     Jobs put checkpoints and intermediate tables there so that a lost executor never loses
     state that lives only on its local disk.
@@ -58,13 +59,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = sc.getCheckpointDir()
         except Exception:
             root = None
-    if not root and sc.master.startswith("local"):
-        # A single-machine session has no shared storage to name; its own temporary folder
-        # is the shared folder.
-        import tempfile
-        root = tempfile.mkdtemp(prefix="payrisk-checkpoints-")
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for payrisk work")
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_payrisk"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -70,9 +70,7 @@ def write_table(df: DataFrame, path: str, partition_by: tuple = (), dynamic: boo
     writer_df = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
     writer = writer_df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     writer.parquet(path)
 
 
@@ -81,22 +79,29 @@ def write_table(df: DataFrame, path: str, partition_by: tuple = (), dynamic: boo
 CATALOG = "_catalog"
 
 
-def publish_snapshot(df: DataFrame, root: str, name: str, partition_by: tuple = ()) -> str:
-    """Write ``df`` as a new immutable version of table ``name`` and then register it.
-
-    The version folder is complete before its catalog row exists, and a catalog row is a
-    whole file appended by one job commit, so a reader resolving the current version sees
-    either the old table or the new one, never a mix.
-    """
+def write_version(df: DataFrame, root: str, name: str, partition_by: tuple = ()) -> tuple[str, str, str]:
+    """Write ``df`` as a new immutable version of table ``name``, which no reader sees until
+    ``register_versions`` gets the returned name, version and path."""
     root = root.rstrip("/")
     version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     path = f"{root}/{name}/version={version}"
     write_table(df, path, partition_by)
-    spark = df.sparkSession
-    entry = spark.createDataFrame([(name, version, path)], "table string, version string, path string")
+    return name, version, path
+
+
+def register_versions(spark: SparkSession, root: str, versions: list[tuple[str, str, str]]) -> None:
+    """Make written versions current, all at once: their catalog rows are one file, appended by one
+    job commit, so a reader sees either the old tables or the new ones, never a mix."""
+    entry = spark.createDataFrame(versions, "table string, version string, path string")
     entry.withColumn("committed_at", F.current_timestamp()).coalesce(1) \
-        .write.mode("append").parquet(f"{root}/{CATALOG}")
-    return path
+        .write.mode("append").parquet(f"{root.rstrip('/')}/{CATALOG}")
+
+
+def publish_snapshot(df: DataFrame, root: str, name: str, partition_by: tuple = ()) -> str:
+    """Write ``df`` as a new version of table ``name``, register it and return its path."""
+    version = write_version(df, root, name, partition_by)
+    register_versions(df.sparkSession, root, [version])
+    return version[2]
 
 
 def snapshot_path(spark: SparkSession, root: str, name: str) -> str | None:

@@ -92,3 +92,13 @@ def test_merchant_chargeback_rate_daily(spark, request, which):
     lake_dir = request.getfixturevalue(which)
     assert_same(feature_jobs.merchant_chargeback_rate_daily(spark, lake_dir),
                 feature_jobs.MERCHANT_CHARGEBACK_RATE_SQL, lake_dir)
+
+
+def test_velocity_of_one_busy_card(spark):
+    """200,000 made-up payments of one card, one a minute, in linear time."""
+    from payrisk.operators.features import velocity_features
+    rows = spark.range(200_000).select(F.col("id").cast("string").alias("transaction_id"), F.lit("card").alias("card_token"),
+                                       F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * 60).alias("transaction_ts"))
+    counts = [c for c in velocity_features(rows).columns if c not in rows.columns]
+    last = velocity_features(rows).agg(F.count("*"), *[F.max(c) for c in counts]).first()
+    assert sorted(last) == [60, 24 * 60, 7 * 24 * 60, 200_000]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payrisk.functions import decision_for, rule_score
+from payrisk.operators import scoring
 from payrisk.plans import scoring_jobs
 from tests.compare import assert_same
 
@@ -137,3 +138,21 @@ def test_decision_records_defaults(spark, sf01):
     spans = recs.select((F.col("expires_at") - F.unix_seconds(F.to_timestamp("scored_at")))
                         .alias("d")).distinct().collect()
     assert [r["d"] for r in spans] == [90 * 86400]
+
+
+def test_payloads_are_read_strictly(spark):
+    """Made-up payloads: only a whole JSON object with a whole number counts."""
+    good = ['{"amount_usd": 5}', ' {"amount_usd": "64.72"} ', '{"amount_usd": "1e3", "x": {"a": [1]}}', '{}']
+    bad = ['{"amount_usd": 5} trailing', '{"amount_usd": 5}]', '{"amount_usd": 5},{"a": 1}', "{'amount_usd': 5}", '[{"a": 1}]', '5', '',
+           '{"amount_usd": "64.72d"}', '{"amount_usd": "0x1p3"}', '{"amount_usd": "12,50"}', '{"amount_usd": null}', '{"amount_usd": 5']
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select(
+        "t", F.base64(F.col("t").cast("binary")).alias("data"))
+    decoded = scoring.with_payload(rows)
+    columns = scoring.decode_columns(F.col("data"), F.col("_b64"), F.col("_text"), F.col("_obj"))
+    ok = {r["t"]: r["ok"] for r in decoded.select("t", columns["ok"].alias("ok")).collect()}
+    assert ok == {t: t in good for t in good + bad}
+
+
+def test_time_text_ends_where_the_time_ends(spark):
+    parsed = spark.createDataFrame([("2024-01-01T00:00:00Z",), ("2024-01-01T00:00:00Z\n",), ("2024-01-01T00:00:00\n",)], "t string")
+    assert [r["ok"] for r in parsed.select(scoring.parse_event_time("t").isNotNull().alias("ok")).collect()] == [True, False, False]

@@ -145,3 +145,44 @@ def test_incremental_load_rewrites_only_changed_days(spark, sf01, tmp_path):
     assert_same(facts.select(*cols), warehouse_jobs.FACT_TABLE_SQL, sf01)
     second = {r["transaction_id"]: r["ingestion_ts"] for r in facts.select("transaction_id", "ingestion_ts").collect()}
     assert all(second[k] == v for k, v in first.items())
+
+
+def test_rows_added_between_two_chargeback_runs_survive(spark, tmp_path):
+    path, day = str(tmp_path / "facts"), dt.date(2024, 6, 1)
+    fact = lambda *ids: spark.createDataFrame([(i, False, False, day) for i in ids],
+                                              "transaction_id string, chargeback_flag boolean, is_fraudulent boolean, transaction_date date")
+    cbs = lambda *ids: spark.createDataFrame([(i,) for i in ids], "transaction_id string")
+    warehouse_jobs.lake.write_table(fact("a", "b"), path, partition_by=("transaction_date",))
+    warehouse_jobs.apply_chargebacks_to_table(spark, path, cbs("a"), str(tmp_path / "scratch"))
+    fact("c").write.mode("append").partitionBy("transaction_date").parquet(path)
+    later = fact("d").withColumn("transaction_date", F.lit(dt.date(2024, 6, 2)))
+    later.write.mode("append").partitionBy("transaction_date").parquet(path)
+    warehouse_jobs.apply_chargebacks_to_table(spark, path, cbs("a", "d"), str(tmp_path / "scratch"))
+    flags = {r["transaction_id"]: r["chargeback_flag"] for r in spark.read.parquet(path).collect()}
+    assert flags == {"a": True, "b": False, "c": False, "d": True}
+
+
+def test_overwriting_a_table_leaves_no_old_partition(spark, tmp_path):
+    path = str(tmp_path / "table")
+    for day in (1, 2):
+        warehouse_jobs.lake.write_table(spark.createDataFrame([(day, "x")], "day int, v string"), path, partition_by=("day",))
+    assert [r["day"] for r in spark.read.parquet(path).collect()] == [2]
+
+
+def test_failing_views_leave_the_old_facts(spark, sf01, tmp_path, monkeypatch):
+    out, lake = str(tmp_path / "wh"), warehouse_jobs.lake
+    silver = warehouse_jobs.load_silver(spark, sf01).filter("transaction_date >= '2024-06-20'")
+    cbs, merchants = lake.read_table(spark, sf01, "chargebacks"), lake.read_table(spark, sf01, "merchants")
+    warehouse_jobs.daily_load(spark, silver.filter("transaction_date < '2024-06-25'"), cbs.limit(0), merchants, out)
+    read = lambda: sorted(map(tuple, spark.read.parquet(f"{out}/fct_transactions").select("transaction_id", "chargeback_flag").collect()))
+    before, view = read(), lake.snapshot_path(spark, out, "mv_daily_kpis")
+
+    def fail(*args):
+        raise RuntimeError("no space left")
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse_jobs.warehouse, "mv_daily_kpis", fail)
+        with pytest.raises(RuntimeError, match="no space left"):
+            warehouse_jobs.daily_load(spark, silver, cbs, merchants, out)
+    assert read() == before and lake.snapshot_path(spark, out, "mv_daily_kpis") == view
+    warehouse_jobs.daily_load(spark, silver, cbs, merchants, out)
+    assert len(read()) == silver.count() and lake.snapshot_path(spark, out, "mv_daily_kpis") != view
