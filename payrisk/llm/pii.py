@@ -75,7 +75,8 @@ def _confirmed(text: str):
     for start, end in _emails(text):
         yield "email", start, end
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") for part in m[0].split(".")]  # Python refuses to read very long numbers
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             yield "ip", *m.span()
     for m in CARD.finditer(text):
         if 14 <= len(digits := _digits(m[0])) <= 19 and luhn_valid(digits):

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from payrisk.session import new_run_dir
 
-#: Each old shard is cut into blocks by size class and, within a class, into this many by id.
-BLOCKS_PER_CLASS = 16
+#: Each old shard is cut into blocks by size class and, within a class, into parts by id: at least
+#: LEAST_PARTS, and as many more as keep a part below PART_DOCUMENTS.
+LEAST_PARTS = 16
+PART_DOCUMENTS = 100_000
 
 
 def cheapest_transfers(sizes: list[int], capacities: list[int], cost: np.ndarray | None = None) -> np.ndarray:
@@ -77,9 +79,12 @@ def reshard(docs: DataFrame, old_shards: int, new_shards: int, size_col: str = "
     An empty table gives an empty result. Input columns named like an output give way to it.
     """
     spark = docs.sparkSession
-    totals = {r["shard"]: r["bytes"] for r in docs.groupBy(F.col(old_col).alias("shard"))
-              .agg(F.sum(size_col).alias("bytes")).filter(F.col("shard").between(0, old_shards - 1)).collect()}
-    sizes = [totals.get(i, 0) for i in range(old_shards)]
+    run = new_run_dir(spark, "reshard")
+    totals = {r["shard"]: r for r in docs.groupBy(F.col(old_col).alias("shard"))
+              .agg(F.sum(size_col).alias("bytes"), F.count("*").alias("documents"))
+              .filter(F.col("shard").between(0, old_shards - 1)).collect()}
+    sizes = [totals[i]["bytes"] if i in totals else 0 for i in range(old_shards)]
+    parts = [max(LEAST_PARTS, -(-totals[i]["documents"] // PART_DOCUMENTS) if i in totals else 0) for i in range(old_shards)]
     flow = cheapest_transfers(sizes, even_capacities(sum(sizes), new_shards))
     cuts = []
     for i, row in enumerate(flow):
@@ -92,23 +97,24 @@ def reshard(docs: DataFrame, old_shards: int, new_shards: int, size_col: str = "
                        docs[f"`{old_col}`"].cast("int").alias("old"), docs[f"`{size_col}`"].alias("bytes"),
                        docs[f"`{id_col}`"].alias("id"))
     rows = rows.withColumn("block", F.struct(
-        -F.length(F.bin("bytes")).alias("class"), F.pmod(F.xxhash64("id"), F.lit(BLOCKS_PER_CLASS)).alias("part")))
+        -F.length(F.bin("bytes")).alias("class"), F.pmod(F.xxhash64("id"), F.get(F.lit(parts), F.col("old"))).alias("part")))
     # One row for each block, however many documents there are.
     before = Window.partitionBy("old").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy("old", "block").agg(F.sum("bytes").alias("b")).select(
-        "old", "block", F.coalesce(F.sum("b").over(before), F.lit(0)).alias("start"))
+    # It is written, like the first slots below, so that Spark knows its true size when it picks the join.
+    rows.groupBy("old", "block").agg(F.sum("bytes").alias("b")).select(
+        "old", "block", F.coalesce(F.sum("b").over(before), F.lit(0)).alias("start")).write.parquet(f"{run}/starts")
     in_block = Window.partitionBy("old", "block").orderBy("id", "bytes").rowsBetween(Window.unboundedPreceding, 0)
     middle = F.col("start") + F.sum("bytes").over(in_block) - F.col("bytes") / 2
-    placed = rows.join(F.broadcast(starts), ["old", "block"]).withColumn("middle", middle).join(
+    placed = rows.join(spark.read.parquet(f"{run}/starts"), ["old", "block"]).withColumn("middle", middle).join(
         F.broadcast(cuts), F.col("old") == F.col("cut_shard"))
     placed = placed.withColumn("shard", F.get(F.filter("cuts", lambda c: c["upto"] >= F.col("middle")), F.lit(0))["shard"])
 
     here = ["shard", "old", "block"]
     earlier = Window.partitionBy("shard").orderBy("old", "block").rowsBetween(Window.unboundedPreceding, -1)
-    first_slots = placed.groupBy(*here).count().select(
-        *here, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first_slot"))
+    placed.groupBy(*here).count().select(
+        *here, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first_slot")).write.parquet(f"{run}/first-slots")
     rank = F.row_number().over(Window.partitionBy("old", "block", "shard").orderBy("id", "bytes")) - 1
-    placed = placed.withColumn("rank", rank).join(F.broadcast(first_slots), here)
+    placed = placed.withColumn("rank", rank).join(spark.read.parquet(f"{run}/first-slots"), here)
     results = {"shard": F.col("shard"), "slot": (F.col("first_slot") + F.col("rank")).cast("long")}
     return placed.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns if c.lower() not in results],
                          *[value.alias(name) for name, value in results.items()])

@@ -40,9 +40,9 @@ def test_context_decides_where_no_checksum_can():
 
 
 def test_column_functions_on_odd_texts(spark):
-    texts = [None, "", "to a@b.co now", "9" * 100_000, "a" * 100_000 + "@", "a@b.c d@e.f"]
+    texts = [None, "", "to a@b.co now", "9" * 100_000, "a" * 100_000 + "@", "a@b.c d@e.f", "0" * 10_000 + "1.2.3.4"]
     docs = spark.createDataFrame(list(enumerate(texts)), "i int, text string").withColumn("found", personal_data(F.col("text")))
     rows = docs.select("i", F.size("found").alias("n"), redact(F.col("text"), F.col("found")).alias("clean")).orderBy("i").collect()
-    assert [r["n"] for r in rows] == [0, 0, 1, 0, 0, 2]
+    assert [r["n"] for r in rows] == [0, 0, 1, 0, 0, 2, 1]
     assert rows[2]["clean"] == "to <email> now" and rows[5]["clean"] == "<email> <email>"
     assert docs.limit(0).count() == 0

@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import pytest
 
+from payrisk.llm import resharding
 from payrisk.llm.resharding import cheapest_transfers, even_capacities, reshard, write_changed_shards
 
 SCHEMA = "doc_id long, size long, old_shard int, slot string"
@@ -21,7 +22,9 @@ def test_transfers_move_the_fewest_bytes():
         cheapest_transfers([5], [4])
 
 
-def test_shards_are_even_and_slots_gapless(spark):
+@pytest.mark.parametrize("part_documents", [100_000, 50])
+def test_shards_are_even_and_slots_gapless(spark, monkeypatch, part_documents):
+    monkeypatch.setattr(resharding, "PART_DOCUMENTS", part_documents)
     rng = random.Random(11)
     rows = [(i, int(rng.lognormvariate(6, 1)) + 16, rng.choice([0, 0, 0, 1, 2, 5]), "x") for i in range(5000)]
     rows += [(None, 20, 1, "x"), (7, 20, 1, "x"), (7, 20, 1, "x")]
