@@ -99,7 +99,8 @@ def encode_words(words: DataFrame, lexicon: Lexicon) -> DataFrame:
     becomes the pieces of its bytes in the end.
     """
     spark, longest = words.sparkSession, lexicon.longest
-    counted = words.groupBy("word").agg(F.count("*").alias("n"))  # from here on, a word's rows stay together
+    # From here on, a word's rows stay together. In order, the many rows made of them need little sorting.
+    counted = words.groupBy("word").agg(F.count("*").alias("n")).sortWithinPartitions("word")
     # Long words are cut into blocks with the characters before them: finding a substring takes as long
     # as it lies deep.
     block = F.sequence(F.lit(0), F.floor((F.length("word") - 1) / WORD_BLOCK).cast("int"))
@@ -127,8 +128,8 @@ def encode_words(words: DataFrame, lexicon: Lexicon) -> DataFrame:
     return best.select("word", "n", F.when(unknown, spelled).otherwise(F.col("ids")).alias("ids"))
 
 
-def _frequent(words: DataFrame, most: int) -> dict[str, list[int]]:
-    """The pieces of the most frequent words of ordinary length, ``most`` at the most."""
+def _frequent(words: DataFrame, most: int) -> dict[str, bytes]:
+    """The pieces of the most frequent words of ordinary length, ``most`` at the most, as packed integers."""
     words = words.filter(F.length("word") <= FREQUENT_LENGTH)
     by_count = words.groupBy("n").agg(F.count("*").alias("words"))
     largest = by_count.filter(F.col("n") > 1).orderBy(F.desc("n")).limit(most).collect()
@@ -141,7 +142,7 @@ def _frequent(words: DataFrame, most: int) -> dict[str, list[int]]:
     if least is None:
         return {}
     table = words.filter(F.col("n") >= least).select("word", "ids").toArrow()
-    return dict(zip(table["word"].to_pylist(), table["ids"].to_pylist(), strict=True))
+    return dict(zip(table["word"].to_pylist(), (array("i", ids.as_py()).tobytes() for ids in table["ids"]), strict=True))
 
 
 def encode_texts(docs: DataFrame, lexicon: Lexicon, text_col: str = "text", frequent_words: int = FREQUENT_WORDS) -> DataFrame:
@@ -166,7 +167,7 @@ def encode_texts(docs: DataFrame, lexicon: Lexicon, text_col: str = "text", freq
             text = t.as_py()
             for word in re.findall(PYTHON_WORD, " " + text.replace(SPACE, " ")) if text else ():
                 if word in pieces:
-                    ids.extend(pieces[word])
+                    ids.frombytes(pieces[word])
                 else:
                     ids.append(-places.setdefault(word, len(places) + 1))
             ends.append(len(ids))
