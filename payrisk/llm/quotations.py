@@ -7,13 +7,14 @@ to which. The quotes themselves go.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.llm.text import filled
+from payrisk.llm.text import filled, let
 from payrisk.session import new_run_dir
 
-MARKS = r"^(?:[ \t]*>)*"
+MARKS = r"^[ \t>]*>"
+QUOTED_LINE = r"(?dm)^[ \t]*+>[^\n]*+\n?"
 
 
 def normalised(text: Column) -> Column:
@@ -21,75 +22,88 @@ def normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
-def passages(messages: DataFrame) -> DataFrame:
-    """``thread, sent, level, first_line, passage`` for each stretch of lines of one quote level.
+def hashes(texts: Column) -> Column:
+    """The hashes of those texts that aren't blank."""
+    return F.array_distinct(F.transform(F.filter(F.transform(texts, normalised), lambda t: t != ""), lambda t: F.xxhash64(t)))
 
-    Level 0 is what the message itself says. Blank passages are left out.
+
+def passages(text: Column) -> Column:
+    """``level, blocks`` for each stretch of lines of one quote level, ``blocks`` being its hash.
+
+    Level 0 is what the message itself says.
     """
-    lines = messages.select("thread", "sent", F.posexplode(F.split(filled(F.col("text")), "\n")).alias("at", "line"))
-    marks = F.regexp_extract("line", MARKS, 0)
-    body = F.substring(F.col("line"), F.length(marks) + 1, F.length("line"))
-    lines = lines.select("thread", "sent", "at", F.regexp_count(marks, F.lit(">")).alias("level"),
-                         F.when(F.length(marks) > 0, F.regexp_replace(body, "^ ", "")).otherwise(F.col("line")).alias("line"))
-    # Within a level, line number minus rank stays the same for as long as lines follow each other.
-    rank = F.row_number().over(Window.partitionBy("thread", "sent", "level").orderBy("at"))
-    stretches = lines.withColumn("stretch", F.col("at") - rank).groupBy("thread", "sent", "level", "stretch").agg(
-        F.sort_array(F.collect_list(F.struct("at", "line"))).alias("lines"))
-    text = F.array_join("lines.line", "\n")
-    return stretches.select("thread", "sent", "level", F.get("lines.at", F.lit(0)).alias("first_line"),
-                            text.alias("passage")).filter(normalised(F.col("passage")) != "")
+    def parsed(line: Column) -> Column:
+        return let(F.regexp_extract(line, MARKS, 0), lambda marks: F.struct(
+            F.regexp_count(marks, F.lit(">")).alias("level"), F.substring(line, F.length(marks) + 1, F.length(line)).alias("line")))
+
+    # A zero character and the level come before each stretch.
+    end = F.lit("\0")
+    lines = F.transform(F.split(F.replace(filled(text), end, F.lit(" ")), "\n"), parsed)
+    marked = let(lines, lambda all_lines: F.array_join(F.transform(all_lines, lambda x, i: F.concat(
+        F.when(F.get(all_lines, i - 1)["level"] == x["level"], F.lit("")).otherwise(F.concat(end, x["level"].cast("string"), F.lit("\n"))),
+        x["line"])), "\n"))
+    stretches = F.filter(F.split(marked, r"\n?\x00"), lambda s: s != "")
+    return F.transform(stretches, lambda s: let(F.substring(s, F.locate("\n", s) + 1, F.length(s)), lambda said: F.struct(
+        F.substring_index(s, "\n", 1).cast("int").alias("level"), hashes(F.array(said)).alias("blocks"))))
 
 
 def reply_links(found: DataFrame) -> DataFrame:
-    """``thread, sent, reply_to``: the message that each message quotes.
+    """``thread, me, reply_to``: the message that each message quotes.
 
     A passage was said by the latest earlier message of the conversation that has it as its own words.
     Of several messages quoted, the reply is to the one quoted at the lowest level, then to the latest.
     """
-    key = F.md5(normalised(F.col("passage")))
-    said = found.filter("level = 0").select("thread", key.alias("hash"), F.col("sent").alias("said")).distinct()
-    quoted = found.filter("level > 0").select("thread", key.alias("hash"), "sent", "level").distinct()
-    return (quoted.join(said, ["thread", "hash"]).filter("said < sent").groupBy("thread", "sent")
-            .agg(F.min_by("said", F.struct("level", -F.col("said"))).alias("reply_to")))
+    parts = found.select("thread", "me", F.explode("passages").alias("p")).select(
+        "thread", "me", "p.level", F.explode("p.blocks").alias("hash"))
+    said = parts.filter("level = 0").select("thread", "hash", F.col("me").alias("said")).distinct()
+    quoted = parts.filter("level > 0").distinct()
+    return (quoted.join(said, ["thread", "hash"]).filter("said.sent < me.sent").groupBy("thread", "me", "level")
+            .agg(F.max("said").alias("said")).groupBy("thread", "me").agg(F.min_by("said", "level").alias("reply_to")))
 
 
 def reply_depths(links: DataFrame) -> DataFrame:
-    """``thread, sent, opener, depth``: the message that each chain of replies begins with, and how far
+    """The links with ``opener, depth``: the message that each chain of replies begins with, and how far
     it lies back. Each round doubles the distance looked back, and is written to the shared folder."""
     spark, run, k = links.sparkSession, new_run_dir(links.sparkSession, "reply-depths"), 0
-    links.select("thread", "sent", F.col("reply_to").alias("opener"), F.lit(1).alias("depth")).write.parquet(f"{run}/0")
+    links.select("*", F.col("reply_to").alias("opener"), F.lit(1).alias("depth")).write.parquet(f"{run}/0")
     while True:
         reached = spark.read.parquet(f"{run}/{k}")
-        further = reached.select("thread", F.col("sent").alias("opener"), F.col("opener").alias("next"), F.col("depth").alias("more"))
+        further = reached.select("thread", F.col("me").alias("opener"), F.col("opener").alias("next"), F.col("depth").alias("more"))
         if reached.join(further, ["thread", "opener"], "left_semi").isEmpty():
             return reached
         k += 1
         reached.join(further, ["thread", "opener"], "left").select(
-            "thread", "sent", F.coalesce("next", "opener").alias("opener"),
+            "thread", "me", "reply_to", F.coalesce("next", "opener").alias("opener"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")).write.parquet(f"{run}/{k}")
 
 
 def reply_ordered(messages: DataFrame, thread_col: str = "conv_id", sent_col: str = "turn", text_col: str = "text") -> DataFrame:
-    """One row for each message: ``thread, sent, reply_to, opener, depth, text``, without quotes.
-
-    Sorted by thread, opener, depth and sent, the rows read as conversations. A message that quotes
-    nothing known opens a conversation: ``reply_to`` is null, it is its own opener, at depth 0. Rows that
-    repeat thread and number count as one message, the one with the greatest text. Rows without either
-    are left out, other columns too. Null texts are empty. An empty table gives an empty result.
+    """One row for each distinct message: ``thread, sent, message, reply_to, reply_to_message, opener,
+    opener_message, depth, text, copies`` and the other input columns. The text is without quotes.
+
+    Messages may share a number, so ``message``, a hash of the row, tells them apart; ``copies`` counts
+    the rows that are equal in every column. Sorted by thread, opener, opener_message, depth and sent,
+    the rows read as conversations. A message that quotes nothing known opens a conversation:
+    ``reply_to`` is null, it is its own opener, at depth 0. So does one without thread or number, as
+    nothing tells what came before it. Null texts are empty. Input columns named like an output give way
+    to it. An empty table gives an empty result.
     """
     spark = messages.sparkSession
-    named = messages.select(messages[f"`{thread_col}`"].alias("thread"), messages[f"`{sent_col}`"].cast("long").alias("sent"),
-                            messages[f"`{text_col}`"].alias("text"))
-    unique = named.filter("thread is not null and sent is not null").groupBy("thread", "sent").agg(F.max("text").alias("text"))
-    path = f"{new_run_dir(spark, 'quotations')}/passages"
-    passages(unique).write.parquet(path)
+    columns = [messages[f"`{c}`"] for c in messages.columns]
+    text = messages[f"`{text_col}`"]
+    outputs = ["thread", "sent", "message", "reply_to", "reply_to_message", "opener", "opener_message", "depth", "text", "copies"]
+    others = [c for c in messages.columns if c.lower() not in {*outputs, thread_col.lower(), sent_col.lower(), text_col.lower()}]
+    path = f"{new_run_dir(spark, 'quotations')}/messages"
+    messages.groupBy(*columns).agg(F.count("*").alias("_copies")).select(
+        messages[f"`{thread_col}`"].alias("thread"),
+        F.struct(messages[f"`{sent_col}`"].cast("long").alias("sent"), F.xxhash64(F.to_json(F.struct(*columns))).alias("message")).alias("me"),
+        F.trim(F.regexp_replace(filled(text), QUOTED_LINE, ""), F.lit(" \t\r\n")).alias("text"), F.col("_copies").alias("copies"),
+        passages(text).alias("passages"), F.struct(F.lit(0).alias("_"), *[messages[f"`{c}`"] for c in others]).alias("others"),
+    ).write.parquet(path)
     found = spark.read.parquet(path)
-    links = reply_links(found)
-    own = found.filter("level = 0").groupBy("thread", "sent").agg(
-        F.sort_array(F.collect_list(F.struct("first_line", "passage"))).alias("own"))
-    depths = reply_depths(links)
-    return (unique.select("thread", "sent").join(own, ["thread", "sent"], "left").join(links, ["thread", "sent"], "left")
-            .join(depths, ["thread", "sent"], "left")
-            .select("thread", "sent", "reply_to", F.coalesce("opener", "sent").alias("opener"),
-                    F.coalesce("depth", F.lit(0)).alias("depth"),
-                    F.coalesce(F.trim(F.array_join("own.passage", "\n"), F.lit(" \t\r\n")), F.lit("")).alias("text")))
+    depths = reply_depths(reply_links(found.filter("thread is not null and me.sent is not null")))
+    placed = found.join(depths, ["thread", "me"], "left").withColumn("opener", F.coalesce("opener", "me"))
+    return placed.select(
+        "thread", "me.sent", "me.message", F.col("reply_to.sent").alias("reply_to"), F.col("reply_to.message").alias("reply_to_message"),
+        F.col("opener.sent").alias("opener"), F.col("opener.message").alias("opener_message"),
+        F.coalesce("depth", F.lit(0)).alias("depth"), "text", "copies", *[F.col(f"others.`{c}`").alias(c) for c in others])

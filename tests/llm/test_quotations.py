@@ -26,5 +26,18 @@ def test_long_chain(spark):
 
 def test_odd_rows(spark):
     assert order(spark, [(1, 1, None), (1, 1, None), (1, 2, ""), (1, 3, "> \n>"), (None, 1, "a"), (2, None, "a")]) == [
-        (1, 1, None, 1, 0, ""), (1, 2, None, 2, 0, ""), (1, 3, None, 3, 0, "")]
+        (None, 1, None, 1, 0, "a"), (1, 1, None, 1, 0, ""), (1, 2, None, 2, 0, ""), (1, 3, None, 3, 0, ""),
+        (2, None, None, None, 0, "a")]
     assert order(spark, []) == []
+
+
+def test_every_message_stays(spark):
+    rows = [(1, 1, "user", "Hello"), (1, 1, "assistant", "Hello"), (1, 1, "user", "Other"), (1, 1, "user", "Other"),
+            (1, None, "user", "> Other\nWhen?"), (None, 2, "user", "> Other\nWhere?"), (1, 2, "assistant", "> Other\nYes")]
+    found = reply_ordered(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert sorted((r["role"], r["text"], r["copies"], r["depth"]) for r in found) == [
+        ("assistant", "Hello", 1, 0), ("assistant", "Yes", 1, 1), ("user", "Hello", 1, 0), ("user", "Other", 2, 0),
+        ("user", "When?", 1, 0), ("user", "Where?", 1, 0)]
+    by_text = {r["text"]: r for r in found}
+    assert by_text["Yes"]["reply_to_message"] == by_text["Yes"]["opener_message"] == by_text["Other"]["message"]
+    assert len({r["message"] for r in found}) == 6
