@@ -1,8 +1,8 @@
 """Conversations in reply order, from messages that quote each other.
 
-Lines marked with ``>`` are quotes, one mark for each level. Quoted passages, normalised and hashed, are
-joined to the messages of the same conversation that first said them; that tells which message replies
-to which. The quotes themselves go.
+Lines marked with ``>`` are quotes, one mark for each level. Quoted lines and passages, normalised and
+hashed, are joined to the messages of the same conversation that said them; that tells which message
+replies to which, also where it quotes a part or answers between the lines. The quotes themselves go.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ def hashes(texts: Column) -> Column:
 
 
 def passages(text: Column) -> Column:
-    """``level, blocks`` for each stretch of lines of one quote level, ``blocks`` being its hash.
+    """``level, lines, blocks`` for each stretch of lines of one quote level: hashes of its lines, and of
+    the whole and its paragraphs, which mail programs may have wrapped anew.
 
     Level 0 is what the message itself says.
     """
@@ -44,21 +45,36 @@ def passages(text: Column) -> Column:
         x["line"])), "\n"))
     stretches = F.filter(F.split(marked, r"\n?\x00"), lambda s: s != "")
     return F.transform(stretches, lambda s: let(F.substring(s, F.locate("\n", s) + 1, F.length(s)), lambda said: F.struct(
-        F.substring_index(s, "\n", 1).cast("int").alias("level"), hashes(F.array(said)).alias("blocks"))))
+        F.substring_index(s, "\n", 1).cast("int").alias("level"), hashes(F.split(said, "\n")).alias("lines"),
+        hashes(F.concat(F.array(said), F.split(said, r"\n\s*\n"))).alias("blocks"))))
+
+
+def hashes_at(level: Column | int, kind: str) -> Column:
+    """The distinct hashes of the lines or blocks that a message has at a quote level."""
+    return F.array_distinct(F.flatten(F.transform(F.filter("passages", lambda p: p["level"] == level), lambda p: p[kind])))
 
 
 def reply_links(found: DataFrame) -> DataFrame:
     """``thread, me, reply_to``: the message that each message quotes.
 
-    A passage was said by the latest earlier message of the conversation that has it as its own words.
-    Of several messages quoted, the reply is to the one quoted at the lowest level, then to the latest.
+    Each quoted line or block points to the latest message of a lower number that has it as its own
+    words. The reply is to a message quoted at the lowest level; of several, to the one that shares the
+    most quoted lines, then the most blocks, then to the latest.
     """
     parts = found.select("thread", "me", F.explode("passages").alias("p")).select(
-        "thread", "me", "p.level", F.explode("p.blocks").alias("hash"))
+        "thread", "me", "p.level", F.explode(F.array_union("p.lines", "p.blocks")).alias("hash"))
     said = parts.filter("level = 0").select("thread", "hash", F.col("me").alias("said")).distinct()
     quoted = parts.filter("level > 0").distinct()
-    return (quoted.join(said, ["thread", "hash"]).filter("said.sent < me.sent").groupBy("thread", "me", "level")
-            .agg(F.max("said").alias("said")).groupBy("thread", "me").agg(F.min_by("said", "level").alias("reply_to")))
+    sources = (quoted.join(said, ["thread", "hash"]).filter("said.sent < me.sent").groupBy("thread", "me", "level", "hash")
+               .agg(F.max("said").alias("said")))
+    lowest = sources.groupBy("thread", "me").agg(F.collect_set(F.struct("level", "said")).alias("sources")).select(
+        "thread", "me", F.array_min("sources.level").alias("level"), "sources")
+    options = lowest.select("thread", "me", "level", F.explode(
+        F.filter("sources", lambda s: s["level"] == F.col("level"))["said"]).alias("said"))
+    own = found.select("thread", F.col("me").alias("said"), hashes_at(0, "lines").alias("own_lines"), hashes_at(0, "blocks").alias("own_blocks"))
+    shared = lambda kind: F.size(F.array_intersect(hashes_at(F.col("level"), kind), F.col(f"own_{kind}")))
+    return (options.join(found.select("thread", "me", "passages"), ["thread", "me"]).join(own, ["thread", "said"])
+            .groupBy("thread", "me").agg(F.max_by("said", F.struct(shared("lines"), shared("blocks"), "said")).alias("reply_to")))
 
 
 def reply_depths(links: DataFrame) -> DataFrame:

@@ -41,3 +41,12 @@ def test_every_message_stays(spark):
     by_text = {r["text"]: r for r in found}
     assert by_text["Yes"]["reply_to_message"] == by_text["Yes"]["opener_message"] == by_text["Other"]["message"]
     assert len({r["message"] for r in found}) == 6
+
+
+def test_parts_of_messages_are_found(spark):
+    rows = [(1, 1, "A first line\nA second line\nOk\n\nA last line"), (1, 2, "Ok"), (1, 3, "> A second line\nOnly this"),
+            (1, 4, "> A first line\nYes\n> A second line\nNo"), (1, 5, "> A first line\n> Ok\n> A last line\nMost lines count"),
+            (1, 6, "> A first\n> line A second\n> line Ok\n\nWrapped")]
+    assert [r[1:] for r in order(spark, rows)] == [
+        (1, None, 1, 0, "A first line\nA second line\nOk\n\nA last line"), (3, 1, 1, 1, "Only this"), (4, 1, 1, 1, "Yes\nNo"),
+        (5, 1, 1, 1, "Most lines count"), (6, 1, 1, 1, "Wrapped"), (2, None, 2, 0, "Ok")]
