@@ -7,7 +7,7 @@ replies to which, also where it quotes a part or answers between the lines. The
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.llm.text import filled, let
@@ -16,6 +16,11 @@ from payrisk.session import new_run_dir
 MARKS = r"^[ \t>]*>"
 QUOTED_LINE = r"(?dm)^[ \t]*+>[^\n]*+\n?"
 
+#: Words that more messages of a conversation have in common point to the latest of them only.
+FEW_SPEAKERS = 16
+#: Ranges of message numbers, of about equally many messages, that long conversations are read in.
+RANGES = 500
+
 
 def normalised(text: Column) -> Column:
     """Text as compared between quote and original: lower case, single spaces."""
@@ -54,19 +59,41 @@ def hashes_at(level: Column | int, kind: str) -> Column:
     return F.array_distinct(F.flatten(F.transform(F.filter("passages", lambda p: p["level"] == level), lambda p: p[kind])))
 
 
+def latest_said(said: DataFrame, quoted: DataFrame, starts: list[int]) -> DataFrame:
+    """The quoted rows with ``said``, the latest message of a lower number that says the same.
+
+    A running maximum over the message numbers finds it, first within ranges of them that begin at
+    ``starts``, then over the ranges, so that words repeated all through a long conversation are spread.
+    """
+    moments = said.select("thread", "hash", "said.sent", "said").union(
+        quoted.select("thread", "hash", "me.sent", F.lit(None))).groupBy("thread", "hash", "sent").agg(F.max("said").alias("said"))
+    moments = moments.withColumn("range", F.size(F.filter(F.lit(starts), lambda start: start <= F.col("sent"))))
+    earlier = lambda order, *keys: F.max("said").over(
+        Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+    ranges = moments.groupBy("thread", "hash", "range").agg(F.max("said").alias("said")).select(
+        "thread", "hash", "range", earlier("range", "thread", "hash").alias("before_range"))
+    latest = moments.withColumn("in_range", earlier("sent", "thread", "hash", "range")).join(ranges, ["thread", "hash", "range"]).select(
+        "thread", "hash", "sent", F.coalesce("in_range", "before_range").alias("said")).filter("said is not null")
+    return quoted.withColumn("sent", F.col("me.sent")).join(latest, ["thread", "hash", "sent"]).drop("sent")
+
+
 def reply_links(found: DataFrame) -> DataFrame:
     """``thread, me, reply_to``: the message that each message quotes.
 
-    Each quoted line or block points to the latest message of a lower number that has it as its own
-    words. The reply is to a message quoted at the lowest level; of several, to the one that shares the
+    Each quoted line or block points to the messages of a lower number that have it as their own words;
+    if more than FEW_SPEAKERS messages have it, to the latest before the quote. The reply is to a message quoted at the lowest level; of several, to the one that shares the
     most quoted lines, then the most blocks, then to the latest.
     """
     parts = found.select("thread", "me", F.explode("passages").alias("p")).select(
         "thread", "me", "p.level", F.explode(F.array_union("p.lines", "p.blocks")).alias("hash"))
     said = parts.filter("level = 0").select("thread", "hash", F.col("me").alias("said")).distinct()
     quoted = parts.filter("level > 0").distinct()
-    sources = (quoted.join(said, ["thread", "hash"]).filter("said.sent < me.sent").groupBy("thread", "me", "level", "hash")
-               .agg(F.max("said").alias("said")))
+    same = ["thread", "hash"]
+    common = said.groupBy(*same).count().filter(F.col("count") > FEW_SPEAKERS).select(*same)
+    starts = found.agg(F.percentile_approx("me.sent", [i / RANGES for i in range(RANGES)])).first()[0]
+    columns = ["thread", "me", "level", "said"]
+    sources = quoted.join(said.join(common, same, "left_anti"), same).filter("said.sent < me.sent").select(*columns).union(
+        latest_said(said.join(common, same, "left_semi"), quoted.join(common, same, "left_semi"), sorted(set(starts or [0]))).select(*columns))
     lowest = sources.groupBy("thread", "me").agg(F.collect_set(F.struct("level", "said")).alias("sources")).select(
         "thread", "me", F.array_min("sources.level").alias("level"), "sources")
     options = lowest.select("thread", "me", "level", F.explode(

@@ -1,4 +1,7 @@
 """The messages are made up for the tests."""
+import pytest
+
+from payrisk.llm import quotations
 from payrisk.llm.quotations import reply_ordered
 
 SCHEMA = "conv_id long, turn int, text string, depth string"
@@ -50,3 +53,12 @@ def test_parts_of_messages_are_found(spark):
     assert [r[1:] for r in order(spark, rows)] == [
         (1, None, 1, 0, "A first line\nA second line\nOk\n\nA last line"), (3, 1, 1, 1, "Only this"), (4, 1, 1, 1, "Yes\nNo"),
         (5, 1, 1, 1, "Most lines count"), (6, 1, 1, 1, "Wrapped"), (2, None, 2, 0, "Ok")]
+
+
+@pytest.mark.parametrize("ranges", [1, 7, 500])
+def test_repeated_words_point_to_the_latest(spark, monkeypatch, ranges):
+    """Each pair of quote and original would be one row of a plain join: a million here."""
+    monkeypatch.setattr(quotations, "RANGES", ranges)
+    rows = [(1, i, "ok" if i % 3 else "> ok\nyes") for i in range(1, 3000)]
+    found = {r[1]: r[2] for r in order(spark, rows)}
+    assert found == {i: None if i % 3 else i - 1 for i in range(1, 3000)}
