@@ -32,6 +32,17 @@ def test_checksums():
     assert iban_valid("GB82 WEST 1234 5698 7654 32") and not iban_valid("GB83 WEST 1234 5698 7654 32")
 
 
+def test_ibans_end_where_their_country_says():
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    for iban in (german, german.replace(" ", ""), british):
+        for after in ("", " BIC COBADEFFXXX", " EUR", " 12 March", ".", " " + british):
+            for before in ("IBAN ", "AB12 "):
+                spans = [s for s in find_spans(before + iban + after) if s["kind"] == "iban"]
+                assert (spans[0]["start"], spans[0]["end"]) == (5, 5 + len(iban)), before + iban + after
+                assert len(spans) == 1 + (british in after)
+    assert not [s for s in find_spans("IBAN DE88 3704 0044 0532 0130 00 EUR") if s["kind"] == "iban"]
+
+
 def test_context_decides_where_no_checksum_can():
     assert [s["kind"] for s in find_spans("SSN: 123-45-6789")] == ["ssn"]
     assert find_spans("part 123-45-6789") == []
