@@ -64,19 +64,23 @@ def source_mix(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def even_shards(spark: SparkSession, lake_dir: str, old_shards: int = 32, new_shards: int = 40) -> DataFrame:
-    """A place for each document in shards of near equal size.
+    """The documents moved to shards of near equal size, and the place of each as its new shard has it.
 
     The documents are taken to lie in shards by source, as a writer that keeps sources together leaves
-    them.
+    them. Shards that change are written with their texts, and described as read back.
     """
-    path = f"{new_run_dir(spark, 'even-shards')}/sizes"
-    text = filled(F.col("text"))
-    read_table(spark, lake_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.pmod(F.xxhash64("source"), F.lit(old_shards)).cast("int").alias("old_shard")).write.parquet(path)
-    return resharding.reshard(spark.read.parquet(path), old_shards, new_shards).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    size = (F.octet_length(filled(F.col("text"))) + 16).cast("long")
+    docs = read_table(spark, lake_dir, "documents").select(
+        "doc_id", "text", size.alias("size"), F.pmod(F.xxhash64("source"), F.lit(old_shards)).cast("int").alias("old_shard"))
+    placed = resharding.reshard(docs, old_shards, new_shards)
+    shards = resharding.write_changed_shards(placed).collect()  # one row for each shard
+    rows = placed.filter(F.col("shard").isin([s["shard"] for s in shards if not s["changed"]]))
+    written = [s["path"] for s in shards if s["changed"]]
+    if written:
+        moved = spark.read.option("basePath", written[0].rsplit("/", 1)[0]).parquet(*written).select(*placed.columns)
+        rows = moved if len(written) == len(shards) else moved.union(rows)
+    return rows.select("doc_id", size.alias("size"), F.crc32(filled(F.col("text"))).alias("text_crc32"),
+                       F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def document_tokens(spark: SparkSession, lake_dir: str) -> DataFrame:

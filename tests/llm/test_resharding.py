@@ -2,8 +2,9 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from payrisk.llm import resharding
+from payrisk.llm import queries, resharding
 from payrisk.llm.resharding import cheapest_transfers, even_capacities, reshard, write_changed_shards
 
 SCHEMA = "doc_id long, size long, old_shard int, slot string"
@@ -56,3 +57,18 @@ def test_only_changed_shards_are_written(spark):
 
 def test_empty_table(spark):
     assert reshard(spark.createDataFrame([], SCHEMA), 3, 4).count() == 0
+
+
+@pytest.mark.parametrize("old_shards, new_shards", [(3, 5), (1, 1)])
+def test_texts_move_to_their_new_shards(spark, tmp_path, monkeypatch, old_shards, new_shards):
+    rows = [(i, f"text {i} " * (i % 7), f"source {i % 4}") for i in range(200)] + [(None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    folders = []
+    monkeypatch.setattr(resharding, "new_run_dir", lambda spark, job: folders.append(f"{tmp_path}/run-{len(folders)}") or folders[-1])
+    placed = queries.even_shards(spark, str(tmp_path), old_shards, new_shards)
+    crc = F.crc32(F.coalesce("text", F.lit("")))
+    assert sorted(r[0] for r in placed.select("text_crc32").collect()) == sorted(r[0] for r in docs.select(crc).collect())
+    if new_shards > 1:
+        written = spark.read.parquet(f"{folders[-1]}/shards")
+        assert sorted(map(str, written.select("doc_id", "text").collect())) == sorted(map(str, docs.select("doc_id", "text").collect()))
