@@ -7,6 +7,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from payrisk.llm import queries
 from payrisk.llm.lexicon import lexicon_of, rank_score
 from payrisk.llm.piece_encoding import decode_ids, encode_texts
 from payrisk.llm.token_counts import count_tokens, token_count, word_counter
@@ -59,3 +60,11 @@ def test_counts_of_random_characters(model):
 
 def test_empty_table(spark, model):
     assert encode_texts(spark.createDataFrame([], "doc_id int, text string"), lexicon_of(model)).count() == 0
+
+
+def test_documents_decode_to_their_texts(spark, model, texts, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "load_lexicon", lambda: lexicon_of(model))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256)).collect()
+    assert sorted(queries.document_pieces(spark, str(tmp_path)).select("doc_id", "decoded_sha256").collect()) == sorted(expected)
