@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.llm import (exact_dedup, mixing, pii, piece_encoding, quality_rules, repeated_passages,
-                         resharding, simhash, token_counts)
+from payrisk.llm import (collision_search, exact_dedup, mixing, pii, piece_encoding, quality_rules, repeated_passages,
+                         resharding, simhash, token_counts, whitening)
 from payrisk.llm.lexicon import load_lexicon
 from payrisk.llm.text import filled, word_count
 from payrisk.session import new_run_dir
@@ -103,3 +103,24 @@ def unrepeated_text(spark: SparkSession, lake_dir: str) -> DataFrame:
     kept = word_count(F.col("kept_text"))
     return cleaned.select("doc_id", "n_words", (F.col("n_words") - kept).alias("n_removed"),
                           F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The ten nearest embeddings to every hundredth one."""
+    vectors = read_table(spark, lake_dir, "embeddings").select("vec_id", "embedding")
+    return collision_search.nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def whitened_vectors(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each embedding's whitened components, with its exact squared distance from the mean, times n squared.
+
+    That ``deviation`` is null where it doesn't fit a long.
+    """
+    white = whitening.whiten(read_table(spark, lake_dir, "embeddings").select("vec_id", "embedding"))
+    off = lambda x, total: F.try_subtract(F.try_multiply(F.col("n"), x), total)
+    squares = F.zip_with("x", "sums", lambda x, total: F.try_multiply(off(x, total), off(x, total)))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), F.try_add)
+    return white.select("vec_id", "n", deviation.alias("deviation"), "explained", "identity_error",
+                        F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened", F.get("explained", F.col("at")).alias("explained"),
+        "identity_error")
