@@ -11,6 +11,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,8 +20,11 @@ from payrisk.session import new_run_dir
 
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
-#: Documents settled together; what stays open of one such block, two at most, goes to the next pass.
-BLOCK_DOCUMENTS = 20_000
+#: Documents settled together. Some OPEN of a block, of all sizes, wait for the next pass with what else
+#: stays open, so that the last pass has enough to make up for a large document.
+BLOCK_DOCUMENTS, OPEN = 20_000, 16
+#: Large documents that landing tries both ways, where it can't come this near to the words wanted.
+TRIED, NEAR = 4, 0.0005
 SETTLED = 1e-9
 
 
@@ -54,13 +58,52 @@ def _direction(words: list[float], documents: list[float]) -> tuple[float, float
     return u if any(u) else (y, -x, 0.0)
 
 
-def settle(chances: list[float], words: list[int], documents: list[int], rng: random.Random, land: bool
-           ) -> list[float]:
-    """Move the chances to 0 or 1. With ``land`` none stays open.
-
-    Three open chances at a time move until one settles. Of the last two, landing takes the rounding
-    that keeps the words closest to what was expected.
+def _swap(taken: np.ndarray, words: np.ndarray, wanted: float) -> float:
+    """Take a document, leave one, or both, as long as the words come nearer to those wanted; returns how
+    far they are off."""
+    gap = wanted - words[taken].sum()
+    while True:
+        # The last place of each list stands for no document.
+        inside, outside = np.append(np.flatnonzero(taken), -1), np.append(np.flatnonzero(~taken), -1)
+        leave, take = np.where(inside < 0, 0, words[inside]), np.where(outside < 0, 0, words[outside])
+        order = np.argsort(take, kind="stable")
+        at = np.searchsorted(take[order], leave + gap)
+        choices = np.stack([order[np.maximum(at - 1, 0)], order[np.minimum(at, len(order) - 1)]])
+        left = np.abs(gap - (take[choices] - leave))
+        side, i = np.unravel_index(left.argmin(), left.shape)
+        if left[side, i] >= abs(gap):
+            return abs(gap)
+        j = choices[side, i]
+        gap -= take[j] - leave[i]
+        if inside[i] >= 0:
+            taken[inside[i]] = False
+        if outside[j] >= 0:
+            taken[outside[j]] = True
+
+
+def land(chances: list[float], words: list[int]) -> list[float]:
+    """Round the open chances so that the words come close to what was expected.
+
+    Documents are swapped to make up for the rounding. Where that isn't enough, a large document is on
+    the wrong side: the largest are tried both ways.
     """
+    words, wanted = np.array(words, np.int64), float(np.dot(chances, words))
+    first = np.array(chances) > 0.5
+    best = first.copy()
+    off = _swap(best, words, wanted)
+    if off > NEAR * wanted:
+        largest = np.argsort(-words, kind="stable")[:TRIED]
+        for n in range(2 ** len(largest)):
+            other = first.copy()
+            other[largest] = [n >> k & 1 for k in range(len(largest))]
+            now = _swap(other, words, wanted)
+            if now < off:
+                best, off = other, now
+    return best.astype(float).tolist()
+
+
+def settle(chances: list[float], words: list[int], documents: list[int], rng: random.Random) -> list[float]:
+    """Move the chances to 0 or 1: three open ones at a time until one settles. Two at most stay open."""
     chances, active = list(chances), []
 
     def is_open(i: int) -> bool:
@@ -81,28 +124,26 @@ def settle(chances: list[float], words: list[int], documents: list[int], rng: ra
         for k, d in zip(active, u, strict=True):
             chances[k] += step * d
         active = [k for k in active if is_open(k)]
-    if land and active:
-        expected = sum(chances[k] * words[k] for k in active)
-        roundings = [[n >> j & 1 for j in range(len(active))] for n in range(2 ** len(active))]
-        best = min(roundings, key=lambda r: abs(sum(x * words[k] for x, k in zip(r, active, strict=True)) - expected))
-        for k, x in zip(active, best, strict=True):
-            chances[k] = float(x)
     return chances
 
 
 def _settle_block(seed: int):
     def run(block: pd.DataFrame) -> pd.DataFrame:
-        # Large documents first: what stays open to the end is small, and rounding it costs little.
         block = block.sort_values(["size", "id"], ascending=[False, True], na_position="first")
         rng = random.Random(f"{seed}:{block['block'].iloc[0]}:{len(block)}")
-        block["chance"] = settle(block["chance"].tolist(), (block["size"] * block["n"]).tolist(), block["n"].tolist(),
-                                 rng, bool(block["last"].iloc[0]))
+        last = bool(block["last"].iloc[0])
+        chances, words, documents = block["chance"].tolist(), (block["size"] * block["n"]).tolist(), block["n"].tolist()
+        now = [i for i in range(len(block)) if last or i % max(4, len(block) // OPEN)]
+        settled = settle([chances[i] for i in now], [words[i] for i in now], [documents[i] for i in now], rng)
+        for i, chance in zip(now, settled, strict=True):
+            chances[i] = chance
+        block["chance"] = land(chances, words) if last else chances
         return block[["id", "source", "size", "n", "chance"]]
     return run
 
 
 def _passes(units: DataFrame, seed: int, block_documents: int) -> Iterator[DataFrame]:
-    """The settled units of each pass. A pass leaves two open units of a block at most."""
+    """The settled units of each pass. A pass leaves few open units of a block, the last one none."""
     spark, run, k = units.sparkSession, new_run_dir(units.sparkSession, "mixing"), 0
     while True:
         blocks = units.groupBy(F.col("source").alias("s")).agg(

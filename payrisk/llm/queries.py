@@ -120,7 +120,8 @@ def whitened_vectors(spark: SparkSession, lake_dir: str) -> DataFrame:
     off = lambda x, total: F.try_subtract(F.try_multiply(F.col("n"), x), total)
     squares = F.zip_with("x", "sums", lambda x, total: F.try_multiply(off(x, total), off(x, total)))
     deviation = F.aggregate(squares, F.lit(0).cast("long"), F.try_add)
-    return white.select("vec_id", "n", deviation.alias("deviation"), "explained", "identity_error",
-                        F.posexplode("whitened").alias("at", "whitened")).select(
-        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened", F.get("explained", F.col("at")).alias("explained"),
-        "identity_error")
+    # One row for each vector first, so that the deviation isn't taken again for each component.
+    rows = white.select("vec_id", "n", deviation.alias("deviation"), "explained", "identity_error", "whitened")
+    return rows.select("*", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+        F.get("explained", F.col("at")).alias("explained"), "identity_error")

@@ -16,8 +16,6 @@ from payrisk.session import new_run_dir
 MARKS = r"^[ \t>]*>"
 QUOTED_LINE = r"(?dm)^[ \t]*+>[^\n]*+\n?"
 
-#: Words that more messages of a conversation have in common point to the latest of them only.
-FEW_SPEAKERS = 16
 #: Ranges of message numbers, of about equally many messages, that long conversations are read in.
 RANGES = 500
 
@@ -55,10 +53,17 @@ def passages(text: Column) -> Column:
 
 
 def hashes_at(level: Column | int, kind: str) -> Column:
-    """The distinct hashes of the lines or blocks that a message has at a quote level."""
+    """The distinct hashes of the lines or blocks that a message has at a quote level, in order."""
     return F.array_distinct(F.flatten(F.transform(F.filter("passages", lambda p: p["level"] == level), lambda p: p[kind])))
 
 
+def all_hashes_at(level: Column) -> Column:
+    """What is looked up of a quote level: its lines, each two lines in a row, and its blocks."""
+    pairs = lambda lines: F.zip_with(lines, F.slice(lines, 2, F.size(lines)), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+    return let(hashes_at(level, "lines"), lambda lines: F.array_compact(F.array_distinct(
+        F.concat(lines, pairs(lines), hashes_at(level, "blocks")))))
+
+
 def latest_said(said: DataFrame, quoted: DataFrame, starts: list[int]) -> DataFrame:
     """The quoted rows with ``said``, the latest message of a lower number that says the same.
 
@@ -80,20 +85,15 @@ def latest_said(said: DataFrame, quoted: DataFrame, starts: list[int]) -> DataFr
 def reply_links(found: DataFrame) -> DataFrame:
     """``thread, me, reply_to``: the message that each message quotes.
 
-    Each quoted line or block points to the messages of a lower number that have it as their own words;
-    if more than FEW_SPEAKERS messages have it, to the latest before the quote. The reply is to a message quoted at the lowest level; of several, to the one that shares the
-    most quoted lines, then the most blocks, then to the latest.
+    Each quoted line, each two of them in a row and each quoted block point to the latest message of a
+    lower number that has the same as its own words. The reply is to a message quoted at the lowest level;
+    of several, to the one that shares the most quoted lines, then the most blocks, then to the latest.
     """
-    parts = found.select("thread", "me", F.explode("passages").alias("p")).select(
-        "thread", "me", "p.level", F.explode(F.array_union("p.lines", "p.blocks")).alias("hash"))
-    said = parts.filter("level = 0").select("thread", "hash", F.col("me").alias("said")).distinct()
-    quoted = parts.filter("level > 0").distinct()
-    same = ["thread", "hash"]
-    common = said.groupBy(*same).count().filter(F.col("count") > FEW_SPEAKERS).select(*same)
+    parts = found.select("thread", "me", "passages", F.explode(F.array_distinct("passages.level")).alias("level")).select(
+        "thread", "me", "level", F.explode(all_hashes_at(F.col("level"))).alias("hash"))
+    said = parts.filter("level = 0").select("thread", "hash", F.col("me").alias("said"))
     starts = found.agg(F.percentile_approx("me.sent", [i / RANGES for i in range(RANGES)])).first()[0]
-    columns = ["thread", "me", "level", "said"]
-    sources = quoted.join(said.join(common, same, "left_anti"), same).filter("said.sent < me.sent").select(*columns).union(
-        latest_said(said.join(common, same, "left_semi"), quoted.join(common, same, "left_semi"), sorted(set(starts or [0]))).select(*columns))
+    sources = latest_said(said, parts.filter("level > 0"), sorted(set(starts or [0])))
     lowest = sources.groupBy("thread", "me").agg(F.collect_set(F.struct("level", "said")).alias("sources")).select(
         "thread", "me", F.array_min("sources.level").alias("level"), "sources")
     options = lowest.select("thread", "me", "level", F.explode(

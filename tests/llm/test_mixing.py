@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from payrisk.llm.mixing import mix_sources, settle, source_targets
+from payrisk.llm.mixing import land, mix_sources, settle, source_targets
 
 SCHEMA = "doc_id long, source string, size long, target string"
 
@@ -40,7 +40,7 @@ def test_mix_meets_targets(spark):
     assert len(mixed) == len(rows) and max(r["copies"] for r in mixed) <= 3
     for source, target in targets.items():
         own = [r for r in mixed if r["source"] == source]
-        assert sum(r["copies"] * r["size"] for r in own) == pytest.approx(target, rel=0.02)
+        assert sum(r["copies"] * r["size"] for r in own) == pytest.approx(target, rel=0.005)
         assert sum(r["copies"] for r in own) == pytest.approx(len(own) * target / sizes[source], abs=2)
     again = mix_sources(docs.repartition(7), block_documents=300).collect()
     assert sorted((r["doc_id"], r["copies"]) for r in again) == sorted((r["doc_id"], r["copies"]) for r in mixed)
@@ -50,10 +50,30 @@ def test_chances_are_respected_on_average():
     chances, words = [0.2, 0.5, 0.7, 0.6], [5, 9, 1, 3]
     totals = [0.0] * 4
     for seed in range(4000):
-        totals = [a + b for a, b in zip(totals, settle(chances, words, [1] * 4, random.Random(seed), False), strict=True)]
+        totals = [a + b for a, b in zip(totals, settle(chances, words, [1] * 4, random.Random(seed)), strict=True)]
     assert [t / 4000 for t in totals] == pytest.approx(chances, abs=0.04)
 
 
+@pytest.mark.parametrize("large", [300, 3000, 20_000])
+def test_a_large_document_doesnt_spoil_the_mix(large):
+    """Whether the large document is taken or not, the others make up for it as far as they can."""
+    for seed in range(40):
+        rng = random.Random(seed)
+        words = sorted([large, *(int(rng.lognormvariate(4, 1)) for _ in range(49))], reverse=True)
+        share = 0.7 if large < 10_000 else 0.05
+        wanted = share * sum(words)
+        taken = land(settle([share] * 50, words, [1] * 50, rng), words)
+        assert set(taken) <= {0.0, 1.0} and sum(w for w, t in zip(words, taken, strict=True) if t) == pytest.approx(wanted, rel=0.01)
+
+
+def test_small_sources_come_near_their_targets(spark):
+    rows = rows_of({"a": 50, "b": 50, "c": 50}) + [(1000, "b", 2500, "x")]
+    mixed = mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
+    for source in "abc":
+        own = [r for r in mixed if r["source"] == source]
+        assert sum(r["copies"] * r["size"] for r in own) == pytest.approx(own[0]["target"], rel=0.01)
+
+
 def test_odd_rows(spark):
     rows = [(1, "a", 0, "x"), (None, "a", 5, "x"), (None, "a", 5, "x"), (2, None, 7, "x"), (2, None, 7, "x"), (3, "b", 0, "x")]
     mixed = mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()

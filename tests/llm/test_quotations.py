@@ -1,4 +1,6 @@
 """The messages are made up for the tests."""
+import random
+
 import pytest
 
 from payrisk.llm import quotations
@@ -62,3 +64,46 @@ def test_repeated_words_point_to_the_latest(spark, monkeypatch, ranges):
     rows = [(1, i, "ok" if i % 3 else "> ok\nyes") for i in range(1, 3000)]
     found = {r[1]: r[2] for r in order(spark, rows)}
     assert found == {i: None if i % 3 else i - 1 for i in range(1, 3000)}
+
+
+@pytest.mark.parametrize("speakers", [5, 16, 17, 30])
+def test_the_number_of_speakers_changes_nothing(spark, speakers):
+    rows = [(1, 1, "Bring the map\nBring the lamp")]
+    rows += [(1, 2 + i, f"Bring the {'map' if i % 2 else 'lamp'}\nand item {i}") for i in range(2 * speakers)]
+    rows += [(1, 1000, "> Bring the map\n> Bring the lamp\nBoth?"), (1, 1001, "> Bring the map\nNo\n> Bring the lamp\nYes")]
+    found = {r[1]: r[2] for r in order(spark, rows)}
+    assert found[1000] == found[1001] == 1
+
+
+def replied_to(messages, sent):
+    """What message ``sent`` replies to, from all earlier ones; each is a list of ``(level, line)`` without
+    two lines alike at one level."""
+    def parts(message, level):
+        lines = [line for depth, line in message if depth == level]
+        stretches, last = [], None
+        for depth, line in message:
+            if depth == level:
+                stretches = [*stretches[:-1], f"{stretches[-1]} {line}"] if last == level else [*stretches, line]
+            last = depth
+        return lines, list(zip(lines, lines[1:])), stretches
+
+    own = {i: parts(m, 0) for i, m in messages.items() if i < sent}
+    for level in sorted({depth for depth, _ in messages[sent]} - {0}):
+        lines, pairs, blocks = parts(messages[sent], level)
+        latest = {max(speakers) for k, items in enumerate((lines, pairs, blocks)) for item in items
+                  if (speakers := [i for i, said in own.items() if item in said[k] or k != 1 and item in said[0] + said[2]])}
+        if latest:
+            return max(latest, key=lambda i: (len({*lines} & {*own[i][0]}), len({*blocks} & {*own[i][2]}), i))
+    return None
+
+
+def test_equals_a_search_of_all_earlier_messages(spark):
+    choose, threads = random.Random(8), {}
+    for thread in range(12):
+        messages = threads[thread] = {}
+        for sent in range(40):
+            levels = sorted((choose.choice([0, 0, 1, 1, 2]) for _ in range(choose.randint(1, 5))), key=lambda _: choose.random())
+            messages[sent] = list(dict.fromkeys((level, choose.choice("abcdefgh") * 3) for level in levels))
+    rows = [(t, sent, "\n".join("> " * level + line for level, line in m)) for t, messages in threads.items() for sent, m in messages.items()]
+    assert {(r[0], r[1]): r[2] for r in order(spark, rows)} == {
+        (t, sent): replied_to(messages, sent) for t, messages in threads.items() for sent in messages}
