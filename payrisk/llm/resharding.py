@@ -75,7 +75,7 @@ def reshard(docs: DataFrame, old_shards: int, new_shards: int, size_col: str = "
     The new shards' sizes are near equal, and as few bytes as possible leave the shard of their number
     in ``old_col``. Large documents come first in each old shard and stay; the cuts fall among the
     smallest, so a shard misses its size by about one small document for each transfer. Null ids are
-    ids like any other; rows that repeat an id may swap slots. Neither size nor old shard may be null.
+    ids like any other; rows that repeat an id and size share a shard and may swap slots. Neither size nor old shard may be null.
     An empty table gives an empty result. Input columns named like an output give way to it.
     """
     spark = docs.sparkSession
@@ -93,31 +93,41 @@ def reshard(docs: DataFrame, old_shards: int, new_shards: int, size_col: str = "
         cuts.append((i, [(int(end), int(j)) for end, j in zip(ends, order, strict=True)]))
     cuts = spark.createDataFrame(cuts, "cut_shard int, cuts array<struct<upto: long, shard: int>>")
 
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"),
-                       docs[f"`{old_col}`"].cast("int").alias("old"), docs[f"`{size_col}`"].alias("bytes"),
-                       docs[f"`{id_col}`"].alias("id"))
-    rows = rows.withColumn("block", F.struct(
-        -F.length(F.bin("bytes")).alias("class"), F.pmod(F.xxhash64("id"), F.get(F.lit(parts), F.col("old"))).alias("part")))
-    # One row for each block, however many documents there are.
-    before = Window.partitionBy("old").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    # It is written, like the first slots below, so that Spark knows its true size when it picks the join.
-    rows.groupBy("old", "block").agg(F.sum("bytes").alias("b")).select(
-        "old", "block", F.coalesce(F.sum("b").over(before), F.lit(0)).alias("start")).write.parquet(f"{run}/starts")
-    in_block = Window.partitionBy("old", "block").orderBy("id", "bytes").rowsBetween(Window.unboundedPreceding, 0)
-    middle = F.col("start") + F.sum("bytes").over(in_block) - F.col("bytes") / 2
-    placed = rows.join(spark.read.parquet(f"{run}/starts"), ["old", "block"]).withColumn("middle", middle).join(
+    old, size, id_ = (docs[f"`{c}`"] for c in (old_col, size_col, id_col))
+    place = {"old": old.cast("int"), "class": -F.length(F.bin(size)), "part": F.pmod(F.xxhash64(id_), F.get(F.lit(parts), old.cast("int"))),
+             "key": F.struct(id_.alias("id"), size.alias("bytes"))}
+    narrow = docs.select(*[value.alias(name) for name, value in place.items()])
+    block = ["old", "class", "part"]
+    # One row for each block, however many documents there are. It is written, like the tables below, so
+    # that Spark knows its true size when it picks the join.
+    before = Window.partitionBy("old").orderBy("class", "part").rowsBetween(Window.unboundedPreceding, -1)
+    narrow.groupBy(*block).agg(F.sum("key.bytes").alias("b")).select(
+        *block, F.coalesce(F.sum("b").over(before), F.lit(0)).alias("start")).write.parquet(f"{run}/starts")
+    in_block = Window.partitionBy(*block).orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
+    middle = F.col("start") + F.sum("key.bytes").over(in_block) - F.col("key.bytes") / 2
+    cut = narrow.join(spark.read.parquet(f"{run}/starts"), block).withColumn("middle", middle).join(
         F.broadcast(cuts), F.col("old") == F.col("cut_shard"))
-    placed = placed.withColumn("shard", F.get(F.filter("cuts", lambda c: c["upto"] >= F.col("middle")), F.lit(0))["shard"])
-
-    here = ["shard", "old", "block"]
-    earlier = Window.partitionBy("shard").orderBy("old", "block").rowsBetween(Window.unboundedPreceding, -1)
-    placed.groupBy(*here).count().select(
+    cut = cut.withColumn("shard", F.get(F.filter("cuts", lambda c: c["upto"] >= F.col("middle")), F.lit(0))["shard"])
+    # Where in a block each new shard begins. That is all it takes to place a document.
+    cut.groupBy(*block, "shard").agg(F.min("key").alias("first")).groupBy(*block).agg(
+        F.sort_array(F.collect_list(F.struct("first", "shard"))).alias("begins")).write.parquet(f"{run}/begins")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        begun = F.filter("begins", lambda b: b["first"] <= F.col("key"))
+        return rows.join(spark.read.parquet(f"{run}/begins"), block).withColumn("shard", F.element_at(begun, -1)["shard"])
+
+    here = ["shard", *block]
+    earlier = Window.partitionBy("shard").orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    placed(narrow).groupBy(*here).count().select(
         *here, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first_slot")).write.parquet(f"{run}/first-slots")
-    rank = F.row_number().over(Window.partitionBy("old", "block", "shard").orderBy("id", "bytes")) - 1
-    placed = placed.withColumn("rank", rank).join(spark.read.parquet(f"{run}/first-slots"), here)
+    # The only step that moves whole rows. In this order each new shard lies in few tasks, which write it.
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), *[value.alias(name) for name, value in place.items()])
+    moved = placed(rows).repartitionByRange(*here)
+    rank = F.row_number().over(Window.partitionBy(*here).orderBy("key")) - 1
+    moved = moved.withColumn("rank", rank).join(spark.read.parquet(f"{run}/first-slots"), here)
     results = {"shard": F.col("shard"), "slot": (F.col("first_slot") + F.col("rank")).cast("long")}
-    return placed.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns if c.lower() not in results],
-                         *[value.alias(name) for name, value in results.items()])
+    return moved.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns if c.lower() not in results],
+                        *[value.alias(name) for name, value in results.items()])
 
 
 def write_changed_shards(resharded: DataFrame, old_col: str = "old_shard", out_dir: str | None = None) -> DataFrame:
@@ -136,6 +146,6 @@ def write_changed_shards(resharded: DataFrame, old_col: str = "old_shard", out_d
     shards = leaves.union(arrives).groupBy("shard").agg(
         F.sum("rows").alias("rows"), (F.sum("moved") > 0).alias("changed"))
     changed = shards.filter("changed").select("shard")
-    resharded.join(F.broadcast(changed), "shard").hint("rebalance", "shard").write.partitionBy("shard").parquet(out)
+    resharded.join(F.broadcast(changed), "shard").write.partitionBy("shard").parquet(out)
     return shards.filter("rows > 0").withColumn("path", F.when(
         F.col("changed"), F.concat(F.lit(f"{out}/shard="), F.col("shard").cast("string"))))
