@@ -13,9 +13,8 @@ from dataclasses import dataclass
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
-#: Words of a text with its leading space, in the syntax that Python's and Java's patterns share.
-PYTHON_WORD = r" *[^ ]+| +\Z"
-JAVA_WORD = r" *[^ ]+| +\z"
+#: Words of a text with its leading space.
+WORD = r" *[^ ]+| +\Z"
 #: What an unknown character costs beyond the rarest piece.
 UNKNOWN_PENALTY = 10.0
 NORMAL, CONTROL_TYPES, BYTE = 1, (2, 3, 5), 6

@@ -1,8 +1,9 @@
 """SentencePiece encoding and decoding as relations.
 
-Each distinct word is segmented once. Its substrings, as long as the longest piece at most, are joined
-to the piece table; the matches are the edges of the word's lattice, and a fold over them finds the
-best path. Texts are then put together from the words' pieces: frequent words come from a table of
+Words are cut where no piece holds the two neighbouring characters, since no segmentation crosses such a
+place. Each distinct part is segmented once: its substrings, as long as a piece that begins like them, are
+joined to the piece table; the matches are the edges of the part's lattice, and a fold over them finds the
+best path. Texts are then put together from the pieces of their parts: frequent ones come from a table of
 fixed size that every executor holds, the rest through a join.
 """
 
@@ -10,20 +11,26 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections import Counter
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payrisk.llm.lexicon import JAVA_WORD, PYTHON_WORD, SPACE, Lexicon
+from payrisk.llm.lexicon import SPACE, WORD, Lexicon
 from payrisk.llm.text import filled, let
 from payrisk.session import new_run_dir
 
-#: Words whose pieces every executor holds: some 60 MB in a Python worker.
-FREQUENT_WORDS = 500_000
-#: Characters of the longest of them.
-FREQUENT_LENGTH = 40
+#: Parts whose pieces every executor holds: some 25 MB in a Python worker, like the words below.
+FREQUENT_PARTS = 100_000
+#: Words that a worker remembers the parts of, or counts before it hands them on.
+HELD_WORDS = 100_000
+#: Characters of the longest part that goes by its own text; longer ones go by a hash.
+LABEL_LENGTH = 40
 #: Items folded before their results are set aside, so that long words don't copy long arrays.
 FOLD_BLOCK = 256
 #: Characters of a word whose edges are gathered together.
@@ -31,11 +38,59 @@ WORD_BLOCK = 32
 PARTS = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("others", T.ArrayType(T.StringType()))])
 
 
-def text_words(text: Column) -> Column:
+def label_of(part: str) -> str:
+    return part if len(part) <= LABEL_LENGTH else sha256(part.encode()).hexdigest()
+
+
+def inner_pairs(lexicon: Lexicon) -> frozenset[str]:
+    """Neighbouring characters that some piece holds together."""
+    return frozenset(text[i:i + 2] for text, _, _ in lexicon.pieces for i in range(len(text) - 1))
+
+
+@lru_cache(2)
+def word_cutter(pairs: frozenset[str]) -> Callable[[str], tuple[str, ...]]:
+    """A function that cuts a word into its parts."""
+    def cut(word: str) -> tuple[str, ...]:
+        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in pairs]
+        return tuple(word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)], strict=True)) if cuts else (word,)
+
+    remembered = lru_cache(HELD_WORDS)(cut)
+    return lambda word: remembered(word) if len(word) <= LABEL_LENGTH else cut(word)
+
+
+def words_of(text: str | None) -> list[str]:
     """The words of a text, each with the spaces before it; null and empty texts have none."""
-    spaced = F.concat(F.lit(" "), F.replace(text, F.lit(SPACE), F.lit(" ")))
-    return F.when(F.length(text) > 0, F.regexp_extract_all(spaced, F.lit(JAVA_WORD), F.lit(0))).otherwise(
-        F.array().cast("array<string>"))
+    return re.findall(WORD, " " + text.replace(SPACE, " ")) if text else []
+
+
+def distinct_parts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``label, part, n`` for each distinct part of the texts' words, ``n`` being how often it occurs."""
+    pairs = texts.sparkSession.sparkContext.broadcast(inner_pairs(lexicon))  # as large as the vocabulary
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cut, words = word_cutter(pairs.value), Counter()
+
+        def parts() -> pa.RecordBatch:
+            found = Counter()
+            for word, n in words.items():
+                for part in cut(word):
+                    found[part] += n
+            words.clear()
+            return pa.RecordBatch.from_arrays([pa.array(map(label_of, found), pa.string()), pa.array(found, pa.string()),
+                                               pa.array(found.values(), pa.int64())], ["label", "part", "n"])
+
+        for batch in batches:
+            for text in batch["text"]:
+                words.update(words_of(text.as_py()))
+                if len(words) > HELD_WORDS:
+                    yield parts()
+        yield parts()
+
+    # Each part becomes many rows, so small partitions must stay apart: hence their number. In order, those
+    # rows need little sorting.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return texts.mapInArrow(counted, "label string, part string, n long").repartition(partitions, "label").groupBy("label", "part").agg(
+        F.sum("n").alias("n")).sortWithinPartitions("label")
 
 
 def _scan(items: Column, start: Column, step) -> Column:
@@ -92,84 +147,103 @@ def _utf8_ids(code: Column, byte_ids: tuple[int, ...]) -> Column:
     return F.transform(as_bytes, lambda b: F.get(F.lit(list(byte_ids)), b))
 
 
-def encode_words(words: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``word, n, ids`` for each distinct ``word`` of the input, ``n`` being how often it occurs.
+def substrings(spark: SparkSession, part: Column, lexicon: Lexicon) -> Column:
+    """``end, length, piece`` for each substring that may be a piece, judged by its first three characters,
+    and for each single character."""
+    reach: dict[str, int] = {}
+    for text, _, _ in lexicon.pieces:
+        if len(text) > 1:
+            reach[text[:3]] = max(reach.get(text[:3], 0), len(text))
+    shared = spark.sparkContext.broadcast(reach)  # as large as the vocabulary
+
+    @F.arrow_udf("array<struct<end:int,length:int,piece:string>>")
+    def found(parts: pa.Array) -> pa.Array:
+        longest, offsets, ends, lengths, pieces = shared.value.get, [0], array("i"), array("i"), []
+        for p in parts:
+            part = p.as_py()
+            for at in range(len(part)):
+                most = longest(part[at:at + 3]) or longest(part[at:at + 2]) or 1
+                for end in range(at + 1, min(at + most, len(part)) + 1):
+                    ends.append(end)
+                    lengths.append(end - at)
+                    pieces.append(part[at:end])
+            offsets.append(len(pieces))
+        values = [pa.array(memoryview(ends), pa.int32()), pa.array(memoryview(lengths), pa.int32()), pa.array(pieces, pa.string())]
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(values, ["end", "length", "piece"]))
+
+    return found(part)
+
+
+def encode_parts(parts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``label, n, ids`` for each row of ``distinct_parts``.
 
     A character that no piece covers gets an edge with a negative id made of its code point, and
     becomes the pieces of its bytes in the end.
     """
-    spark, longest = words.sparkSession, lexicon.longest
-    # From here on, a word's rows stay together. In order, the many rows made of them need little sorting.
-    counted = words.groupBy("word").agg(F.count("*").alias("n")).sortWithinPartitions("word")
-    # Long words are cut into blocks with the characters before them: finding a substring takes as long
-    # as it lies deep.
-    block = F.sequence(F.lit(0), F.floor((F.length("word") - 1) / WORD_BLOCK).cast("int"))
-    cut = counted.select("word", "n", F.explode(block).alias("block")).select(
-        "word", "n", "block", F.least(F.lit(longest - 1), F.col("block") * WORD_BLOCK).alias("lead"),
-        F.substring("word", F.col("block") * WORD_BLOCK + 1 - F.least(F.lit(longest - 1), F.col("block") * WORD_BLOCK),
-                    F.lit(WORD_BLOCK + longest - 1)).alias("stretch"))
-    last = F.least(F.length("stretch"), F.col("lead") + WORD_BLOCK)
-    ends = cut.select("*", F.explode(F.sequence(F.col("lead") + 1, last)).alias("end"))
-    spans = ends.select("*", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(longest)))).alias("length"))
-    pieces = spans.select("word", "n", "block", (F.col("end") - F.col("lead")).alias("end"), "length",
-                          F.substring("stretch", F.col("end") - F.col("length") + 1, F.col("length")).alias("piece"))
+    spark = parts.sparkSession
+    spans = parts.select("label", "n", F.explode(substrings(spark, F.col("part"), lexicon)).alias("s")).select(
+        "label", "n", F.floor((F.col("s.end") - 1) / WORD_BLOCK).cast("int").alias("block"),
+        ((F.col("s.end") - 1) % WORD_BLOCK + 1).alias("end"), "s.length", "s.piece")
     # The piece table is as large as the vocabulary.
-    edges = pieces.join(F.broadcast(piece_table(spark, lexicon)), "piece", "left").filter("id is not null or length = 1")
-    lattice = edges.groupBy("word", "n", "block").agg(F.collect_list(F.struct(
+    edges = spans.join(F.broadcast(piece_table(spark, lexicon)), "piece", "left").filter("id is not null or length = 1")
+    lattice = edges.groupBy("label", "n", "block").agg(F.collect_list(F.struct(
         "end", "length", F.coalesce("score", F.lit(lexicon.unknown_score)).alias("score"),
         F.coalesce("id", -1 - F.ascii("piece")).alias("id"))).alias("edges"))
-    lattice = lattice.groupBy("word", "n").agg(F.sort_array(F.collect_list(F.struct("block", "edges"))).alias("blocks"))
+    lattice = lattice.groupBy("label", "n").agg(F.sort_array(F.collect_list(F.struct("block", "edges"))).alias("blocks"))
     by_end = lambda b: F.transform(F.sequence(F.lit(1), F.array_max(b["edges"]["end"])), lambda end: F.transform(
         F.filter(b["edges"], lambda e: e["end"] == end), lambda e: F.struct(
             e["length"].alias("length"), e["score"].alias("score"), e["id"].alias("id"))))
-    best = lattice.select("word", "n", best_path(F.flatten(F.transform("blocks", by_end)), longest).alias("ids"))
+    best = lattice.select("label", "n", best_path(F.flatten(F.transform("blocks", by_end)), lexicon.longest).alias("ids"))
     unknown = F.exists("ids", lambda i: i < 0)
     spelled = F.flatten(F.transform("ids", lambda i: F.when(i < 0, _utf8_ids(-1 - i, lexicon.byte_ids)).otherwise(F.array(i))))
-    return best.select("word", "n", F.when(unknown, spelled).otherwise(F.col("ids")).alias("ids"))
+    return best.select("label", "n", F.when(unknown, spelled).otherwise(F.col("ids")).alias("ids"))
 
 
-def _frequent(words: DataFrame, most: int) -> dict[str, bytes]:
-    """The pieces of the most frequent words of ordinary length, ``most`` at the most, as packed integers."""
-    words = words.filter(F.length("word") <= FREQUENT_LENGTH)
-    by_count = words.groupBy("n").agg(F.count("*").alias("words"))
+def _frequent(parts: DataFrame, most: int) -> dict[str, bytes]:
+    """The pieces of the most frequent parts of ordinary length, ``most`` at the most, as packed integers."""
+    parts = parts.filter(F.length("label") <= LABEL_LENGTH)
+    by_count = parts.groupBy("n").agg(F.count("*").alias("parts"))
     largest = by_count.filter(F.col("n") > 1).orderBy(F.desc("n")).limit(most).collect()
     total, least = 0, None
     for row in largest:
-        total += row["words"]
+        total += row["parts"]
         if total > most:
             break
         least = row["n"]
     if least is None:
         return {}
-    table = words.filter(F.col("n") >= least).select("word", "ids").toArrow()
-    return dict(zip(table["word"].to_pylist(), (array("i", ids.as_py()).tobytes() for ids in table["ids"]), strict=True))
+    table = parts.filter(F.col("n") >= least).select("label", "ids").toArrow()
+    return dict(zip(table["label"].to_pylist(), (array("i", ids.as_py()).tobytes() for ids in table["ids"]), strict=True))
 
 
-def encode_texts(docs: DataFrame, lexicon: Lexicon, text_col: str = "text", frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+def encode_texts(docs: DataFrame, lexicon: Lexicon, text_col: str = "text", frequent_parts: int = FREQUENT_PARTS,
+                 keep_text: bool = True) -> DataFrame:
     """Every input row with ``ids``, the pieces of its text's best unigram segmentation.
 
     Null and empty texts have no pieces. Repeated rows are encoded alike. An input column ``ids`` gives
-    way to the output. An empty table gives an empty result.
+    way to the output. An empty table gives an empty result. Without ``keep_text`` the texts are left out
+    of the result, and needn't be moved.
     """
     spark = docs.sparkSession
     text = filled(docs[f"`{text_col}`"])
-    path = f"{new_run_dir(spark, 'piece-encoding')}/words"
-    encode_words(docs.select(F.explode(text_words(text)).alias("word")), lexicon).write.parquet(path)
-    words = spark.read.parquet(path)
-    known = spark.sparkContext.broadcast(_frequent(words, frequent_words))
+    path = f"{new_run_dir(spark, 'piece-encoding')}/parts"
+    encode_parts(distinct_parts(docs.select(text.alias("text")), lexicon), lexicon).write.parquet(path)
+    parts = spark.read.parquet(path)
+    known = spark.sparkContext.broadcast((_frequent(parts, frequent_parts), inner_pairs(lexicon)))
 
     @F.arrow_udf(PARTS)
-    def frequent_parts(texts: pa.Array) -> pa.Array:
-        """Ids of known words; the word that is k-th of the others leaves -k in its place."""
-        pieces, ids, ends, others, other_ends = known.value, array("i"), [0], [], [0]
+    def known_ids(texts: pa.Array) -> pa.Array:
+        """Ids of known parts; the part that is k-th of the others leaves -k in its place."""
+        (pieces, pairs), ids, ends, others, other_ends = known.value, array("i"), [0], [], [0]
+        cut = word_cutter(pairs)
         for t in texts:
             places: dict[str, int] = {}
-            text = t.as_py()
-            for word in re.findall(PYTHON_WORD, " " + text.replace(SPACE, " ")) if text else ():
-                if word in pieces:
-                    ids.frombytes(pieces[word])
-                else:
-                    ids.append(-places.setdefault(word, len(places) + 1))
+            for word in words_of(t.as_py()):
+                for part in cut(word):
+                    if part in pieces:
+                        ids.frombytes(pieces[part])
+                    else:
+                        ids.append(-places.setdefault(label_of(part), len(places) + 1))
             ends.append(len(ids))
             others.extend(places)
             other_ends.append(len(others))
@@ -177,13 +251,15 @@ def encode_texts(docs: DataFrame, lexicon: Lexicon, text_col: str = "text", freq
             (ends, pa.array(memoryview(ids), pa.int32())), (other_ends, pa.array(others, pa.string())))]
         return pa.StructArray.from_arrays(lists, ["ids", "others"])
 
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns if c.lower() != "ids"]).alias("row"),
-                       F.unhex(F.md5(text)).alias("text_id"), frequent_parts(text).alias("parts"))
-    rare = rows.select("text_id", F.posexplode("parts.others").alias("at", "word")).distinct().join(words, "word")
+    left_out = {"ids"} if keep_text else {"ids", text_col.lower()}
+    rows = docs.select(F.struct(F.lit(0).alias("_"), *[docs[f"`{c}`"] for c in docs.columns if c.lower() not in left_out]).alias("row"),
+                       F.unhex(F.md5(text)).alias("text_id"), known_ids(text).alias("parts"))
+    rare = rows.select("text_id", F.posexplode("parts.others").alias("at", "label")).distinct().join(parts, "label")
     rare = rare.groupBy("text_id").agg(F.sort_array(F.collect_list(F.struct("at", "ids"))).alias("rare"))
     whole = F.flatten(F.transform("parts.ids", lambda i: F.when(i < 0, F.get("rare.ids", -i - 1)).otherwise(F.array(i))))
     return rows.join(rare, "text_id", "left").select(
-        "row.*", F.when(F.col("rare").isNull(), F.col("parts.ids")).otherwise(whole).alias("ids"))
+        *[F.col(f"row.`{c}`").alias(c) for c in docs.columns if c.lower() not in left_out],
+        F.when(F.col("rare").isNull(), F.col("parts.ids")).otherwise(whole).alias("ids"))
 
 
 def decode_ids(spark: SparkSession, ids: Column, lexicon: Lexicon) -> Column:

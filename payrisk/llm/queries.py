@@ -92,7 +92,7 @@ def document_tokens(spark: SparkSession, lake_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Each document as SentencePiece ids, and a digest of the text that they decode to."""
     docs, lexicon = read_table(spark, lake_dir, "documents").select("doc_id", "text"), load_lexicon()
-    return piece_encoding.encode_texts(docs, lexicon).select(
+    return piece_encoding.encode_texts(docs, lexicon, keep_text=False).select(
         "doc_id", "ids", F.sha2(piece_encoding.decode_ids(spark, F.col("ids"), lexicon), 256).alias("decoded_sha256"))
 
 

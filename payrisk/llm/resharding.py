@@ -75,7 +75,8 @@ def reshard(docs: DataFrame, old_shards: int, new_shards: int, size_col: str = "
     The new shards' sizes are near equal, and as few bytes as possible leave the shard of their number
     in ``old_col``. Large documents come first in each old shard and stay; the cuts fall among the
     smallest, so a shard misses its size by about one small document for each transfer. Null ids are
-    ids like any other; rows that repeat an id and size share a shard and may swap slots. Neither size nor old shard may be null.
+    ids like any other; rows that repeat an id and size share a shard and may swap slots. Neither size nor
+    old shard may be null.
     An empty table gives an empty result. Input columns named like an output give way to it.
     """
     spark = docs.sparkSession

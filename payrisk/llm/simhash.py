@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from payrisk.llm.components import connected_components
 from payrisk.llm.text import filled
+from payrisk.session import new_run_dir
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -204,8 +205,11 @@ def drop_near_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc
 
     The result has the input's columns. Of rows that share the smallest id one stays.
     """
-    printed = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"),
-                          simhash(filled(docs[f"`{text_col}`"])).alias("fingerprint"))
+    spark, path = docs.sparkSession, f"{new_run_dir(docs.sparkSession, 'near-copies')}/fingerprints"
+    # Stored, as they are read twice and cost more than that.
+    docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"),
+                simhash(filled(docs[f"`{text_col}`"])).alias("fingerprint")).write.parquet(path)
+    printed = spark.read.parquet(path)
     linked = similar_fingerprints(printed)
     group = F.coalesce("component", "fingerprint")
     first = F.min_by("row", F.struct(F.col(f"row.`{id_col}`").isNull(), f"row.`{id_col}`")).alias("row")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payrisk.llm.lexicon import PYTHON_WORD, SPACE, Lexicon
+from payrisk.llm.lexicon import SPACE, WORD, Lexicon
 
 #: Words whose counts a worker remembers. Others are counted again.
 REMEMBERED_WORDS = 500_000
@@ -66,7 +66,7 @@ def word_counter(lexicon: Lexicon) -> Callable[[str], int]:
 
 def count_tokens(text: str | None, count: Callable[[str], int]) -> int:
     """The tokens of a whole text; null and empty texts have none."""
-    return sum(map(count, re.findall(PYTHON_WORD, " " + text.replace(SPACE, " ")))) if text else 0
+    return sum(map(count, re.findall(WORD, " " + text.replace(SPACE, " ")))) if text else 0
 
 
 def token_count(spark: SparkSession, text: Column, lexicon: Lexicon) -> Column:

@@ -12,7 +12,7 @@ from payrisk.llm.lexicon import lexicon_of, rank_score
 from payrisk.llm.piece_encoding import decode_ids, encode_texts
 from payrisk.llm.token_counts import count_tokens, token_count, word_counter
 
-WORDS = ["the", "transaction", "fraud", "été", "Straße", "日本語", "\U0001f600", "x" * 70, "a-b_c", "12345", "\t", "\n\n", "Zażółć", "\x00"]
+WORDS = ["the", "an" * 40, "transaction", "fraud", "été", "Straße", "日本語", "\U0001f600", "x" * 70, "a-b_c", "12345", "\t", "\n\n", "Zażółć", "\x00"]
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +42,7 @@ def test_ids_counts_and_round_trip(spark, model, texts):
     expected = [library.encode(t) if t else [] for t in texts]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id int, text string, ids string")
     for frequent in (0, 20, 100_000):
-        rows = {r["doc_id"]: r for r in encode_texts(docs, lexicon, frequent_words=frequent)
+        rows = {r["doc_id"]: r for r in encode_texts(docs, lexicon, frequent_parts=frequent)
                 .withColumn("back", decode_ids(spark, F.col("ids"), lexicon)).collect()}
         assert [rows[i]["ids"] for i in range(len(texts))] == expected
         assert [rows[i]["back"] for i in range(len(texts))] == [t or "" for t in texts]
