@@ -18,8 +18,9 @@ from payrisk.sources.lake import read_table
 
 def good_documents(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
     """Documents that pass the quality rules, from sources that mostly do."""
-    judged = quality_rules.judge_hosts(quality_rules.measure_documents(docs))
-    return judged.filter("kept").select(*docs.columns)
+    path = f"{new_run_dir(spark, 'corpus-quality')}/measured"
+    quality_rules.measure_documents(docs).write.parquet(path)
+    return quality_rules.judge_hosts(spark.read.parquet(path)).filter("kept").select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, lake_dir: str) -> Data
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
     """The documents as SentencePiece ids."""
-    return piece_encoding.encode_texts(docs.select("doc_id", "source", "text"), load_lexicon()).drop("text")
+    return piece_encoding.encode_texts(docs.select("doc_id", "source", "text"), load_lexicon(), keep_text=False)
 
 
 STAGES = [
