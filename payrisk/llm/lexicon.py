@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
-#: Words of a text with its leading space.
+#: Words of a text with its leading space, in Python's and in Java's syntax.
 WORD = r" *[^ ]+| +\Z"
+JAVA_WORD = r" *[^ ]+| +\z"
 #: What an unknown character costs beyond the rarest piece.
 UNKNOWN_PENALTY = 10.0
 NORMAL, CONTROL_TYPES, BYTE = 1, (2, 3, 5), 6

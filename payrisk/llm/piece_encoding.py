@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import lru_cache
 from hashlib import sha256
 
@@ -21,13 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payrisk.llm.lexicon import SPACE, WORD, Lexicon
+from payrisk.llm.lexicon import JAVA_WORD, SPACE, WORD, Lexicon
 from payrisk.llm.text import filled, let
 from payrisk.session import new_run_dir
 
 #: Parts whose pieces every executor holds: some 25 MB in a Python worker, like the words below.
 FREQUENT_PARTS = 100_000
-#: Words that a worker remembers the parts of, or counts before it hands them on.
+#: Words that a worker remembers the parts of.
 HELD_WORDS = 100_000
 #: Characters of the longest part that goes by its own text; longer ones go by a hash.
 LABEL_LENGTH = 40
@@ -64,33 +63,26 @@ def words_of(text: str | None) -> list[str]:
 
 
 def distinct_parts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``label, part, n`` for each distinct part of the texts' words, ``n`` being how often it occurs."""
-    pairs = texts.sparkSession.sparkContext.broadcast(inner_pairs(lexicon))  # as large as the vocabulary
+    """``label, part, n`` for each distinct part of the texts' words, ``n`` being how often it occurs.
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cut, words = word_cutter(pairs.value), Counter()
+    Long parts have a hash as their label.
+    """
+    pairs = texts.sparkSession.sparkContext.broadcast(inner_pairs(lexicon))  # as large as the vocabulary
 
-        def parts() -> pa.RecordBatch:
-            found = Counter()
-            for word, n in words.items():
-                for part in cut(word):
-                    found[part] += n
-            words.clear()
-            return pa.RecordBatch.from_arrays([pa.array(map(label_of, found), pa.string()), pa.array(found, pa.string()),
-                                               pa.array(found.values(), pa.int64())], ["label", "part", "n"])
-
-        for batch in batches:
-            for text in batch["text"]:
-                words.update(words_of(text.as_py()))
-                if len(words) > HELD_WORDS:
-                    yield parts()
-        yield parts()
+    @F.arrow_udf(T.ArrayType(T.StringType()))
+    def parts_of(words: pa.Array) -> pa.Array:
+        cut = word_cutter(pairs.value)
+        return pa.array([cut(word) for word in words.to_pylist()], pa.list_(pa.string()))
 
+    spaced = F.concat(F.lit(" "), F.replace("text", F.lit(SPACE), F.lit(" ")))
+    words = texts.filter("text != ''").select(F.explode(F.regexp_extract_all(spaced, F.lit(JAVA_WORD), F.lit(0))).alias("word")).groupBy("word").count()
+    parts = words.select(F.explode(parts_of(F.col("word"))).alias("part"), "count")
+    label = F.when(F.length("part") <= LABEL_LENGTH, F.col("part")).otherwise(F.sha2("part", 256))
     # Each part becomes many rows, so small partitions must stay apart: hence their number. In order, those
     # rows need little sorting.
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return texts.mapInArrow(counted, "label string, part string, n long").repartition(partitions, "label").groupBy("label", "part").agg(
-        F.sum("n").alias("n")).sortWithinPartitions("label")
+    return parts.select(label.alias("label"), "part", "count").repartition(partitions, "label").groupBy("label", "part").agg(
+        F.sum("count").alias("n")).sortWithinPartitions("label")
 
 
 def _scan(items: Column, start: Column, step) -> Column:
@@ -147,31 +139,26 @@ def _utf8_ids(code: Column, byte_ids: tuple[int, ...]) -> Column:
     return F.transform(as_bytes, lambda b: F.get(F.lit(list(byte_ids)), b))
 
 
-def substrings(spark: SparkSession, part: Column, lexicon: Lexicon) -> Column:
-    """``end, length, piece`` for each substring that may be a piece, judged by its first three characters,
-    and for each single character."""
+def substrings(parts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``label, n, end, length, piece`` for each substring of the parts that may be a piece.
+
+    The longest piece with the same first three characters bounds its length.
+    """
     reach: dict[str, int] = {}
     for text, _, _ in lexicon.pieces:
-        if len(text) > 1:
-            reach[text[:3]] = max(reach.get(text[:3], 0), len(text))
-    shared = spark.sparkContext.broadcast(reach)  # as large as the vocabulary
-
-    @F.arrow_udf("array<struct<end:int,length:int,piece:string>>")
-    def found(parts: pa.Array) -> pa.Array:
-        longest, offsets, ends, lengths, pieces = shared.value.get, [0], array("i"), array("i"), []
-        for p in parts:
-            part = p.as_py()
-            for at in range(len(part)):
-                most = longest(part[at:at + 3]) or longest(part[at:at + 2]) or 1
-                for end in range(at + 1, min(at + most, len(part)) + 1):
-                    ends.append(end)
-                    lengths.append(end - at)
-                    pieces.append(part[at:end])
-            offsets.append(len(pieces))
-        values = [pa.array(memoryview(ends), pa.int32()), pa.array(memoryview(lengths), pa.int32()), pa.array(pieces, pa.string())]
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(values, ["end", "length", "piece"]))
-
-    return found(part)
+        reach[text[:3]] = max(reach.get(text[:3], 0), len(text))
+    bounds = F.broadcast(parts.sparkSession.createDataFrame(list(reach.items()), "first string, most int"))  # as large as the vocabulary
+    # Long parts are cut into blocks with the characters behind them: finding a substring takes as long as
+    # it lies deep.
+    block = F.sequence(F.lit(0), F.floor((F.length("part") - 1) / WORD_BLOCK).cast("int"))
+    blocks = parts.select("label", "n", "part", F.explode(block).alias("block")).select(
+        "label", "n", "block", F.substring("part", F.col("block") * WORD_BLOCK + 1, F.lit(WORD_BLOCK + lexicon.longest)).alias("stretch"))
+    starts = blocks.select("*", F.explode(F.sequence(F.lit(1), F.least(F.length("stretch"), F.lit(WORD_BLOCK)))).alias("start"))
+    starts = starts.withColumn("first", F.substring("stretch", F.col("start"), F.lit(3))).join(bounds, "first", "left")
+    most = F.least(F.coalesce("most", F.lit(2)), F.length("stretch") - F.col("start") + 1)
+    return starts.select("*", F.explode(F.sequence(F.lit(1), most)).alias("length")).select(
+        "label", "n", (F.col("block") * WORD_BLOCK + F.col("start") + F.col("length") - 1).alias("end"), "length",
+        F.substring("stretch", F.col("start"), F.col("length")).alias("piece"))
 
 
 def encode_parts(parts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -181,9 +168,9 @@ def encode_parts(parts: DataFrame, lexicon: Lexicon) -> DataFrame:
     becomes the pieces of its bytes in the end.
     """
     spark = parts.sparkSession
-    spans = parts.select("label", "n", F.explode(substrings(spark, F.col("part"), lexicon)).alias("s")).select(
-        "label", "n", F.floor((F.col("s.end") - 1) / WORD_BLOCK).cast("int").alias("block"),
-        ((F.col("s.end") - 1) % WORD_BLOCK + 1).alias("end"), "s.length", "s.piece")
+    spans = substrings(parts, lexicon).select(
+        "label", "n", F.floor((F.col("end") - 1) / WORD_BLOCK).cast("int").alias("block"),
+        ((F.col("end") - 1) % WORD_BLOCK + 1).alias("end"), "length", "piece")
     # The piece table is as large as the vocabulary.
     edges = spans.join(F.broadcast(piece_table(spark, lexicon)), "piece", "left").filter("id is not null or length = 1")
     lattice = edges.groupBy("label", "n", "block").agg(F.collect_list(F.struct(
