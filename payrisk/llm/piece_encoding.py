@@ -213,9 +213,9 @@ def encode_texts(docs: DataFrame, lexicon: Lexicon, text_col: str = "text", freq
     """
     spark = docs.sparkSession
     text = filled(docs[f"`{text_col}`"])
-    path = f"{new_run_dir(spark, 'piece-encoding')}/parts"
-    encode_parts(distinct_parts(docs.select(text.alias("text")), lexicon), lexicon).write.parquet(path)
-    parts = spark.read.parquet(path)
+    run = new_run_dir(spark, "piece-encoding")
+    encode_parts(distinct_parts(docs.select(text.alias("text")), lexicon), lexicon).write.parquet(f"{run}/parts")
+    parts = spark.read.parquet(f"{run}/parts")
     known = spark.sparkContext.broadcast((_frequent(parts, frequent_parts), inner_pairs(lexicon)))
 
     @F.arrow_udf(PARTS)
@@ -239,8 +239,10 @@ def encode_texts(docs: DataFrame, lexicon: Lexicon, text_col: str = "text", freq
         return pa.StructArray.from_arrays(lists, ["ids", "others"])
 
     left_out = {"ids"} if keep_text else {"ids", text_col.lower()}
-    rows = docs.select(F.struct(F.lit(0).alias("_"), *[docs[f"`{c}`"] for c in docs.columns if c.lower() not in left_out]).alias("row"),
-                       F.unhex(F.md5(text)).alias("text_id"), known_ids(text).alias("parts"))
+    docs.select(F.struct(F.lit(0).alias("_"), *[docs[f"`{c}`"] for c in docs.columns if c.lower() not in left_out]).alias("row"),
+                       F.unhex(F.md5(text)).alias("text_id"), known_ids(text).alias("parts")).write.parquet(f"{run}/rows")
+    known.unpersist()
+    rows = spark.read.parquet(f"{run}/rows")
     rare = rows.select("text_id", F.posexplode("parts.others").alias("at", "label")).distinct().join(parts, "label")
     rare = rare.groupBy("text_id").agg(F.sort_array(F.collect_list(F.struct("at", "ids"))).alias("rare"))
     whole = F.flatten(F.transform("parts.ids", lambda i: F.when(i < 0, F.get("rare.ids", -i - 1)).otherwise(F.array(i))))
