@@ -1,9 +1,9 @@
 """Warehouse load, stored views and dimensions over a lake folder.
 
-The fact table is partitioned by day and a load rewrites only the days it changes, rebuilt in
-a staging folder first so a plan never overwrites the path it reads. Views and dimensions are
-small and published whole as snapshots (``payrisk.sources.lake``): a new version is written
-and registered only after it is complete, so readers never see a half-written view.
+The fact table is partitioned by day and a load rewrites only the days it changes. Views and
+dimensions are small and written whole. All are versioned (``payrisk.sources.lake``): new versions go to
+new folders, and one catalog commit names the folder of every changed day and view, so readers see a load
+whole or not at all.
 """
 
 from __future__ import annotations
@@ -45,13 +45,12 @@ def facts_from_lake(spark: SparkSession, lake_dir: str, now=None) -> DataFrame:
     return flagged.select(*schemas.FACT_COLUMNS)
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+FACT_TABLE = "fct_transactions"
+
+
+def read_facts(spark: SparkSession, warehouse_root: str) -> DataFrame:
+    """The transaction facts as of the last load that finished; none before the first."""
+    return lake.read_partitions(spark, warehouse_root, FACT_TABLE, schemas.FACTS, lake.partition_paths(spark, warehouse_root, FACT_TABLE))
 
 
 def daily_load(spark: SparkSession, silver: DataFrame, chargebacks: DataFrame, merchants: DataFrame,
@@ -59,45 +58,39 @@ def daily_load(spark: SparkSession, silver: DataFrame, chargebacks: DataFrame, m
     """Rerunnable load: stage -> insert unseen ids -> flag charged-back ones -> rewrite only the
     day partitions that changed -> refresh the three views. Returns the fact table.
 
-    The fact table is partitioned by ``transaction_date``. A load touches only the days that
-    receive new transactions or newly charged-back ones: finding the latter scans three
-    columns of the table, and the changed days are rebuilt in a staging folder, swapped in by
-    dynamic partition overwrite only after every step succeeded, the views' included; the views
-    then become current together. A rerun with the same inputs
-    finds no changed day and writes nothing. Rows rejected by staging are stored with their
+    Days change that receive new transactions or newly charged-back ones; three columns of the table
+    tell which. They are written to new folders, as are the views, and become current together in one
+    catalog commit at the very end: a load that dies before leaves readers the old facts and views. A
+    rerun with the same inputs finds no changed day. Rows rejected by staging are stored with their
     reason under the load's as-of date.
     """
     root = warehouse_root.rstrip("/")
-    facts_path = f"{root}/fct_transactions"
     staged, rejected = warehouse.stage_transactions(silver)
     rejected.withColumn("load_date", F.lit(as_of).cast("date")).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("load_date") \
         .parquet(f"{root}/staging_rejects")
-    target = _existing(spark, facts_path)
-    target = target.select(*schemas.FACT_COLUMNS) if target is not None else None
-    inserted = warehouse.append_new(target, staged, now=now, unique_keys=True) \
-        .select(*schemas.FACT_COLUMNS)
-    merged = inserted if target is None else target.unionByName(inserted)
-    flagged = warehouse.apply_chargebacks(merged, chargebacks)
-    changed_days = flagged.filter(F.col("_touched")).select("transaction_date") \
-        .unionByName(inserted.select("transaction_date")).distinct()
-    changed = flagged if target is None else flagged.join(changed_days, "transaction_date", "left_semi")
-    staging = f"{root}/_staging/{uuid.uuid4().hex[:12]}"
-    changed.select(*schemas.FACT_COLUMNS).write.parquet(staging)
-    rebuilt = spark.read.parquet(staging)
-
-    views = []
+    current = lake.partition_paths(spark, root, FACT_TABLE)
+    target = lake.read_partitions(spark, root, FACT_TABLE, schemas.FACTS, current)
+    new_rows = f"{root}/_staging/{uuid.uuid4().hex[:12]}"
+    warehouse.append_new(target if current else None, staged, now=now, unique_keys=True) \
+        .select(*schemas.FACT_COLUMNS).write.parquet(new_rows)
+    inserted = spark.read.schema(schemas.FACTS).parquet(new_rows)
+    charged_back = target.filter("not chargeback_flag").select("transaction_id", "transaction_date").join(
+        chargebacks.select("transaction_id"), "transaction_id", "left_semi")
+    # At most a row for each day of history.
+    days = [r[0] for r in inserted.select("transaction_date").union(charged_back.select("transaction_date")).distinct().collect()]
+
+    entries = []
+    if days:
+        merged = target.filter(F.col("transaction_date").isin(days)).unionByName(inserted)
+        entries = lake.write_partition_versions(warehouse.apply_chargebacks(merged, chargebacks).select(*schemas.FACT_COLUMNS),
+                                                root, FACT_TABLE, "transaction_date")
     if refresh:
-        # The views are complete before any fact day changes, so a failure leaves the old facts.
-        unchanged = None if target is None else target.join(
-            rebuilt.select("transaction_date").distinct(), "transaction_date", "left_anti")
-        after = rebuilt if unchanged is None else rebuilt.unionByName(unchanged)
-        views = write_views(after, chargebacks, merchants, root, as_of)
-    if target is None or not rebuilt.isEmpty():
-        lake.write_table(rebuilt, facts_path, partition_by=("transaction_date",), dynamic=True)
-    if views:
-        lake.register_versions(spark, root, views)
-    return spark.read.parquet(facts_path).select(*schemas.FACT_COLUMNS)
+        after = lake.read_partitions(spark, root, FACT_TABLE, schemas.FACTS, current | {name: path for name, _, path in entries})
+        entries += write_views(after, chargebacks, merchants, root, as_of)
+    if entries:
+        lake.register_versions(spark, root, entries)
+    return read_facts(spark, root)
 
 
 def write_views(facts: DataFrame, chargebacks: DataFrame, merchants: DataFrame, warehouse_root: str,

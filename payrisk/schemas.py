@@ -91,6 +91,7 @@ FACT_COLUMNS = ("transaction_id", "transaction_ts", "transaction_date", "merchan
                 "amount_usd", "currency_code", "transaction_type", "channel", "country_code",
                 "fraud_score", "fraud_decision", "is_fraudulent", "chargeback_flag",
                 "processing_latency_ms", "ingestion_ts")
+FACTS = T.StructType([STAGING[name] if name in STAGING.fieldNames() else T.StructField(name, B) for name in FACT_COLUMNS])
 
 # Known table names in a lake folder and their declared schemas.
 TABLES = {

@@ -11,6 +11,7 @@ import datetime as _dt
 import posixpath
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,6 +98,31 @@ def register_versions(spark: SparkSession, root: str, versions: list[tuple[str,
         .write.mode("append").parquet(f"{root.rstrip('/')}/{CATALOG}")
 
 
+def write_partition_versions(df: DataFrame, root: str, name: str, column: str) -> list[tuple[str, str, str]]:
+    """Write ``df`` as new versions of single partitions of table ``name``: an entry for each value of
+    ``column``. Readers see them, all at once, after ``register_versions``."""
+    _, version, path = write_version(df, root, name, (column,))
+    values = df.sparkSession.read.parquet(path).select(F.col(column).cast("string").alias("v")).distinct().collect()
+    return [(f"{name}/{column}={row['v']}", version, f"{path}/{column}={row['v']}") for row in values]
+
+
+def partition_paths(spark: SparkSession, root: str, name: str) -> dict[str, str]:
+    """The current folder of each partition of a table that is versioned by partition."""
+    catalog = _catalog(spark, root)
+    if catalog is None:
+        return {}
+    rows = catalog.filter(F.startswith("table", F.lit(f"{name}/"))).groupBy("table").agg(F.max_by("path", "version").alias("path"))
+    return {row["table"]: row["path"] for row in rows.collect()}
+
+
+def read_partitions(spark: SparkSession, root: str, name: str, schema: T.StructType, paths: dict[str, str]) -> DataFrame:
+    """The rows of the given partitions. Filters on the partition column choose folders."""
+    if not paths:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema).option("basePath", f"{root.rstrip('/')}/{name}")
+    return reader.parquet(*paths.values()).select(*schema.fieldNames())
+
+
 def publish_snapshot(df: DataFrame, root: str, name: str, partition_by: tuple = ()) -> str:
     """Write ``df`` as a new version of table ``name``, register it and return its path."""
     version = write_version(df, root, name, partition_by)
@@ -104,14 +130,20 @@ def publish_snapshot(df: DataFrame, root: str, name: str, partition_by: tuple =
     return version[2]
 
 
-def snapshot_path(spark: SparkSession, root: str, name: str) -> str | None:
-    root = root.rstrip("/")
+def _catalog(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        cat = spark.read.parquet(f"{root}/{CATALOG}")
-    except Exception:
+        return spark.read.parquet(f"{root.rstrip('/')}/{CATALOG}")
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def snapshot_path(spark: SparkSession, root: str, name: str) -> str | None:
+    catalog = _catalog(spark, root)
+    if catalog is None:
         return None
-    row = cat.filter(F.col("table") == name).agg(F.max_by("path", "version").alias("p")).first()
-    return row["p"] if row else None
+    return catalog.filter(F.col("table") == name).agg(F.max_by("path", "version")).first()[0]
 
 
 def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:

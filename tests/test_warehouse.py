@@ -138,7 +138,7 @@ def test_incremental_load_rewrites_only_changed_days(spark, sf01, tmp_path):
     early = cleaning.bronze_to_silver(bronze.filter(F.col("landed_at") < F.lit("2024-04-01").cast("timestamp")))
     warehouse_jobs.daily_load(spark, early, cbs.limit(0), merchants, out, refresh=False)
     first = {r["transaction_id"]: r["ingestion_ts"] for r in
-             spark.read.parquet(f"{out}/fct_transactions").select("transaction_id", "ingestion_ts").collect()}
+             warehouse_jobs.read_facts(spark, out).select("transaction_id", "ingestion_ts").collect()}
     facts = warehouse_jobs.daily_load(spark, warehouse_jobs.load_silver(spark, sf01), cbs, merchants, out,
                                       refresh=False)
     cols = [c for c in facts.columns if c != "ingestion_ts"]
@@ -174,15 +174,40 @@ def test_failing_views_leave_the_old_facts(spark, sf01, tmp_path, monkeypatch):
     silver = warehouse_jobs.load_silver(spark, sf01).filter("transaction_date >= '2024-06-20'")
     cbs, merchants = lake.read_table(spark, sf01, "chargebacks"), lake.read_table(spark, sf01, "merchants")
     warehouse_jobs.daily_load(spark, silver.filter("transaction_date < '2024-06-25'"), cbs.limit(0), merchants, out)
-    read = lambda: sorted(map(tuple, spark.read.parquet(f"{out}/fct_transactions").select("transaction_id", "chargeback_flag").collect()))
+    read = lambda: sorted(map(tuple, warehouse_jobs.read_facts(spark, out).select("transaction_id", "chargeback_flag").collect()))
     before, view = read(), lake.snapshot_path(spark, out, "mv_daily_kpis")
 
     def fail(*args):
         raise RuntimeError("no space left")
-    with monkeypatch.context() as patch:
-        patch.setattr(warehouse_jobs.warehouse, "mv_daily_kpis", fail)
-        with pytest.raises(RuntimeError, match="no space left"):
-            warehouse_jobs.daily_load(spark, silver, cbs, merchants, out)
-    assert read() == before and lake.snapshot_path(spark, out, "mv_daily_kpis") == view
+    # While the views are built, once the new days are written, and right before all becomes current.
+    for module, step in ((warehouse_jobs.warehouse, "mv_daily_kpis"), (warehouse_jobs, "write_views"), (lake, "register_versions")):
+        with monkeypatch.context() as patch:
+            patch.setattr(module, step, fail)
+            with pytest.raises(RuntimeError, match="no space left"):
+                warehouse_jobs.daily_load(spark, silver, cbs, merchants, out)
+        assert read() == before and lake.snapshot_path(spark, out, "mv_daily_kpis") == view
     warehouse_jobs.daily_load(spark, silver, cbs, merchants, out)
     assert len(read()) == silver.count() and lake.snapshot_path(spark, out, "mv_daily_kpis") != view
+
+
+def test_a_load_commits_days_and_views_once_and_reads_changed_days_only(spark, sf01, tmp_path):
+    out, lake = str(tmp_path / "wh"), warehouse_jobs.lake
+    silver = warehouse_jobs.load_silver(spark, sf01).filter("transaction_date >= '2024-06-25'")
+    cbs, merchants = lake.read_table(spark, sf01, "chargebacks"), lake.read_table(spark, sf01, "merchants")
+    commits = lambda: len(list((tmp_path / "wh" / lake.CATALOG).glob("*.parquet")))
+    warehouse_jobs.daily_load(spark, silver.filter("transaction_date < '2024-06-28'"), cbs, merchants, out)
+    days = lake.partition_paths(spark, out, "fct_transactions")
+    assert commits() == 1 and len(days) == 3
+    warehouse_jobs.daily_load(spark, silver, cbs, merchants, out)
+    later = lake.partition_paths(spark, out, "fct_transactions")
+    assert commits() == 2 and len(later) == 6 and days.items() <= later.items()
+    one_day = warehouse_jobs.read_facts(spark, out).filter("transaction_date = '2024-06-29'")
+    assert len(one_day.inputFiles()) > 0 and "PartitionFilters: [isnotnull(transaction_date" in one_day._jdf.queryExecution().toString()
+
+
+def test_views_refresh_and_dimensions_reload(spark, sf01, tmp_path):
+    out = str(tmp_path / "wh")
+    counts = {r["view_name"]: r["row_count"] for r in warehouse_jobs.refresh_views(spark, sf01, out).collect()}
+    assert counts == {name: warehouse_jobs.lake.read_snapshot(spark, out, name).count() for name in warehouse_jobs.VIEWS} and all(counts.values())
+    first, second = (warehouse_jobs.reload_dimension(spark, sf01, out).collect() for _ in range(2))
+    assert sorted(first) == sorted(second) == sorted(warehouse_jobs.lake.read_table(spark, sf01, "card_bins").collect())
