@@ -20,34 +20,38 @@ def _now(now) -> Column:
 PARSED_TS = "_parsed_ts"
 
 
-def _keep_order(key: str, parsed: str = PARSED_TS) -> Column:
-    """Sort key of the copy to keep, followed by the whole row (nulls last) as the final
-    tie-break, so that the choice never depends on arrival order and a complete copy wins.
-    The parsed event time travels in the struct so it is computed once per row."""
-    rest = [c for c in BRONZE_OUTPUT if c != key]
-    ts = F.col(parsed)
-    return F.struct(
-        ts.isNull().alias("_k1"), ts.alias(parsed), F.col("landed_at").alias("_k3"),
-        F.col("amount_usd").isNull().alias("_k4"), F.col("amount_usd").alias("_k5"),
-        *[part for c in rest for part in (F.col(c).isNull().alias(f"_n_{c}"), F.col(c))],
-    )
+MISSING = "_missing"
+
+
+def _bit(name: str) -> int:
+    return 1 << (len(BRONZE_OUTPUT) - 1 - BRONZE_OUTPUT.index(name))
+
 
+def _ordered_row(key: str, columns: tuple) -> Column:
+    """The order keys of a copy, then its values: the least of these structs is the copy to keep."""
+    missing = F.lit(0)
+    for c in BRONZE_OUTPUT:
+        missing = missing + F.when(F.col(c).isNull(), _bit(c)).otherwise(0)
+    rest = [c for c in BRONZE_OUTPUT if c in columns and c not in (key, "landed_at", "amount_usd")]
+    return F.struct(F.col(PARSED_TS).isNull().alias("_unparsed"), PARSED_TS, "landed_at", F.col("amount_usd").isNull().alias("_no_amount"),
+                    "amount_usd", missing.alias(MISSING), *rest)
 
-def deduplicate(bronze: DataFrame, key: str = "transaction_id", keep_parsed: bool = False) -> DataFrame:
+
+def deduplicate(bronze: DataFrame, key: str = "transaction_id", keep_parsed: bool = False, columns: tuple = BRONZE_OUTPUT) -> DataFrame:
     """One row per ``key``: the copy with the earliest parsed event time (unparseable last),
-    then the earliest ``landed_at``, then the lowest amount (nulls last).
+    then the earliest ``landed_at``, then the lowest amount (nulls last), then the most complete one.
 
     Written as ``min(struct(order keys, row))`` per key rather than a ranking window: the
     aggregate combines map-side, so a hot key (e.g. all null ids, or a replayed batch) is
-    reduced before the shuffle instead of landing whole in one task. With ``keep_parsed``
-    the parsed event time is returned as ``_parsed_ts`` for the next steps.
+    reduced before the shuffle instead of landing whole in one task. Only ``columns`` travel with the
+    order keys; which columns of the copy are null fits one number. With ``keep_parsed`` that number
+    and the parsed event time are returned as ``_missing`` and ``_parsed_ts`` for the next steps.
     """
-    rest = [c for c in BRONZE_OUTPUT if c != key]
     parsed = bronze.withColumn(PARSED_TS, parse_event_time("transaction_ts"))
-    kept = parsed.groupBy(key).agg(F.min(_keep_order(key)).alias("_r"))
-    extra = [F.col(f"_r.{PARSED_TS}").alias(PARSED_TS)] if keep_parsed else []
-    out = kept.select(key, *[F.col(f"_r.{c}").alias(c) for c in rest], *extra)
-    return out.select(*BRONZE_OUTPUT, *([PARSED_TS] if keep_parsed else []))
+    kept = parsed.groupBy(key).agg(F.min(_ordered_row(key, columns)).alias("_r"))
+    wanted = [c for c in BRONZE_OUTPUT if c in columns]
+    return kept.select(*[F.col(key) if c == key else F.col(f"_r.{c}").alias(c)
+                         for c in [*wanted, *([PARSED_TS, MISSING] if keep_parsed else [])]])
 
 
 def required_present(fields: tuple = schemas.REQUIRED_FIELDS) -> Column:
@@ -63,27 +67,29 @@ def split_required(bronze: DataFrame, fields: tuple = schemas.REQUIRED_FIELDS) -
     return bronze.select(*BRONZE_OUTPUT).withColumn("is_valid", required_present(fields))
 
 
-def silver_valid(parsed_ts: str = PARSED_TS) -> Column:
-    """Validation used by the silver job: required fields present and event time parseable."""
-    fields = tuple(f for f in schemas.REQUIRED_FIELDS if f != "transaction_ts")
-    return required_present(fields) & F.col(parsed_ts).isNotNull()
+def silver_valid() -> Column:
+    """Validation of deduplicated rows: required fields present and event time parseable."""
+    required = sum(_bit(f) for f in schemas.REQUIRED_FIELDS if f != "transaction_ts")
+    # The id is named too, so that rows without one needn't be read where only valid ones are wanted.
+    return F.col("transaction_id").isNotNull() & (F.col(MISSING).bitwiseAND(F.lit(required)) == 0) & F.col(PARSED_TS).isNotNull()
 
 
 def cast_and_clean(df: DataFrame, now=None, keep_landed_at: bool = True) -> DataFrame:
     """Type and tidy raw rows: parse time, derive the UTC date, normalise channel and
     currency, floor negative amounts at 0 (NaN and null stay), default latency to 0.
-    A ``_parsed_ts`` column, when present, is used instead of parsing again."""
+    A ``_parsed_ts`` column, when present, is used instead of parsing again. Columns that the rows
+    lack are lacking in the result."""
     ts = F.col(PARSED_TS) if PARSED_TS in df.columns else parse_event_time("transaction_ts")
     amount = F.col("amount_usd")
-    out = df.withColumns({
-        "transaction_ts": ts,
+    tidy = {
         "channel": normalise_channel("channel"),
         "currency_code": F.coalesce(F.col("currency_code"), F.lit("USD")),
         "amount_usd": F.when(amount < 0, F.lit(0.0)).otherwise(amount),
         "processing_latency_ms": F.coalesce(F.col("processing_latency_ms"), F.lit(0)),
-    })
+    }
+    out = df.withColumns({"transaction_ts": ts} | {name: column for name, column in tidy.items() if name in df.columns})
     out = out.withColumns({"transaction_date": F.to_date("transaction_ts"), "ingestion_ts": _now(now)})
-    cols = list(schemas.SILVER_COLUMNS)
+    cols = [c for c in schemas.SILVER_COLUMNS if c in out.columns]
     if keep_landed_at:
         cols.insert(cols.index("transaction_date"), "landed_at")
     return out.select(*cols)
@@ -93,12 +99,12 @@ def cast_and_clean(df: DataFrame, now=None, keep_landed_at: bool = True) -> Data
 class SilverBuild:
     """The frames of one bronze -> silver run (all lazy)."""
 
-    deduplicated: DataFrame   # bronze columns + landed_at + _parsed_ts + _valid
+    deduplicated: DataFrame   # bronze columns + landed_at + _parsed_ts + _missing + _valid
     silver: DataFrame
     quarantine: DataFrame     # deduplicated rows that failed validation, unmodified
 
 
-def build_silver(bronze: DataFrame, now=None, validate_first: bool = False) -> SilverBuild:
+def build_silver(bronze: DataFrame, now=None, validate_first: bool = False, columns: tuple = BRONZE_OUTPUT) -> SilverBuild:
     """Deduplicate -> validate -> clean.
 
     With ``validate_first`` invalid copies are dropped before deduplication so a bad copy can
@@ -107,7 +113,7 @@ def build_silver(bronze: DataFrame, now=None, validate_first: bool = False) -> S
     src = bronze.select(*BRONZE_OUTPUT)
     if validate_first:
         src = src.filter(silver_valid_inline())
-    dedup = deduplicate(src, keep_parsed=True).withColumn("_valid", silver_valid())
+    dedup = deduplicate(src, keep_parsed=True, columns=columns).withColumn("_valid", silver_valid())
     return SilverBuild(dedup, silver_from_deduplicated(dedup, now), quarantine_from_deduplicated(dedup))
 
 
@@ -116,7 +122,7 @@ def silver_from_deduplicated(dedup: DataFrame, now=None) -> DataFrame:
 
 
 def quarantine_from_deduplicated(dedup: DataFrame) -> DataFrame:
-    return dedup.filter(~F.col("_valid")).select(*BRONZE_OUTPUT)
+    return dedup.filter(~F.col("_valid")).select(*[c for c in BRONZE_OUTPUT if c in dedup.columns])
 
 
 def silver_valid_inline() -> Column:
@@ -124,9 +130,13 @@ def silver_valid_inline() -> Column:
     return required_present(fields) & parse_event_time("transaction_ts").isNotNull()
 
 
-def bronze_to_silver(bronze: DataFrame, now=None) -> DataFrame:
-    """Silver transactions: one cleaned row per surviving transaction id."""
-    return build_silver(bronze, now=now).silver
+def bronze_to_silver(bronze: DataFrame, now=None, columns: tuple = BRONZE_OUTPUT) -> DataFrame:
+    """Silver transactions: one cleaned row per surviving transaction id.
+
+    Name the ``columns`` needed where those are few: others aren't moved. The id and times are
+    always there.
+    """
+    return build_silver(bronze, now=now, columns=("transaction_id", *columns)).silver
 
 
 def stage_counts(bronze: DataFrame) -> DataFrame:
@@ -136,11 +146,9 @@ def stage_counts(bronze: DataFrame) -> DataFrame:
     every stage count.
     """
     parsed = bronze.withColumn(PARSED_TS, parse_event_time("transaction_ts"))
-    per_key = parsed.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("copies"),
-                                                   F.min(_keep_order("transaction_id")).alias("_r"))
-    valid = (F.col(f"_r.{PARSED_TS}").isNotNull() & F.col("transaction_id").isNotNull()
-             & F.col("_r.merchant_id").isNotNull() & F.col("_r.card_token").isNotNull()
-             & F.col("_r.amount_usd").isNotNull())
+    per_key = parsed.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("copies"), F.min(_ordered_row("transaction_id", ())).alias("_r"))
+    valid = F.col("_valid")
+    per_key = per_key.select("transaction_id", "copies", f"_r.{PARSED_TS}", f"_r.{MISSING}").withColumn("_valid", silver_valid())
     counts = per_key.agg(
         F.sum("copies").cast("bigint").alias("bronze_rows"),
         F.count(F.lit(1)).alias("deduplicated_rows"),

@@ -203,10 +203,11 @@ def threshold_sweep(silver: DataFrame, thresholds=DEFAULT_THRESHOLDS) -> DataFra
 
 # ---- approximate statistics --------------------------------------------------------------
 
-def approx_unique_cards(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct cards per merchant (mergeable, fixed memory)."""
+def approx_unique_cards(silver: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct cards per merchant (mergeable, fixed memory): within 1 of the true
+    number for small merchants, within about 1% for large ones."""
     return silver.groupBy("merchant_id").agg(
-        F.approx_count_distinct("card_token", rsd).cast("bigint").alias("approx_unique_cards"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("card_token", log_buckets)).cast("bigint").alias("approx_unique_cards"))
 
 
 def approx_latency_quantiles(silver: DataFrame, accuracy: int = 10000) -> DataFrame:

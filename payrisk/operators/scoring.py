@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from payrisk import schemas
 from payrisk.functions import decision_for, parse_event_time, rule_score
 from payrisk.rules import SCORING, WAREHOUSE, ScoringRules
 
@@ -53,6 +55,43 @@ def payload_map(text: Column) -> Column:
     return F.get(F.transform(F.array(pair), lambda p: F.when(F.size(p) == 2, F.get(p, F.lit(0)))), F.lit(0))
 
 
+def converted(text: Column, dtype: T.DataType) -> Column:
+    """A JSON value, given as text, in its declared type; null if it isn't one.
+
+    Numbers may be written as text, whole numbers also as 12.0. Text takes any single value.
+    """
+    number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    if isinstance(dtype, T.StringType):
+        return F.when(F.json_object_keys(text).isNull() & F.json_array_length(text).isNull(), text)
+    if isinstance(dtype, T.TimestampType):
+        return parse_event_time(text)
+    if isinstance(dtype, T.BooleanType):
+        return F.when(text.rlike(r"(?i)^\s*(true|false)\s*\z"), text.try_cast("boolean"))
+    if isinstance(dtype, T.IntegerType):
+        return F.when(number == F.rint(number), number.try_cast("int"))
+    return number
+
+
+def converts(obj: Column, declared: dict) -> Column:
+    """Whether every declared value of a JSON map that isn't null converts to its type."""
+    fits = F.lit(True)
+    for name, dtype in declared.items():
+        fits = fits & (obj[name].isNull() | converted(obj[name], dtype).isNotNull())
+    return fits
+
+
+def typed_records(texts: DataFrame, declared: dict) -> DataFrame:
+    """The declared columns of each JSON text in column ``text``, and ``corrupt_text``.
+
+    A text that isn't one JSON object, or holds a value that doesn't convert, is kept as it came in
+    ``corrupt_text``; its columns are null. Keys that aren't declared are dropped.
+    """
+    parsed = texts.select("text", payload_map(F.col("text")).alias("_obj"))
+    readable = parsed.withColumn("_ok", F.col("_obj").isNotNull() & converts(F.col("_obj"), declared))
+    return readable.select(*[F.when(F.col("_ok"), converted(F.col("_obj")[name], dtype)).alias(name) for name, dtype in declared.items()],
+                           F.when(~F.col("_ok"), F.col("text")).alias("corrupt_text"))
+
+
 def decode_columns(data: Column, is_base64: Column, text: Column, obj: Column) -> dict:
     """Decoded columns of one record from its raw ``data`` and the already computed base64
     check, text and JSON map (each computed once per record by the caller)."""
@@ -226,26 +265,12 @@ def conform_schema(decoded: DataFrame, declared: dict | None = None) -> DataFram
     declared field holds a non-null value that does not convert to its type (numbers written
     as JSON text convert; "12,50" does not; objects and arrays are not scalars).
     """
-    from pyspark.sql import types as T
-    from payrisk import schemas
     declared = declared or schemas.EVENT_PAYLOAD_TYPES
     rows = with_payload(decoded.select("batch_id", "sequence_number", "partition_key", "data",
                                        "arrival_ts")).filter(F.col("_obj").isNotNull())
     keys = F.map_keys("_obj")
     names = F.array(*[F.lit(n) for n in declared])
     unknown = F.array_sort(F.array_except(keys, names))
-    errors = []
-    for name, dtype in declared.items():
-        v = F.col("_obj")[name]
-        if isinstance(dtype, T.StringType):
-            bad = F.json_object_keys(v).isNotNull() | F.json_array_length(v).isNotNull()
-        elif isinstance(dtype, T.TimestampType):
-            bad = parse_event_time(v).isNull()
-        else:
-            bad = v.try_cast(dtype).isNull()
-        errors.append(v.isNotNull() & bad)
-    type_error = F.lit(False)
-    for e in errors:
-        type_error = type_error | F.coalesce(e, F.lit(False))
+    type_error = ~converts(F.col("_obj"), declared)
     return rows.select("batch_id", "sequence_number", unknown.alias("unknown_fields"),
                        type_error.alias("type_error"), "partition_key", "data", "arrival_ts")

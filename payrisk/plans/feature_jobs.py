@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.operators import features, gold
-from payrisk.plans.gold_jobs import MERCHANT_RISK_PROFILES_SQL
+from payrisk.plans.gold_jobs import MERCHANT_RISK_PROFILES_SQL, PROFILE_COLUMNS
 from payrisk.plans.silver_jobs import SILVER_CTES, load_silver, read_silver, run_bronze_to_silver
 from payrisk.session import new_run_dir
 from payrisk.sources import lake
@@ -21,40 +21,40 @@ def _lake(spark, lake_dir, name):
 
 
 def enrich_transactions(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return features.enrich_transactions(load_silver(spark, lake_dir), _lake(spark, lake_dir, "merchants"),
+    return features.enrich_transactions(load_silver(spark, lake_dir, columns=("merchant_id", "amount_usd", "is_fraudulent")), _lake(spark, lake_dir, "merchants"),
                                         _lake(spark, lake_dir, "chargebacks"))
 
 
 def velocity_features(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return features.velocity_features(load_silver(spark, lake_dir))
+    return features.velocity_features(load_silver(spark, lake_dir, columns=("card_token",)))
 
 
 def rolling_merchant_risk(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return features.rolling_merchant_risk(load_silver(spark, lake_dir))
+    return features.rolling_merchant_risk(load_silver(spark, lake_dir, columns=("merchant_id", "card_token", "amount_usd", "is_fraudulent")))
 
 
 def fraud_by_card_bin(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return features.fraud_by_card_bin(load_silver(spark, lake_dir), _lake(spark, lake_dir, "card_bins"))
+    return features.fraud_by_card_bin(load_silver(spark, lake_dir, columns=("merchant_id", "card_token", "channel", "amount_usd", "is_fraudulent", "fraud_score")), _lake(spark, lake_dir, "card_bins"))
 
 
 def match_chargebacks(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return features.match_chargebacks(_lake(spark, lake_dir, "chargebacks"), load_silver(spark, lake_dir))
+    return features.match_chargebacks(_lake(spark, lake_dir, "chargebacks"), load_silver(spark, lake_dir, columns=("merchant_id", "amount_usd")))
 
 
 def threshold_sweep(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return features.threshold_sweep(load_silver(spark, lake_dir))
+    return features.threshold_sweep(load_silver(spark, lake_dir, columns=("fraud_score", "is_fraudulent")))
 
 
 def approx_unique_cards(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return features.approx_unique_cards(load_silver(spark, lake_dir))
+    return features.approx_unique_cards(load_silver(spark, lake_dir, columns=("merchant_id", "card_token")))
 
 
 def approx_latency_quantiles(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return features.approx_latency_quantiles(load_silver(spark, lake_dir))
+    return features.approx_latency_quantiles(load_silver(spark, lake_dir, columns=("processing_latency_ms",)))
 
 
 def tier_drift(spark: SparkSession, lake_dir: str) -> DataFrame:
-    profiles = gold.merchant_risk_profiles(load_silver(spark, lake_dir))
+    profiles = gold.merchant_risk_profiles(load_silver(spark, lake_dir, columns=PROFILE_COLUMNS))
     return features.tier_drift(profiles, _lake(spark, lake_dir, "merchants"))
 
 
@@ -171,7 +171,7 @@ def merchant_tier_at_transaction(spark: SparkSession, lake_dir: str) -> DataFram
     taken from the versioned merchant dimension built from the snapshot and change feed."""
     from payrisk.operators import warehouse
     dim = warehouse.scd2_merge(_lake(spark, lake_dir, "merchants"), _lake(spark, lake_dir, "merchant_updates"))
-    return features.merchant_version_at_transaction(load_silver(spark, lake_dir), dim)
+    return features.merchant_version_at_transaction(load_silver(spark, lake_dir, columns=("merchant_id",)), dim)
 
 
 # Versioned dimension in DuckDB: the snapshot row plus the last update per merchant and date,
@@ -218,7 +218,7 @@ FROM silver s LEFT JOIN versions v ON s.merchant_id = v.merchant_id
 
 def merchant_chargeback_rate_daily(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Point-in-time chargeback rate per merchant and day (chargebacks by filing date)."""
-    return features.merchant_chargeback_rate_daily(load_silver(spark, lake_dir),
+    return features.merchant_chargeback_rate_daily(load_silver(spark, lake_dir, columns=("merchant_id",)),
                                                    _lake(spark, lake_dir, "chargebacks"))
 
 

@@ -12,6 +12,10 @@ from payrisk.sources import lake
 
 GOLD_TABLES = ("fraud_summary_daily", "merchant_risk_profiles", "kpi_daily")
 
+# The transaction columns that each table is made of.
+KPI_COLUMNS = ("amount_usd", "is_fraudulent", "fraud_score", "processing_latency_ms")
+PROFILE_COLUMNS = ("merchant_id", "card_token", "amount_usd", "is_fraudulent", "fraud_score")
+
 
 def _stored(spark: SparkSession, table: DataFrame, name: str, out_dir: str | None) -> DataFrame:
     """Overwrite a gold table and return what was written."""
@@ -21,23 +25,23 @@ def _stored(spark: SparkSession, table: DataFrame, name: str, out_dir: str | Non
 
 
 def fraud_summary_daily(spark: SparkSession, lake_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _stored(spark, gold.fraud_summary_daily(load_silver(spark, lake_dir)), "fraud_summary_daily", out_dir)
+    return _stored(spark, gold.fraud_summary_daily(load_silver(spark, lake_dir, columns=("merchant_id", "channel", "amount_usd", "is_fraudulent", "fraud_score", "fraud_decision", "processing_latency_ms"))), "fraud_summary_daily", out_dir)
 
 
 def merchant_risk_profiles(spark: SparkSession, lake_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _stored(spark, gold.merchant_risk_profiles(load_silver(spark, lake_dir)), "merchant_risk_profiles", out_dir)
+    return _stored(spark, gold.merchant_risk_profiles(load_silver(spark, lake_dir, columns=PROFILE_COLUMNS)), "merchant_risk_profiles", out_dir)
 
 
 def kpi_daily(spark: SparkSession, lake_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _stored(spark, gold.kpi_daily(load_silver(spark, lake_dir)), "kpi_daily", out_dir)
+    return _stored(spark, gold.kpi_daily(load_silver(spark, lake_dir, columns=KPI_COLUMNS)), "kpi_daily", out_dir)
 
 
 def kpi_overview(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return gold.kpi_overview(gold.kpi_daily(load_silver(spark, lake_dir)))
+    return gold.kpi_overview(gold.kpi_daily(load_silver(spark, lake_dir, columns=KPI_COLUMNS)))
 
 
 def label_profile(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return gold.label_profile(load_silver(spark, lake_dir))
+    return gold.label_profile(load_silver(spark, lake_dir, columns=("amount_usd", "is_fraudulent")))
 
 
 def build_gold(silver: DataFrame, gold_root: str) -> DataFrame:

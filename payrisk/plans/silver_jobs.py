@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk import schemas
-from payrisk.operators import cleaning
+from payrisk.operators import cleaning, scoring
 from payrisk.session import new_run_dir
 from payrisk.sources import lake
 
@@ -17,9 +18,9 @@ def load_bronze(spark: SparkSession, lake_dir: str) -> DataFrame:
     return lake.read_table(spark, lake_dir, "card_txns")
 
 
-def load_silver(spark: SparkSession, lake_dir: str, now=None) -> DataFrame:
-    """Silver computed on the fly from the landed bronze table (lazy)."""
-    return cleaning.bronze_to_silver(load_bronze(spark, lake_dir), now=now)
+def load_silver(spark: SparkSession, lake_dir: str, now=None, columns: tuple = cleaning.BRONZE_OUTPUT) -> DataFrame:
+    """Silver computed on the fly from the landed bronze table (lazy), with the ``columns`` needed."""
+    return cleaning.bronze_to_silver(load_bronze(spark, lake_dir), now=now, columns=columns)
 
 
 def dedup_transactions(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -94,14 +95,33 @@ def write_stage_counts(spark: SparkSession, counts: dict, path: str) -> None:
 
 def bronze_to_silver(spark: SparkSession, lake_dir: str, out_dir: str | None = None,
                      bronze_format: str = "parquet") -> DataFrame:
-    """Run the silver job into ``out_dir`` (a fresh run folder by default) and return silver."""
+    """Run the silver job into ``out_dir`` (a fresh run folder by default) and return silver.
+
+    JSON lines that can't be read are stored as text under ``unreadable``.
+    """
     out_dir = out_dir or new_run_dir(spark, "bronze_to_silver")
-    bronze = lake.read_bronze(spark, lake.table_path(lake_dir, "card_txns"), bronze_format)
+    path = lake.table_path(lake_dir, "card_txns")
+    bronze = lake.read_bronze(spark, path, bronze_format)
+    if bronze_format == "json":
+        write_quarantine(lake.read_delivered_json(spark, path).filter("corrupt_text is not null").select("corrupt_text"),
+                         f"{out_dir}/unreadable")
     run = run_bronze_to_silver(spark, bronze, f"{out_dir}/silver", f"{out_dir}/quarantine")
     write_stage_counts(spark, run.counts, f"{out_dir}/stage_counts")
     return read_silver(spark, run.silver_path)
 
 
+def ingest_delivered_records(texts: DataFrame, out_dir: str) -> DataFrame:
+    """Add delivered JSON records (column ``text``) to the bronze table in ``out_dir``, and the text of those
+    that can't be read to its quarantine; returns what this call added."""
+    spark = texts.sparkSession
+    work = f"{out_dir}/_delivered/{uuid.uuid4().hex[:12]}"  # read once for both tables
+    scoring.typed_records(texts, dict(schemas.BRONZE_FIELDS)).write.parquet(work)
+    records = spark.read.parquet(work)
+    records.filter("corrupt_text is null").drop("corrupt_text").write.mode("append").parquet(f"{out_dir}/bronze")
+    records.filter("corrupt_text is not null").select("corrupt_text").write.mode("append").parquet(f"{out_dir}/quarantine")
+    return records
+
+
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.schema(schemas.SILVER).parquet(path)
     return df.select(*schemas.SILVER_COLUMNS)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payrisk import schemas
+from payrisk.operators.scoring import typed_records
 
 
 def table_path(lake_dir: str, name: str) -> str:
@@ -33,17 +34,22 @@ def read_table(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:
 def read_bronze(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read landed bronze transactions, Parquet or the JSON lines written by stream delivery.
 
-    JSON lines that do not parse become all-null rows except for ``landed_at`` when present,
-    which keeps the count of delivered messages intact for the stage report.
+    JSON lines that can't be read become all-null rows, which keeps the count of delivered messages
+    intact for the stage report; ``read_delivered_json`` keeps their text.
     """
     if fmt == "parquet":
         return spark.read.schema(schemas.LANDED_BRONZE).parquet(path)
     if fmt == "json":
-        return (spark.read.schema(schemas.LANDED_BRONZE).option("mode", "PERMISSIVE")
-                .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]").json(path))
+        return read_delivered_json(spark, path).drop("corrupt_text")
     raise ValueError(f"unsupported bronze format: {fmt}")
 
 
+def read_delivered_json(spark: SparkSession, path: str) -> DataFrame:
+    """Landed bronze rows from JSON lines, with the text of each line that can't be read in ``corrupt_text``."""
+    declared = {field.name: field.dataType for field in schemas.LANDED_BRONZE}
+    return typed_records(spark.read.text(path).withColumnRenamed("value", "text"), declared)
+
+
 def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None
                  ) -> DataFrame:
     """Read a Parquet table as a file stream: a folder, or one file through a name filter."""

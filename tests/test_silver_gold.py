@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,3 +57,33 @@ def test_silver_written_by_day_replaces_only_present_days(spark, sf01, tmp_path)
     after = silver_jobs.read_silver(spark, silver_path)
     assert sorted(after.filter(other_days).select("transaction_id", "ingestion_ts").collect()) == before
     assert after.count() == total
+
+
+def test_kpis_move_only_their_columns(spark, sf01):
+    """What the rows bring to the first shuffle: no card, merchant, channel, currency or country."""
+    spark.conf.set("spark.sql.debug.maxToStringFields", 200)
+    kpi = gold_jobs.gold.kpi_daily(silver_jobs.load_silver(spark, sf01, columns=gold_jobs.KPI_COLUMNS))
+    plan = kpi._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+    aggregate = next(line for line in plan.splitlines() if "partial_min(" in line)
+    moved = re.sub(r"isnull\(\w+#\d+\)", "", aggregate)  # which values are null takes one number
+    assert "fraud_score" in moved and not any(c in moved for c in ("card_token", "merchant_id", "channel", "currency_code", "country_code"))
+
+
+def test_the_most_complete_of_equal_copies_stays(spark):
+    """The copies are made up for the test."""
+    columns = silver_jobs.cleaning.BRONZE_OUTPUT
+    row = dict.fromkeys(columns) | {"transaction_id": "a", "transaction_ts": "2024-06-01T10:00:00Z", "amount_usd": 5.0}
+    rows = [row | {"channel": "pos"}, row | {"merchant_id": "M"}, row, row | {"merchant_id": "M", "country_code": "US"}]
+    bronze = spark.createDataFrame(rows, silver_jobs.schemas.LANDED_BRONZE)
+    kept = silver_jobs.cleaning.deduplicate(bronze).collect()
+    assert [(r["merchant_id"], r["country_code"], r["channel"]) for r in kept] == [("M", "US", None)]
+    narrow = silver_jobs.cleaning.deduplicate(bronze, columns=("transaction_id", "country_code")).collect()
+    assert [tuple(r) for r in narrow] == [("a", "US")]
+
+
+def test_clean_transactions_keeps_every_row_and_tidies_it(spark, sf01):
+    raw, clean = silver_jobs.load_bronze(spark, sf01), silver_jobs.clean_transactions(spark, sf01)
+    assert clean.count() == raw.count()
+    wrong = "channel != lower(trim(channel)) or currency_code is null or amount_usd < 0 or processing_latency_ms is null or transaction_date != to_date(transaction_ts)"
+    assert clean.filter(wrong).count() == 0 and clean.filter("amount_usd is null").count() == raw.filter("amount_usd is null").count()
