@@ -48,44 +48,32 @@ def enrich_transactions(silver: DataFrame, merchants: DataFrame, chargebacks: Da
 
 # ---- card velocity -----------------------------------------------------------------------
 
-def velocity_features(silver: DataFrame, chunk_days: int = 28) -> DataFrame:
+def velocity_features(silver: DataFrame, block_minutes: int = 60) -> DataFrame:
     """Transactions of the same card in the trailing 1 h, 24 h and 7 days, (t - w, t], the row
     itself and rows at the same instant included.
 
-    A single card can carry a large share of traffic (a test card, an empty token), so the
-    window is not partitioned by card alone: time is cut into ``chunk_days`` chunks and each
-    row is also copied, as context only, into the next chunk when it lies within the longest
-    window of that chunk's start. Every chunk then holds all rows its own rows can see, and
-    a hot card spreads over as many tasks as it has chunks.
+    A row adds one to each count at its time and takes it back when it leaves the window, so a count is a
+    running sum: linear, where a sliding frame would be counted anew for each row. The sum has two levels,
+    because a single card can carry a large share of traffic (a test card, an empty token): the changes of
+    each block of time are totalled and the totals summed over the card's earlier blocks; within a block
+    the changes are summed on their own.
     """
-    longest = max(h for _, h in VELOCITY_WINDOWS) * MICROS_PER_HOUR
-    chunk = chunk_days * 24 * MICROS_PER_HOUR
-    if chunk < longest:
-        raise ValueError("chunk must be at least as long as the longest window")
-    rows = silver.select("transaction_id", "card_token", "transaction_ts",
-                         F.unix_micros("transaction_ts").alias("_t"))
-    home = F.floor(F.col("_t") / chunk)
-    in_tail = F.col("_t") >= (home + 1) * chunk - longest
-    # One pass: each row lands in its own chunk and, when near the chunk's end, also (as
-    # context only) in the next one.
-    both = rows.select("*", home.alias("_home"),
-                       F.explode(F.when(in_tail, F.array(home, home + 1)).otherwise(F.array(home)))
-                       .alias("_chunk"))
-    both = both.withColumn("_own", F.col("_chunk") == F.col("_home")).drop("_home")
-    # A row adds one to each count at its time and takes it back when it leaves the window, so a
-    # count is a running sum: linear, where a sliding frame would be counted anew for each row.
+    names = [name for name, _ in VELOCITY_WINDOWS]
     change = lambda after, own, *deltas: F.struct(
-        (F.col("_t") + after * MICROS_PER_HOUR).alias("at"), own.alias("own"),
-        *[F.lit(d).alias(name) for (name, _), d in zip(VELOCITY_WINDOWS, deltas, strict=True)])
-    changes = F.array(change(0, F.col("_own"), *[1] * len(VELOCITY_WINDOWS)), *[
-        change(hours, F.lit(False), *[-int(name == other) for other, _ in VELOCITY_WINDOWS])
-        for name, hours in VELOCITY_WINDOWS])
-    steps = both.repartition("card_token", "_chunk").select(
-        "transaction_id", "card_token", "transaction_ts", "_chunk", F.explode(changes).alias("_c"))
-    w = Window.partitionBy("card_token", "_chunk").orderBy("_c.at")  # includes all changes of the same instant
-    out = steps.select("transaction_id", "card_token", "transaction_ts", F.col("_c.own").alias("_own"),
-                       *[F.sum(f"_c.{name}").over(w).alias(name) for name, _ in VELOCITY_WINDOWS])
-    return out.filter("_own").drop("_own")
+        (F.unix_micros("transaction_ts") + after * MICROS_PER_HOUR).alias("at"), F.lit(own).alias("own"),
+        *[F.lit(d).alias(name) for name, d in zip(names, deltas, strict=True)])
+    changes = F.array(change(0, True, *[1] * len(names)), *[
+        change(hours, False, *[-int(name == other) for other in names]) for name, hours in VELOCITY_WINDOWS])
+    steps = silver.select("transaction_id", "card_token", "transaction_ts", F.inline(changes)).withColumn(
+        "block", F.floor(F.col("at") / (block_minutes * 60 * 1_000_000)))
+    earlier = Window.partitionBy("card_token").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = steps.groupBy("card_token", "block").agg(*[F.sum(n).alias(n) for n in names]).select(
+        "card_token", "block", *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"{n}_before") for n in names])
+    within = Window.partitionBy("card_token", "block").orderBy("at")  # includes all changes of the same instant
+    summed = steps.select("transaction_id", "card_token", "transaction_ts", "block", "own", *[F.sum(n).over(within).alias(n) for n in names])
+    same = F.col("s.card_token").eqNullSafe(F.col("c.card_token")) & (F.col("s.block") == F.col("c.block"))
+    return summed.filter("own").alias("s").join(carried.alias("c"), same).select(
+        "transaction_id", "s.card_token", "transaction_ts", *[(F.col(n) + F.col(f"{n}_before")).alias(n) for n in names])
 
 
 # ---- rolling merchant risk ---------------------------------------------------------------

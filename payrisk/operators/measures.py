@@ -229,3 +229,33 @@ def chargeback_outcomes_by_reason(chargebacks: DataFrame) -> DataFrame:
     return out.withColumn("win_rate", safe_ratio(F.col("won"), F.col("won") + F.col("lost"))) \
         .select("reason_code", "chargebacks", "won", "lost", "open", "won_amount", "lost_amount",
                 "win_rate", "avg_days_to_resolution")
+
+
+def dashboard_cards(overview: DataFrame, trends: DataFrame, kpis: DataFrame) -> DataFrame:
+    """``dashboard, card, value``: the headline numbers of the three dashboards, from their stored views.
+
+    Ratios divide sums and are 0 without a divisor. A missing average adds nothing to a weighted one, but
+    its weight counts.
+    """
+    total = lambda name: F.coalesce(F.sum(name).cast("double"), F.lit(0.0))
+    ratio = lambda above, below: safe_ratio(F.sum(above), F.sum(below))
+    weighted = lambda name, weight: safe_ratio(F.sum(F.col(name) * F.col(weight)), F.sum(weight))
+    dashboards = {
+        "fraud_operations": (overview, {
+            "total_transactions": total("total_transactions"), "total_volume": total("total_volume"),
+            "high_risk_rate": ratio("high_risk_count", "total_transactions"), "chargeback_rate": ratio("chargeback_volume", "total_volume")}),
+        "chargebacks": (trends, {
+            "total_chargebacks": total("chargeback_count"), "chargeback_amount": total("chargeback_amount"),
+            "avg_days_to_file": weighted("avg_days_to_file", "chargeback_count")}),
+        "executive": (kpis, {
+            "total_transactions": total("total_transactions"), "total_volume": total("total_volume"),
+            "detection_rate": ratio("fraud_count", "total_transactions"), "fraud_rate": ratio("fraud_count", "total_transactions"),
+            "avg_latency_ms": weighted("avg_latency_ms", "total_transactions")}),
+    }
+    cards = None
+    for dashboard, (view, values) in dashboards.items():
+        row = view.agg(*[value.alias(card) for card, value in values.items()])
+        part = row.select(F.inline(F.array(*[F.struct(F.lit(dashboard).alias("dashboard"), F.lit(card).alias("card"), F.col(card).alias("value"))
+                                             for card in values])))
+        cards = part if cards is None else cards.union(part)
+    return cards

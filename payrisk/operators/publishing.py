@@ -34,11 +34,13 @@ def encode_events(df: DataFrame, key: str = "merchant_id", order_by: tuple = ("t
         payload.alias("payload"), F.struct(*[F.col(c) for c in order_by]).alias("_order"))
 
 
-def publish_ordered(messages: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write messages so that each key's messages sit in one partition in source order, the
-    way a keyed stream keeps per-key order."""
-    n = partitions or messages.sparkSession.sparkContext.defaultParallelism
-    (messages.repartition(n, "partition_key").sortWithinPartitions("partition_key", "_order")
+def publish_ordered(messages: DataFrame, path: str) -> None:
+    """Write messages in order of key and source order, file after file.
+
+    A key's messages keep their order, the way a keyed stream keeps it, and a busy key spans as many
+    neighbouring files as it fills. Read the files by name to replay them.
+    """
+    (messages.repartitionByRange("partition_key", "_order").sortWithinPartitions("partition_key", "_order")
      .write.mode("overwrite").parquet(path))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 
 from payrisk import schemas
 from payrisk.functions import safe_ratio
-from payrisk.rules import GOLD, WAREHOUSE
+from payrisk.rules import GOLD, SCORING, WAREHOUSE
 
 AMOUNT_TYPE = T.DecimalType(12, 2)
 SCORE_TYPE = T.DecimalType(5, 4)
@@ -106,6 +106,44 @@ def dedup_chargebacks(chargebacks: DataFrame, latest: bool = False) -> DataFrame
         .select("chargeback_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
+CHARGEBACK_TEXT_LIMITS = (("chargeback_id", 36), ("transaction_id", 36), ("reason_code", 10), ("status", 20))
+
+
+def stage_chargebacks(chargebacks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(staged, rejected)``: deliveries in the typed fact shape, one per chargeback, the first received.
+
+    A delivery whose values don't fit is rejected, with ``reject_reason``, and doesn't stand in the way of
+    a later one.
+    """
+    amount = F.col("amount_usd").try_cast(AMOUNT_TYPE)
+    problems = [F.when(F.col("amount_usd").isNotNull() & amount.isNull(), "amount_usd does not fit decimal(12,2)"),
+                *[F.when(F.length(name) > limit, f"{name} longer than {limit} characters") for name, limit in CHARGEBACK_TEXT_LIMITS]]
+    checked = chargebacks.withColumn("reject_reason", F.concat_ws("; ", *problems))
+    order = ["received_at", "chargeback_date", "transaction_id", "reason_code", "amount_usd", "status", "resolution_date", "days_to_file"]
+    row = F.struct(*[part for c in order for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    first = checked.filter("reject_reason = ''").groupBy("chargeback_id").agg(F.min(row).alias("r")).select("chargeback_id", "r.*")
+    staged = first.withColumn("amount_usd", amount).select(*[c for c in schemas.CHARGEBACK_FACTS.fieldNames() if c != "ingestion_ts"])
+    return staged, checked.filter("reject_reason != ''")
+
+
+def stage_alerts(decisions: DataFrame, threshold: float = SCORING.hold_at) -> tuple[DataFrame, DataFrame]:
+    """``(staged, rejected)``: alerts in the typed fact shape, one per transaction, the first to arrive.
+
+    Analysts' columns start out null. An alert without arrival time or with too long an id is rejected,
+    with ``reject_reason``.
+    """
+    raised = decisions.filter((F.col("transaction_id") != "unknown") & (F.col("fraud_score") >= threshold)).withColumn(
+        "reject_reason", F.concat_ws("; ", F.when(F.col("arrival_ts").isNull(), "no arrival time"),
+                                     F.when(F.length("transaction_id") > 36, "transaction_id longer than 36 characters")))
+    first = raised.filter("reject_reason = ''").groupBy("transaction_id").agg(
+        F.min(F.struct("arrival_ts", (-F.col("fraud_score")).alias("falling"))).alias("r"))
+    values = {"alert_id": F.md5("transaction_id"), "transaction_id": F.col("transaction_id"), "alert_ts": F.col("r.arrival_ts"),
+              "fraud_score": -F.col("r.falling"), "alert_threshold": F.lit(threshold)}
+    staged = first.select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+                            for f in schemas.ALERT_FACTS if f.name != "ingestion_ts"])
+    return staged, raised.filter("reject_reason != ''").select("transaction_id", "fraud_score", "arrival_ts", "reject_reason")
+
+
 # ---- stored views ------------------------------------------------------------------------
 
 def _since(as_of, days: int) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.operators import measures, warehouse
 from payrisk.plans.warehouse_jobs import (CHARGEBACK_TRENDS_CTES, DAILY_KPIS_CTES, DEFAULT_AS_OF,
-                                         FRAUD_OVERVIEW_CTES, facts_from_lake)
+                                         FRAUD_OVERVIEW_CTES, VIEWS, facts_from_lake, refresh_views)
+from payrisk.session import new_run_dir
 from payrisk.sources import lake
 
 
@@ -100,6 +101,18 @@ def chargeback_outcomes_by_reason(spark: SparkSession, lake_dir: str) -> DataFra
         warehouse.dedup_chargebacks(lake.read_table(spark, lake_dir, "chargebacks"), latest=True))
 
 
+def stored_dashboard_cards(spark: SparkSession, warehouse_root: str) -> DataFrame:
+    """The headline cards of a warehouse, from its views as they were last stored."""
+    return measures.dashboard_cards(*[lake.read_snapshot(spark, warehouse_root, view) for view in VIEWS])
+
+
+def dashboard_cards(spark: SparkSession, lake_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load a lake into a warehouse, refresh its views, and fill the cards from them."""
+    out_dir = out_dir or new_run_dir(spark, "dashboards")
+    refresh_views(spark, lake_dir, out_dir)
+    return stored_dashboard_cards(spark, out_dir)
+
+
 # ---- expected-result SQL (DuckDB dialect) for the tests ---------------------------------------
 
 OVERVIEW_TOTALS_SQL = "WITH " + FRAUD_OVERVIEW_CTES + """

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk import schemas
-from payrisk.operators import warehouse
+from payrisk.operators import scoring, warehouse
 from payrisk.plans.silver_jobs import SILVER_CTES, load_silver
 from payrisk.session import new_run_dir
 from payrisk.sources import lake
@@ -216,6 +216,42 @@ def append_to_facts(spark: SparkSession, facts_path: str, staged: DataFrame, now
     return inserted
 
 
+def load_new_facts(staged: DataFrame, rejected: DataFrame, warehouse_root: str, table: str, schema, key: str, now=None) -> DataFrame:
+    """Add the staged rows whose key the fact table lacks; returns the whole table.
+
+    Rows that are there already stay as they are, with whatever has been entered since. Each load stores its
+    rejected rows under its own time.
+    """
+    spark, path = staged.sparkSession, f"{warehouse_root.rstrip('/')}/{table}"
+    target = lake.read_existing(spark, path, schema)
+    if target is None:
+        target = spark.createDataFrame([], schema)
+        target.write.parquet(path)
+    fresh = warehouse.append_new(target, staged, key=key, now=now, unique_keys=True,
+                                 defaults={"ingestion_ts": F.current_timestamp() if now is None else F.lit(now).cast("timestamp")})
+    # Written aside first: an append must not read the table that it writes.
+    work = f"{warehouse_root.rstrip('/')}/_staging/{uuid.uuid4().hex[:12]}"
+    fresh.select(*schema.fieldNames()).write.parquet(work)
+    spark.read.schema(schema).parquet(work).write.mode("append").parquet(path)
+    rejected.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(f"{path}_rejects")
+    return spark.read.schema(schema).parquet(path)
+
+
+def load_chargeback_facts(spark: SparkSession, lake_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the chargeback feed into its fact table, each chargeback once."""
+    staged, rejected = warehouse.stage_chargebacks(lake.read_table(spark, lake_dir, "chargebacks"))
+    return load_new_facts(staged, rejected, out_dir or new_run_dir(spark, "chargeback-facts"), "fct_chargebacks",
+                          schemas.CHARGEBACK_FACTS, "chargeback_id")
+
+
+def load_alert_facts(spark: SparkSession, lake_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the delivered events and load their alerts into the table that analysts review."""
+    decoded = scoring.decode_events(lake.read_table(spark, lake_dir, "stream_batches"))
+    staged, rejected = warehouse.stage_alerts(scoring.decision_records(decoded, lake.read_table(spark, lake_dir, "merchants")))
+    return load_new_facts(staged, rejected, out_dir or new_run_dir(spark, "alert-facts"), "fct_fraud_alerts",
+                          schemas.ALERT_FACTS, "transaction_id")
+
+
 # ---- expected-result SQL (DuckDB dialect) for the tests ---------------------------------------
 # Decimal staging rounds the double's shortest decimal text half up, as Spark's cast does.
 

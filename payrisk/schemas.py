@@ -93,6 +93,15 @@ FACT_COLUMNS = ("transaction_id", "transaction_ts", "transaction_date", "merchan
                 "processing_latency_ms", "ingestion_ts")
 FACTS = T.StructType([STAGING[name] if name in STAGING.fieldNames() else T.StructField(name, B) for name in FACT_COLUMNS])
 
+CHARGEBACK_FACTS = _struct(
+    ("chargeback_id", S), ("transaction_id", S), ("chargeback_date", DT), ("reason_code", S),
+    ("amount_usd", T.DecimalType(12, 2)), ("status", S), ("resolution_date", DT), ("days_to_file", I), ("ingestion_ts", TS),
+)
+ALERT_FACTS = _struct(
+    ("alert_id", S), ("transaction_id", S), ("alert_ts", TS), ("fraud_score", T.DecimalType(5, 4)),
+    ("alert_threshold", T.DecimalType(5, 4)), ("analyst_action", S), ("review_ts", TS), ("resolution", S), ("ingestion_ts", TS),
+)
+
 # Known table names in a lake folder and their declared schemas.
 TABLES = {
     "card_txns": LANDED_BRONZE,

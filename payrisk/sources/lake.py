@@ -136,15 +136,20 @@ def publish_snapshot(df: DataFrame, root: str, name: str, partition_by: tuple =
     return version[2]
 
 
-def _catalog(spark: SparkSession, root: str) -> DataFrame | None:
+def read_existing(spark: SparkSession, path: str, schema: T.StructType | str | None = None, **options) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there."""
     try:
-        return spark.read.parquet(f"{root.rstrip('/')}/{CATALOG}")
+        return (spark.read if schema is None else spark.read.schema(schema)).options(**options).parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
 
+def _catalog(spark: SparkSession, root: str) -> DataFrame | None:
+    return read_existing(spark, f"{root.rstrip('/')}/{CATALOG}")
+
+
 def snapshot_path(spark: SparkSession, root: str, name: str) -> str | None:
     catalog = _catalog(spark, root)
     if catalog is None:

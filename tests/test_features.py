@@ -30,8 +30,8 @@ def test_reprocess_late_window_equals_full_recompute(spark, sf01):
 
 def test_velocity_chunks_do_not_change_counts(spark, sf01):
     silver = feature_jobs.load_silver(spark, sf01)
-    a = features.velocity_features(silver, chunk_days=7).orderBy("transaction_id").collect()
-    b = features.velocity_features(silver, chunk_days=400).orderBy("transaction_id").collect()
+    a = features.velocity_features(silver, block_minutes=5).orderBy("transaction_id").collect()
+    b = features.velocity_features(silver, block_minutes=600_000).orderBy("transaction_id").collect()
     assert a == b
 
 

@@ -1,11 +1,12 @@
 import json
 import math
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from payrisk import schemas
-from payrisk.operators import quality
+from payrisk.operators import publishing, quality
 from payrisk.plans import (daily_run, gold_jobs, maintenance_jobs, model_jobs, quality_jobs,
                            silver_jobs)
 from payrisk.sources import lake
@@ -145,6 +146,25 @@ def test_seed_profiles_round_rates(spark, sf01):
                 assert p[c] == pytest.approx(round(r[c], 6), abs=1e-12)
 
 
+def test_a_busy_merchant_spans_neighbouring_files_in_order(spark, tmp_path):
+    """The messages are made up for the test: two in three belong to one merchant."""
+    rows = spark.range(30_000).select(F.concat(F.lit("t"), "id").alias("transaction_id"), F.when(F.col("id") % 3 > 0, F.lit("HOT")).otherwise(
+        F.concat(F.lit("M"), (F.col("id") % 50).cast("string"))).alias("merchant_id"), F.timestamp_seconds(F.col("id") * 7919 % 30_011).alias("transaction_ts"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        publishing.publish_ordered(publishing.encode_events(rows.repartition(5)), str(tmp_path / "messages"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files, replayed = sorted((tmp_path / "messages").glob("*.parquet")), []
+    holds = []
+    for file in files:
+        table = pq.read_table(file)
+        holds.append("HOT" in table["partition_key"].to_pylist())
+        replayed += [(key, order["transaction_ts"]) for key, order in zip(table["partition_key"].to_pylist(), table["_order"].to_pylist())]
+    assert sum(holds) > 2 and "10" not in "".join(str(int(h)) for h in holds).strip("0")
+    assert replayed == sorted(replayed) and len(replayed) == 30_000
+
+
 def test_conform_schema_flags(spark, sf01):
     got = {(r["batch_id"], r["sequence_number"]): r for r in maintenance_jobs.conform_schema(spark, sf01).collect()}
     assert any("merchant_note" in r["unknown_fields"] for r in got.values())

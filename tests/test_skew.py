@@ -47,3 +47,11 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_exact_under_skew(spark, skewed_lake, query, sql):
     assert_same(query(spark, skewed_lake), sql, skewed_lake)
+
+
+def test_a_single_card_spreads_over_time_blocks(spark):
+    """One card makes a payment every second, and at one instant five thousand of them."""
+    at = F.timestamp_seconds(F.when(F.col("id") < 15_000, F.col("id")).otherwise(20_000))
+    rows = spark.range(20_000).select(F.col("id").cast("string").alias("transaction_id"), F.lit("hot").alias("card_token"), at.alias("transaction_ts"))
+    counts = {int(r["transaction_id"]): (r["txn_count_1h"], r["txn_count_7d"]) for r in feature_jobs.features.velocity_features(rows).collect()}
+    assert counts == {i: (min(i + 1, 3600), i + 1) if i < 15_000 else (5000, 20_000) for i in range(20_000)}
