@@ -1,8 +1,8 @@
 """Exact text deduplication by progressive refinement.
 
-Two texts can only be equal if their lengths are, then the hashes of their first characters, then
-the hashes of their whole content. Lengths and prefix hashes are counted in one pass over narrow
-rows; the whole content is hashed only where both have company.
+Two texts can only be equal if their lengths are, then the hashes of their first characters, then the
+hashes of their whole content. Each step looks only at what the step before left in company, and only
+counts travel between them: the full content is hashed where it lies.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.llm.text import filled, with_outputs
+from payrisk.session import new_run_dir
 
 PREFIX_CHARS = 256
 
@@ -19,17 +20,23 @@ def _keyed(docs: DataFrame, text_col: str) -> DataFrame:
     """The documents as one struct column ``row`` plus ``text_key``, which is equal for equal texts
     only.
 
-    The key of a text alone in its length and prefix is that pair; any other key is the hash of the
-    whole text.
+    The key of a text alone in its length is that length, of one alone in length and prefix that pair; any
+    other key is the hash of the whole text.
     """
+    spark, run = docs.sparkSession, new_run_dir(docs.sparkSession, "exact-copies")
     text = filled(F.col(f"row.`{text_col}`"))
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row")).withColumns(
-        {"text_bytes": F.octet_length(text), "prefix": F.xxhash64(F.substring(text, 1, PREFIX_CHARS))})
-    shared = (rows.groupBy("text_bytes", "prefix").count().filter("count > 1")
-              .select("text_bytes", "prefix", F.lit(True).alias("has_company")))
-    alone = F.concat_ws("-", "text_bytes", "prefix")
-    return rows.join(shared, ["text_bytes", "prefix"], "left").select(
-        "row", F.when(F.col("has_company"), F.sha2(text, 256)).otherwise(alone).alias("text_key"))
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row")).withColumn("text_bytes", F.octet_length(text))
+
+    def in_company(known: DataFrame, keys: list[str]) -> DataFrame:
+        """Written, so that Spark knows the table's true size when it picks the join."""
+        known.groupBy(*keys).count().filter("count > 1").select(*keys, F.lit(True).alias(f"shares_{keys[-1]}")).write.parquet(f"{run}/{keys[-1]}")
+        return spark.read.parquet(f"{run}/{keys[-1]}")
+
+    by_length = rows.join(in_company(rows, ["text_bytes"]), "text_bytes", "left").withColumn(
+        "prefix", F.when(F.col("shares_text_bytes"), F.xxhash64(F.substring(text, 1, PREFIX_CHARS))))
+    shared = in_company(by_length.filter("prefix is not null"), ["text_bytes", "prefix"])
+    return by_length.join(shared, ["text_bytes", "prefix"], "left").select(
+        "row", F.when(F.col("shares_prefix"), F.sha2(text, 256)).otherwise(F.concat_ws("-", "text_bytes", "prefix")).alias("text_key"))
 
 
 def mark_exact_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
@@ -40,7 +47,8 @@ def mark_exact_copies(docs: DataFrame, text_col: str = "text", id_col: str = "do
     a null id is the smallest. Rows that repeat both text and id are all marked kept, because
     nothing tells them apart; ``drop_exact_copies`` returns one of them. Input columns named like an
     output give way to it. An empty table gives an empty result. ``outputs`` adds further columns,
-    as expressions over the input columns.
+    as expressions over the input columns; one named like the text takes its place, and the text isn't
+    moved.
     """
     keyed = _keyed(docs, text_col)
     groups = keyed.groupBy("text_key").agg(F.max(f"row.`{id_col}`").alias("keep_id"),
@@ -58,7 +66,8 @@ def mark_exact_copies(docs: DataFrame, text_col: str = "text", id_col: str = "do
 
 
 def drop_exact_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """One row for each distinct text, the one with the largest id, with the input's columns.
+    """One row for each distinct text, the one with the largest id, with the input's columns. Where that id
+    repeats with the text, any one of its rows stays.
 
     Copies collapse before the shuffle, so a text that fills a third of the table costs no task more
     than any other.

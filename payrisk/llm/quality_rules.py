@@ -16,7 +16,8 @@ from payrisk.session import new_run_dir
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-MAX_HOST_FAILURE = 0.8
+#: A host of which more than half must be expected to fail is no source of good documents.
+MAX_HOST_FAILURE = 0.5
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 

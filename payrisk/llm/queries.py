@@ -20,7 +20,7 @@ def exact_copies(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Which documents are exact copies, and which copy of each text stays."""
     docs = read_table(spark, lake_dir, "documents").select("doc_id", "text")
     marked = exact_dedup.mark_exact_copies(
-        docs, outputs={"text_sha256": F.sha2(filled(F.col("text")), 256)})
+        docs, outputs={"text_sha256": F.sha2(filled(F.col("text")), 256), "text": F.lit(None)})
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 

@@ -1,6 +1,7 @@
 import random
 import re
 
+from payrisk.llm import queries
 from payrisk.llm.quality_rules import judge_hosts, measure_documents
 
 
@@ -41,3 +42,14 @@ def test_empty_table_and_single_host(spark):
     assert judge_hosts(measure_documents(empty)).count() == 0
     one = spark.createDataFrame([("a", False)] * 3, "source string, base_failed boolean")
     assert [r["kept"] for r in judge_hosts(one).collect()] == [True] * 3
+
+
+def test_good_documents_of_a_bad_host_go(spark, tmp_path):
+    """The documents are made up: hardly any of a spam host is long enough; every fifth of the others isn't."""
+    good, bad = " ".join(f"word{i}" for i in range(80)), "too short"
+    rows = [(i, f"site{i % 10}", bad if i % 50 < 10 else good) for i in range(500)]
+    rows += [(1000 + i, "spam", good if i % 10 == 0 else bad) for i in range(200)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    judged = queries.document_quality(spark, str(tmp_path)).collect()
+    assert not any(r["kept"] for r in judged if r["doc_id"] >= 1000) and sum(not r["base_failed"] for r in judged if r["doc_id"] >= 1000) == 20
+    assert all(r["kept"] != r["base_failed"] for r in judged if r["doc_id"] < 1000)
