@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk import schemas
@@ -139,6 +139,27 @@ def bronze_to_silver(bronze: DataFrame, now=None, columns: tuple = BRONZE_OUTPUT
     return build_silver(bronze, now=now, columns=("transaction_id", *columns)).silver
 
 
+def silver_at_first_run(bronze: DataFrame, run_hour: int = 2, now=None, columns: tuple = BRONZE_OUTPUT) -> DataFrame:
+    """Each day's silver as the first run for that day saw it, at ``run_hour`` (UTC) of the next day.
+
+    A run sees only what had landed, so copies of a transaction compete only with copies that had landed too.
+    The best copy has the earliest event time. So a transaction belongs to a day's run if a copy of that day had
+    landed and none of an earlier day: each transaction is first reduced to a row for each day it names.
+    """
+    day = F.to_date(PARSED_TS)
+    run_at = lambda date: F.date_add(date, 1).cast("timestamp") + F.make_dt_interval(hours=F.lit(run_hour))
+    parsed = bronze.withColumn(PARSED_TS, parse_event_time("transaction_ts")).filter(
+        F.col("transaction_id").isNotNull() & F.col(PARSED_TS).isNotNull())
+    seen = F.when(F.col("landed_at") < run_at(day), _ordered_row("transaction_id", columns))
+    days = parsed.groupBy("transaction_id", day.alias("_day")).agg(F.min("landed_at").alias("_landed"), F.min(seen).alias("_r"))
+    earlier = Window.partitionBy("transaction_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    first = days.withColumn("_earlier", F.min("_landed").over(earlier)).filter(
+        F.col("_r").isNotNull() & (F.col("_earlier").isNull() | (F.col("_earlier") >= run_at(F.col("_day")))))
+    kept = [c for c in BRONZE_OUTPUT if c in columns and c != "transaction_id"]
+    copies = first.select("transaction_id", *[F.col(f"_r.{c}").alias(c) for c in [*kept, PARSED_TS, MISSING]])
+    return silver_from_deduplicated(copies.withColumn("_valid", silver_valid()), now)
+
+
 def stage_counts(bronze: DataFrame) -> DataFrame:
     """Bronze, deduplicated, valid, quarantined and silver row counts in one pass.
 

@@ -88,6 +88,17 @@ def kpi_daily(silver: DataFrame, rules=GOLD) -> DataFrame:
     })
 
 
+def kpi_restatements(reported: DataFrame, current: DataFrame) -> DataFrame:
+    """Each day's main KPIs as first reported, next to the same day's KPIs now; 0 where a day lacks one."""
+    figures = {"transactions": "total_transactions", "volume": "total_volume", "fraud": "actual_fraud_count",
+               "detection_rate": "fraud_detection_rate"}
+    sides = [kpi.select("transaction_date", *[F.col(source).alias(f"{side}_{name}") for name, source in figures.items()])
+             for side, kpi in (("reported", reported), ("current", current))]
+    both = sides[0].join(sides[1], "transaction_date", "full")
+    return both.select("transaction_date", *[
+        F.coalesce(f"{side}_{name}", F.lit(0)).alias(f"{side}_{name}") for name in figures for side in ("reported", "current")])
+
+
 def kpi_overview(kpi: DataFrame) -> DataFrame:
     """Headline numbers over daily KPI rows; the rates are unweighted means of daily rates."""
     return kpi.agg(

@@ -3,7 +3,7 @@ decide, and keep decision records."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -222,6 +222,11 @@ DECISION_COLUMNS = ("transaction_id", "fraud_score", "decision", "merchant_id",
                     "channel", "scored_at", "expires_at")
 
 
+def severity(decision: Column) -> Column:
+    """0 for words that are no decision, then approved, held, declined."""
+    return F.when(decision == "declined", 3).when(decision == "held", 2).when(decision == "approved", 1).otherwise(0)
+
+
 def live_decisions(log: DataFrame, now) -> DataFrame:
     """Current decision per transaction from the decision write log.
 
@@ -230,8 +235,7 @@ def live_decisions(log: DataFrame, now) -> DataFrame:
     combinable aggregate, so a hot id ('unknown') is reduced map-side.
     """
     now_s = F.unix_seconds(F.lit(now).cast("timestamp"))
-    rank = F.when(F.col("decision") == "declined", 3).when(F.col("decision") == "held", 2) \
-        .when(F.col("decision") == "approved", 1).otherwise(0)
+    rank = severity(F.col("decision"))
     rest = [c for c in DECISION_COLUMNS if c != "transaction_id"]
     order = F.struct(parse_event_time("scored_at").alias("_t"), F.col("fraud_score").alias("_s"),
                      rank.alias("_d"), *[F.col(c) for c in rest])
@@ -240,6 +244,49 @@ def live_decisions(log: DataFrame, now) -> DataFrame:
     return out.filter(F.col("expires_at") > now_s)
 
 
+def decision_trail(log: DataFrame) -> DataFrame:
+    """Every decision ever stored for a transaction, in order, with the one it replaced.
+
+    Exact repeats count once. Steps are numbered within each day and moved on by the steps of earlier
+    days, so that an id which many records share ('unknown') spreads over its days.
+    """
+    order = ("scored_at", "fraud_score", "severity", "decision")
+    rows = log.select(*DECISION_COLUMNS).distinct().select(
+        "transaction_id", parse_event_time("scored_at").alias("scored_at"), "fraud_score",
+        severity(F.col("decision")).alias("severity"), "decision").withColumn("day", F.to_date("scored_at"))
+    by_day = Window.partitionBy("transaction_id").orderBy("day")
+    days = rows.groupBy("transaction_id", "day").agg(
+        F.count("*").alias("steps"), F.min("scored_at").alias("first_at"), F.max(F.struct(*order)).alias("last")).select(
+        F.col("transaction_id").alias("id"), F.col("day").alias("on"), F.lag("last.decision").over(by_day).alias("decision_before"),
+        F.lead("first_at").over(by_day).alias("next_at"),
+        F.coalesce(F.sum("steps").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("steps_before"))
+    within = Window.partitionBy("transaction_id", "day").orderBy(*order)
+    numbered = rows.withColumns({"at": F.row_number().over(within), "previous": F.lag("decision").over(within),
+                                 "next": F.lead("scored_at").over(within)})
+    same_day = F.col("transaction_id").eqNullSafe(F.col("id")) & F.col("day").eqNullSafe(F.col("on"))
+    previous = F.when(F.col("at") == 1, F.col("decision_before")).otherwise(F.col("previous"))
+    return numbered.join(days, same_day).select(
+        "transaction_id", (F.col("at") + F.col("steps_before")).cast("int").alias("step"), "scored_at", "fraud_score", "decision",
+        previous.alias("previous_decision"), F.coalesce(F.col("decision") != previous, F.lit(False)).alias("changed"),
+        F.coalesce("next", "next_at").alias("replaced_at"))
+
+
+def scoring_drift(log: DataFrame, merchants: DataFrame, rules: ScoringRules = SCORING) -> DataFrame:
+    """Per day, how the decisions that the live scorer stored differ from a batch rescore of the same inputs.
+
+    Exact repeats count once. A stored word that is no decision is neither stricter nor looser.
+    """
+    stored = log.select(*DECISION_COLUMNS).distinct().select(
+        F.to_date(parse_event_time("scored_at")).alias("scored_date"), "merchant_id", "channel", "amount_usd",
+        F.col("fraud_score").alias("stored_score"), severity(F.col("decision")).alias("stored_severity"))
+    rescored = score_columns(attach_merchant_risk(stored, merchants, rules), rules=rules)
+    known, now, then = F.col("stored_severity") > 0, severity(F.col("decision")), F.col("stored_severity")
+    gap = F.abs(F.col("score") - F.col("stored_score"))
+    return rescored.groupBy("scored_date").agg(
+        F.count("*").alias("decisions"), F.count_if(known & (now > then)).alias("stricter"), F.count_if(known & (now < then)).alias("looser"),
+        F.avg(gap).alias("mean_score_gap"), F.max(gap).alias("max_score_gap"))
+
+
 def fraud_alerts(scored: DataFrame, threshold: float = SCORING.hold_at) -> DataFrame:
     """Alert rows for scores at or above the review threshold, shaped for the alert fact."""
     return scored.filter(F.col("score") >= F.lit(threshold)).select(

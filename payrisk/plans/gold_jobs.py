@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.operators import gold
-from payrisk.plans.silver_jobs import SILVER_CTES, load_silver
+from payrisk.operators import cleaning, gold
+from payrisk.plans.silver_jobs import SILVER_CTES, load_bronze, load_silver
 from payrisk.session import new_run_dir
 from payrisk.sources import lake
 
@@ -36,6 +36,12 @@ def kpi_daily(spark: SparkSession, lake_dir: str, out_dir: str | None = None) ->
     return _stored(spark, gold.kpi_daily(load_silver(spark, lake_dir, columns=KPI_COLUMNS)), "kpi_daily", out_dir)
 
 
+def kpi_restatements(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """What late data changed in the figures that were reported for each day."""
+    first = cleaning.silver_at_first_run(load_bronze(spark, lake_dir), columns=KPI_COLUMNS)
+    return gold.kpi_restatements(gold.kpi_daily(first), gold.kpi_daily(load_silver(spark, lake_dir, columns=KPI_COLUMNS)))
+
+
 def kpi_overview(spark: SparkSession, lake_dir: str) -> DataFrame:
     return gold.kpi_overview(gold.kpi_daily(load_silver(spark, lake_dir, columns=KPI_COLUMNS)))
 

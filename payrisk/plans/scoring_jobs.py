@@ -55,6 +55,16 @@ def live_decisions(spark: SparkSession, lake_dir: str, now=DEFAULT_DECISIONS_NOW
     return scoring.live_decisions(lake.read_table(spark, lake_dir, "decision_log"), now)
 
 
+def decision_audit_trail(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """For compliance: all decisions on a transaction, expired ones included."""
+    return scoring.decision_trail(lake.read_table(spark, lake_dir, "decision_log"))
+
+
+def online_offline_drift(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Whether the live scorer and the batch rules still agree, day by day."""
+    return scoring.scoring_drift(lake.read_table(spark, lake_dir, "decision_log"), lake.read_table(spark, lake_dir, "merchants"))
+
+
 # ---- expected-result SQL (DuckDB dialect) for the tests ---------------------------------------
 
 def _d(x: float) -> str:
@@ -118,3 +128,29 @@ r AS (
     scored_at DESC, expires_at DESC) AS rn FROM p)
 SELECT transaction_id, fraud_score, decision, merchant_id, amount_usd, channel, scored_at, expires_at
 FROM r WHERE rn = 1 AND expires_at > 1717200000"""
+
+
+STORED_DECISIONS_CTE = r"""
+p AS (
+  SELECT DISTINCT *, CASE WHEN regexp_matches(scored_at,
+      '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|\+00:00)?$')
+    THEN TRY_CAST(replace(regexp_replace(scored_at, '(Z|\+00:00)$', ''), ' ', 'T') AS TIMESTAMP)
+    END AS t,
+    CASE decision WHEN 'declined' THEN 3 WHEN 'held' THEN 2 WHEN 'approved' THEN 1 ELSE 0 END AS d
+  FROM decision_log)"""
+
+DECISION_TRAIL_SQL = "WITH " + STORED_DECISIONS_CTE + """
+SELECT transaction_id, CAST(row_number() OVER w AS INTEGER) AS step, t AS scored_at, fraud_score, decision,
+  lag(decision) OVER w AS previous_decision, coalesce(decision <> lag(decision) OVER w, false) AS changed, lead(t) OVER w AS replaced_at
+FROM p WINDOW w AS (PARTITION BY transaction_id ORDER BY t NULLS FIRST, fraud_score, d, decision)"""
+
+SCORING_DRIFT_SQL = "WITH " + STORED_DECISIONS_CTE + """,
+risk AS (
+  SELECT p.*, coalesce(m.risk_tier, 'medium') AS risk_tier, coalesce(m.historical_fraud_rate, 0.03) AS rate
+  FROM p LEFT JOIN merchants m ON p.merchant_id = m.merchant_id),
+scored AS (SELECT *, """ + score_sql("risk_tier", "channel", "amount_usd", "rate") + """ AS score FROM risk),
+decided AS (SELECT *, CASE """ + decision_sql("score") + """ WHEN 'declined' THEN 3 WHEN 'held' THEN 2 ELSE 1 END AS batch FROM scored)
+SELECT CAST(t AS DATE) AS scored_date, count(*) AS decisions, count(*) FILTER (WHERE d > 0 AND batch > d) AS stricter,
+  count(*) FILTER (WHERE d > 0 AND batch < d) AS looser, avg(abs(score - fraud_score)) AS mean_score_gap,
+  max(abs(score - fraud_score)) AS max_score_gap
+FROM decided GROUP BY 1"""

@@ -156,3 +156,10 @@ def test_payloads_are_read_strictly(spark):
 def test_time_text_ends_where_the_time_ends(spark):
     parsed = spark.createDataFrame([("2024-01-01T00:00:00Z",), ("2024-01-01T00:00:00Z\n",), ("2024-01-01T00:00:00\n",)], "t string")
     assert [r["ok"] for r in parsed.select(scoring.parse_event_time("t").isNotNull().alias("ok")).collect()] == [True, False, False]
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_stored_decisions_match_expected_sql(spark, request, which):
+    lake_dir = request.getfixturevalue(which)
+    assert_same(scoring_jobs.decision_audit_trail(spark, lake_dir), scoring_jobs.DECISION_TRAIL_SQL, lake_dir)
+    assert_same(scoring_jobs.online_offline_drift(spark, lake_dir), scoring_jobs.SCORING_DRIFT_SQL, lake_dir)

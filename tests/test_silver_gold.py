@@ -1,8 +1,10 @@
+import datetime
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from payrisk.operators import cleaning, gold
 from payrisk.plans import gold_jobs, silver_jobs
 from tests.compare import assert_same
 
@@ -87,3 +89,21 @@ def test_clean_transactions_keeps_every_row_and_tidies_it(spark, sf01):
     assert clean.count() == raw.count()
     wrong = "channel != lower(trim(channel)) or currency_code is null or amount_usd < 0 or processing_latency_ms is null or transaction_date != to_date(transaction_ts)"
     assert clean.filter(wrong).count() == 0 and clean.filter("amount_usd is null").count() == raw.filter("amount_usd is null").count()
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_reported_figures_are_those_of_the_first_run(spark, request, which):
+    """Each day's reported figures equal the KPIs made from only the rows that had landed by then."""
+    lake_dir = request.getfixturevalue(which)
+    bronze = silver_jobs.load_bronze(spark, lake_dir)
+    got = {r["transaction_date"]: r for r in gold_jobs.kpi_restatements(spark, lake_dir).collect()}
+    current = {r["transaction_date"]: r for r in gold_jobs.kpi_daily(spark, lake_dir).collect()}
+    assert set(current) <= set(got)
+    assert all(got[day]["current_transactions"] == r["total_transactions"] for day, r in current.items())
+    assert any(r["reported_transactions"] != r["current_transactions"] for r in got.values())
+    for day in sorted(got)[::60]:
+        seen = bronze.filter(F.col("landed_at") < F.lit(datetime.datetime.combine(day, datetime.time(2)) + datetime.timedelta(days=1)))
+        kpi = gold.kpi_daily(cleaning.bronze_to_silver(seen)).filter(F.col("transaction_date") == day).first()
+        want = (kpi["total_transactions"], kpi["total_volume"], kpi["actual_fraud_count"], kpi["fraud_detection_rate"]) if kpi else (0, 0, 0, 0)
+        names = ("transactions", "volume", "fraud", "detection_rate")
+        assert [got[day][f"reported_{n}"] for n in names] == pytest.approx(list(want), nan_ok=True), day
