@@ -1,8 +1,9 @@
 """A learned fraud classifier as the data-driven counterpart of the hand-set rules.
 
 Features use only what is known when the payment happens: the transaction itself (amount,
-channel, type) and the merchant's master-data attributes (risk tier, base and historical fraud
-rates). The stored upstream score and decision are never features. A standardised logistic
+channel, type), the merchant's master-data attributes (risk tier, base and historical fraud
+rates), and from the shared feature table the card's recent activity and the merchant's tier,
+size and chargeback rate as they stood that day. The stored upstream score and decision are never features. A standardised logistic
 regression keeps the model small, fast to fit on a cluster (Spark ML's distributed L-BFGS) and
 stable on modest label counts; it replaces the additive weights with fitted ones.
 """
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 from payrisk.functions import amount_weight
 from payrisk.operators import scoring
 
-CATEGORICAL = ("channel", "risk_tier", "transaction_type")
-NUMERIC = ("log_amount", "amount_band", "history_rate", "base_rate")
+CATEGORICAL = ("channel", "risk_tier", "merchant_risk_tier", "transaction_type")
+COUNTS = ("txn_count_1h", "txn_count_24h", "txn_count_7d", "merchant_transactions")
+NUMERIC = ("log_amount", "amount_band", "history_rate", "base_rate", "merchant_chargeback_rate", *COUNTS)
 
 
 def _category(name: str) -> Column:
@@ -32,9 +34,13 @@ def _category(name: str) -> Column:
     return F.when(c.isNull() | (c == ""), F.lit("(missing)")).otherwise(c)
 
 
-def model_features(silver: DataFrame, merchants: DataFrame) -> DataFrame:
-    """One feature row per silver transaction (label kept when known)."""
-    base = scoring.attach_merchant_risk(silver, merchants)
+def model_features(silver: DataFrame, merchants: DataFrame, as_known: DataFrame) -> DataFrame:
+    """One feature row per silver transaction (label kept when known).
+
+    ``as_known`` is the feature table that ``history.transaction_features`` makes. Counts enter as logarithms.
+    """
+    known = as_known.select("transaction_id", "merchant_risk_tier", "merchant_chargeback_rate", *[F.log1p(c).alias(c) for c in COUNTS])
+    base = scoring.attach_merchant_risk(silver, merchants).join(known, "transaction_id")
     rates = merchants.select(F.col("merchant_id").alias("_m"), F.col("base_fraud_rate").alias("_base"))
     joined = base.join(rates, base["merchant_id"] == rates["_m"], "left")
     amount = F.col("amount_usd")
@@ -45,7 +51,7 @@ def model_features(silver: DataFrame, merchants: DataFrame) -> DataFrame:
         F.log1p(safe_amount).alias("log_amount"),
         amount_weight(amount).alias("amount_band"),
         F.col("historical_fraud_rate").alias("history_rate"),
-        F.coalesce("_base", F.col("historical_fraud_rate")).alias("base_rate"))
+        F.coalesce("_base", F.col("historical_fraud_rate")).alias("base_rate"), "merchant_chargeback_rate", *COUNTS)
 
 
 def build_pipeline(reg: float = 0.001) -> Pipeline:

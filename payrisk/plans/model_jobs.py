@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.operators import model, scoring
+from payrisk.plans.history_jobs import transaction_features
 from payrisk.plans.silver_jobs import load_silver
 from payrisk.session import new_run_dir
 from payrisk.sources import lake
@@ -21,7 +22,7 @@ def learned_fraud_model(spark: SparkSession, lake_dir: str, out_dir: str | None
     out_dir = out_dir or new_run_dir(spark, "learned_fraud_model")
     merchants = lake.read_table(spark, lake_dir, "merchants")
     silver = load_silver(spark, lake_dir)
-    feats = model.model_features(silver, merchants).checkpoint()
+    feats = model.model_features(silver, merchants, transaction_features(spark, lake_dir, out_dir)).checkpoint()
     rules = scoring.score_transactions(silver, merchants).select("transaction_id", "score")
     trained = model.train(feats, rules, split_date)
     trained.model.write().overwrite().save(f"{out_dir}/model")
