@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.operators import features, gold
+from payrisk.operators import features, gold, thresholds
 from payrisk.plans.gold_jobs import MERCHANT_RISK_PROFILES_SQL, PROFILE_COLUMNS
 from payrisk.plans.silver_jobs import SILVER_CTES, load_silver, read_silver, run_bronze_to_silver
 from payrisk.session import new_run_dir
@@ -45,6 +45,12 @@ def threshold_sweep(spark: SparkSession, lake_dir: str) -> DataFrame:
     return features.threshold_sweep(load_silver(spark, lake_dir, columns=("fraud_score", "is_fraudulent")))
 
 
+def approval_thresholds(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Stop scores that meet the detection target while refusing few good payments."""
+    silver = load_silver(spark, lake_dir, columns=("merchant_id", "channel", "fraud_score", "is_fraudulent"))
+    return thresholds.approval_thresholds(thresholds.score_histogram(silver, _lake(spark, lake_dir, "merchants")))
+
+
 def approx_unique_cards(spark: SparkSession, lake_dir: str) -> DataFrame:
     return features.approx_unique_cards(load_silver(spark, lake_dir, columns=("merchant_id", "card_token")))
 
