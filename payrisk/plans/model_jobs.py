@@ -22,7 +22,9 @@ def learned_fraud_model(spark: SparkSession, lake_dir: str, out_dir: str | None
     out_dir = out_dir or new_run_dir(spark, "learned_fraud_model")
     merchants = lake.read_table(spark, lake_dir, "merchants")
     silver = load_silver(spark, lake_dir)
-    feats = model.model_features(silver, merchants, transaction_features(spark, lake_dir, out_dir)).checkpoint()
+    work = f"{new_run_dir(spark, 'model-features')}/features"  # stored, since fitting reads them many times
+    model.model_features(silver, merchants, transaction_features(spark, lake_dir)).write.parquet(work)
+    feats = spark.read.parquet(work)
     rules = scoring.score_transactions(silver, merchants).select("transaction_id", "score")
     trained = model.train(feats, rules, split_date)
     trained.model.write().overwrite().save(f"{out_dir}/model")
