@@ -48,32 +48,27 @@ def enrich_transactions(silver: DataFrame, merchants: DataFrame, chargebacks: Da
 
 # ---- card velocity -----------------------------------------------------------------------
 
-def velocity_features(silver: DataFrame, block_minutes: int = 60) -> DataFrame:
+def velocity_features(silver: DataFrame, block_minutes: int = 14 * 24 * 60, keep: tuple = ()) -> DataFrame:
     """Transactions of the same card in the trailing 1 h, 24 h and 7 days, (t - w, t], the row
-    itself and rows at the same instant included.
+    itself and rows at the same instant included. Columns named in ``keep`` come along.
 
-    A row adds one to each count at its time and takes it back when it leaves the window, so a count is a
-    running sum: linear, where a sliding frame would be counted anew for each row. The sum has two levels,
-    because a single card can carry a large share of traffic (a test card, an empty token): the changes of
-    each block of time are totalled and the totals summed over the card's earlier blocks; within a block
-    the changes are summed on their own.
+    The count of a window is the number of the card's rows so far less those that have left the window: two
+    running counts, linear, where a sliding frame would be counted anew for each row. A single card can carry
+    a large share of traffic (a test card, an empty token), so its rows are counted by blocks of time. A row
+    moves once with all it holds, and as card and time alone to each later block that its longest window
+    reaches: shorter blocks spread a busy card further and make more such copies.
     """
-    names = [name for name, _ in VELOCITY_WINDOWS]
-    change = lambda after, own, *deltas: F.struct(
-        (F.unix_micros("transaction_ts") + after * MICROS_PER_HOUR).alias("at"), F.lit(own).alias("own"),
-        *[F.lit(d).alias(name) for name, d in zip(names, deltas, strict=True)])
-    changes = F.array(change(0, True, *[1] * len(names)), *[
-        change(hours, False, *[-int(name == other) for other in names]) for name, hours in VELOCITY_WINDOWS])
-    steps = silver.select("transaction_id", "card_token", "transaction_ts", F.inline(changes)).withColumn(
-        "block", F.floor(F.col("at") / (block_minutes * 60 * 1_000_000)))
-    earlier = Window.partitionBy("card_token").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = steps.groupBy("card_token", "block").agg(*[F.sum(n).alias(n) for n in names]).select(
-        "card_token", "block", *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"{n}_before") for n in names])
-    within = Window.partitionBy("card_token", "block").orderBy("at")  # includes all changes of the same instant
-    summed = steps.select("transaction_id", "card_token", "transaction_ts", "block", "own", *[F.sum(n).over(within).alias(n) for n in names])
-    same = F.col("s.card_token").eqNullSafe(F.col("c.card_token")) & (F.col("s.block") == F.col("c.block"))
-    return summed.filter("own").alias("s").join(carried.alias("c"), same).select(
-        "transaction_id", "s.card_token", "transaction_ts", *[(F.col(n) + F.col(f"{n}_before")).alias(n) for n in names])
+    block, longest = block_minutes * 60 * 1_000_000, max(hours for _, hours in VELOCITY_WINDOWS) * MICROS_PER_HOUR
+    start = lambda at: at - F.pmod(at, F.lit(block))
+    own = F.col("block") <= F.col("at")
+    rows = silver.withColumn("at", F.unix_micros("transaction_ts")).withColumn(
+        "block", F.explode(F.sequence(start(F.col("at")), start(F.col("at") + longest - 1), F.lit(block)))).select(
+        "card_token", "block", "at", *[F.when(own, F.col(c)).alias(c) for c in ("transaction_id", *keep)])
+    card = Window.partitionBy("card_token", "block").orderBy("at")
+    until = lambda hours: F.count(F.lit(1)).over(card.rangeBetween(Window.unboundedPreceding, -hours * MICROS_PER_HOUR))
+    counted = rows.select("*", *[(until(0) - until(hours)).alias(name) for name, hours in VELOCITY_WINDOWS])
+    return counted.filter(own).select("transaction_id", "card_token", F.timestamp_micros("at").alias("transaction_ts"),
+                                      *[name for name, _ in VELOCITY_WINDOWS], *keep)
 
 
 # ---- rolling merchant risk ---------------------------------------------------------------
@@ -222,7 +217,7 @@ def tier_drift(profiles: DataFrame, merchants: DataFrame) -> DataFrame:
 
 def as_of_join(facts: DataFrame, versions: DataFrame, key: str, date_col: str,
                valid_from: str = "effective_from", valid_to: str = "effective_to",
-               bucket_days: int = 31) -> DataFrame:
+               bucket_days: int = 31, dated: DataFrame | None = None) -> DataFrame:
     """Attach to each fact row the version of ``key`` valid on its date (half-open validity),
     or nulls when none is. Row count never changes.
 
@@ -230,8 +225,9 @@ def as_of_join(facts: DataFrame, versions: DataFrame, key: str, date_col: str,
     is copied into every bucket it overlaps within the facts' date span (so an open-ended
     version is copied a bounded number of times). Joining on (key, bucket) spreads a hot key
     over its buckets, and each fact meets only the few versions that overlap its bucket.
+    The span is read from ``dated``, if given: rows with the same dates that are cheaper to read.
     """
-    span = facts.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
+    span = (facts if dated is None else dated).agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
     lo = F.lit(span["lo"] or "1970-01-01").cast("date")
     hi = F.lit(span["hi"] or "1970-01-01").cast("date")
     bucket = lambda d: F.floor(F.unix_date(d) / bucket_days)

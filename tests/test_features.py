@@ -102,3 +102,12 @@ def test_velocity_of_one_busy_card(spark):
     counts = [c for c in velocity_features(rows).columns if c not in rows.columns]
     last = velocity_features(rows).agg(F.count("*"), *[F.max(c) for c in counts]).first()
     assert sorted(last) == [60, 24 * 60, 7 * 24 * 60, 200_000]
+
+
+def test_velocity_moves_each_payment_once(spark):
+    """Counts of made-up payments need one shuffle, and other columns come along in it."""
+    rows = spark.range(100).select(F.col("id").cast("string").alias("transaction_id"), F.lit("card").alias("card_token"),
+                                   F.timestamp_seconds(F.col("id") * 600_000).alias("transaction_ts"), F.col("id").alias("amount"))
+    counted = features.velocity_features(rows, keep=("amount",))
+    assert counted._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert all(r["transaction_id"] == str(r["amount"]) and r["txn_count_7d"] == min(r["amount"] + 1, 2) for r in counted.collect())
