@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,14 @@ from payrisk.rules import GOLD, WAREHOUSE
 EXPOSURE_DAYS = 30
 
 
+def with_charge_back_date(silver: DataFrame, chargebacks: DataFrame) -> DataFrame:
+    """Silver with ``charged_back_on``: the date of the earliest chargeback, but not before the transaction's
+    own; null without any."""
+    filed = chargebacks.groupBy("transaction_id").agg(F.min("chargeback_date").alias("filed"), F.lit(True).alias("charged_back"))
+    return silver.join(filed, "transaction_id", "left").withColumn(
+        "charged_back_on", F.when(F.col("charged_back"), F.greatest("filed", "transaction_date"))).drop("filed", "charged_back")
+
+
 def merchant_risk_history(silver: DataFrame, chargebacks: DataFrame, rules=GOLD) -> DataFrame:
     """``merchant_id, valid_from, valid_to`` with the merchant's totals, chargeback rate and tier before
     ``valid_from``.
@@ -21,11 +31,14 @@ def merchant_risk_history(silver: DataFrame, chargebacks: DataFrame, rules=GOLD)
     most and sees earlier days only. Daily counts come first: the running totals read a row for each
     merchant and active day.
     """
-    filed = chargebacks.groupBy("transaction_id").agg(F.min("chargeback_date").alias("filed"))
-    made = silver.select("merchant_id", F.col("transaction_date").alias("date"), F.lit(1).alias("made"), F.lit(0).alias("charged_back"))
-    turned = silver.select("transaction_id", "merchant_id", "transaction_date").join(filed, "transaction_id").select(
-        "merchant_id", F.greatest("filed", "transaction_date").alias("date"), F.lit(0).alias("made"), F.lit(1).alias("charged_back"))
-    daily = made.union(turned).groupBy("merchant_id", "date").agg(F.sum("made").alias("made"), F.sum("charged_back").alias("charged_back"))
+    return risk_history_of(with_charge_back_date(silver, chargebacks), rules)
+
+
+def risk_history_of(rows: DataFrame, rules=GOLD) -> DataFrame:
+    """The merchant risk history of transactions that have ``charged_back_on``."""
+    event = lambda date, made: F.struct(F.col(date).alias("date"), F.lit(made).alias("made"), F.lit(1 - made).alias("charged_back"))
+    events = rows.select("merchant_id", F.inline(F.array(event("transaction_date", 1), event("charged_back_on", 0)))).filter("date is not null")
+    daily = events.groupBy("merchant_id", "date").agg(F.sum("made").alias("made"), F.sum("charged_back").alias("charged_back"))
     by_date = Window.partitionBy("merchant_id").orderBy("date")
     so_far = by_date.rowsBetween(Window.unboundedPreceding, 0)
     rate = safe_ratio(F.col("charged_back_transactions"), F.col("total_transactions"))
@@ -42,27 +55,32 @@ def merchant_risk_with_history(silver: DataFrame, chargebacks: DataFrame, profil
     return merchant_risk_history(silver, chargebacks).join(present, "merchant_id")
 
 
-def transaction_features(silver: DataFrame, merchant_versions: DataFrame, chargebacks: DataFrame) -> DataFrame:
+def transaction_features(silver: DataFrame, merchant_versions: DataFrame, chargebacks: DataFrame,
+                         store: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """One row for each transaction: what was known of its card and merchant when it was made, and its label.
 
     Later transactions, chargebacks and merchant updates change the label only, so a model trained on these
     rows sees what it will see when it scores.
+
+    The transactions are read several times; ``store`` may write them and return what it wrote. What is known
+    of a merchant is found for each day on which it trades and then joined to that day's transactions.
     """
-    history = merchant_risk_history(silver, chargebacks).select(
-        "merchant_id", "valid_from", "valid_to", F.col("total_transactions").alias("merchant_transactions"),
-        F.col("chargeback_rate").alias("merchant_chargeback_rate"))
-    rows = as_of_join(silver.select("transaction_id", "transaction_date", "merchant_id", "is_fraudulent"), history,
-                      "merchant_id", "transaction_date", "valid_from", "valid_to").drop("valid_from", "valid_to")
+    rows = store(with_charge_back_date(silver, chargebacks).select(
+        "transaction_id", "card_token", "transaction_ts", "transaction_date", "merchant_id", "charged_back_on",
+        F.when(F.col("charged_back_on").isNotNull(), True).otherwise(F.col("is_fraudulent")).alias("label")))
+    # Each day of trade ends one row of the history and begins the next: the one before holds on that day.
+    before = lambda name: F.lag(name).over(Window.partitionBy("merchant_id").orderBy("valid_from"))
+    days = risk_history_of(rows).select(
+        "merchant_id", F.date_sub("valid_from", 1).alias("transaction_date"),
+        before("total_transactions").alias("merchant_transactions"), before("chargeback_rate").alias("merchant_chargeback_rate"))
     versions = merchant_versions.select("merchant_id", "effective_from", "effective_to", F.col("risk_tier").alias("merchant_risk_tier"))
-    rows = as_of_join(rows, versions, "merchant_id", "transaction_date")
-    charged_back = chargebacks.select("transaction_id").distinct().withColumn("charged_back", F.lit(True))
-    velocity = velocity_features(silver).drop("card_token", "transaction_ts")
-    return rows.join(velocity, "transaction_id").join(charged_back, "transaction_id", "left").select(
+    days = as_of_join(days, versions, "merchant_id", "transaction_date", dated=rows).drop("effective_from", "effective_to")
+    known = velocity_features(rows, keep=("merchant_id", "transaction_date", "label")).drop("card_token", "transaction_ts")
+    return known.join(days, ["merchant_id", "transaction_date"], "left").select(
         "transaction_id", "transaction_date", "txn_count_1h", "txn_count_24h", "txn_count_7d",
         F.coalesce("merchant_transactions", F.lit(0)).cast("long").alias("merchant_transactions"),
         F.coalesce("merchant_chargeback_rate", F.lit(0.0)).alias("merchant_chargeback_rate"),
-        F.coalesce("merchant_risk_tier", F.lit("medium")).alias("merchant_risk_tier"),
-        F.coalesce("charged_back", "is_fraudulent").alias("label"))
+        F.coalesce("merchant_risk_tier", F.lit("medium")).alias("merchant_risk_tier"), "label")
 
 
 def find_compromised_merchants(silver: DataFrame, exposure_days: int = EXPOSURE_DAYS) -> DataFrame:

@@ -9,7 +9,7 @@ from payrisk.plans.gold_jobs import MERCHANT_RISK_PROFILES_SQL, PROFILE_COLUMNS
 from payrisk.plans.silver_jobs import SILVER_CTES, load_silver
 from payrisk.plans.warehouse_jobs import DEFAULT_AS_OF, facts_from_lake
 from payrisk.session import new_run_dir
-from payrisk.sources.lake import read_table
+from payrisk.sources.lake import read_table, stored
 
 
 def merchant_risk_with_history(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -23,8 +23,10 @@ def transaction_features(spark: SparkSession, lake_dir: str, out_dir: str | None
     versions = warehouse.scd2_merge(read_table(spark, lake_dir, "merchants"), read_table(spark, lake_dir, "merchant_updates"))
     silver = load_silver(spark, lake_dir, columns=("merchant_id", "card_token", "is_fraudulent"))
     path = f"{out_dir or new_run_dir(spark, 'features')}/transaction_features"
-    history.transaction_features(silver, versions, read_table(spark, lake_dir, "chargebacks")).write.parquet(path)
-    return spark.read.parquet(path)
+    work = f"{new_run_dir(spark, 'feature-transactions')}/transactions"
+    features = history.transaction_features(silver, versions, read_table(spark, lake_dir, "chargebacks"),
+                                            store=lambda rows: stored(rows, work))
+    return stored(features, path)
 
 
 def find_compromised_merchants(spark: SparkSession, lake_dir: str) -> DataFrame:

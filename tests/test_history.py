@@ -76,3 +76,16 @@ def test_reserve_follows_the_development_triangle(spark, sf01):
         assert (got[m]["filed_amount"], got[m]["expected_amount"]) == (pytest.approx(now), pytest.approx(expected))
         assert got[m]["reserve"] == pytest.approx(expected - now, abs=0.006)
     assert sum(r["reserve"] for r in got.values()) > 0
+
+
+def test_features_read_stored_transactions(spark, tmp_path):
+    """Two made-up payments at one merchant; the first is charged back the next day."""
+    at = lambda day: dt.datetime(2024, 5, day, 12)
+    silver = spark.createDataFrame([("a", "c", at(1), at(1).date(), "M", False), ("b", "c", at(3), at(3).date(), "M", None)],
+                                   "transaction_id string, card_token string, transaction_ts timestamp, transaction_date date, merchant_id string, is_fraudulent boolean")
+    versions = spark.createDataFrame([("M", dt.date(2024, 5, 1), dt.date(9999, 12, 31), "high")], "merchant_id string, effective_from date, effective_to date, risk_tier string")
+    chargebacks = spark.createDataFrame([("a", at(2).date())], "transaction_id string, chargeback_date date")
+    path = str(tmp_path / "rows")
+    made = history.transaction_features(silver, versions, chargebacks, store=lambda rows: history_jobs.stored(rows, path))
+    assert made.inputFiles() and all(path in f for f in made.inputFiles())
+    assert {r["transaction_id"]: tuple(r)[2:] for r in made.collect()} == {"a": (1, 1, 1, 0, 0.0, "high", True), "b": (1, 1, 2, 1, 1.0, "high", None)}
