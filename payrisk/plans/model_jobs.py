@@ -21,11 +21,12 @@ def learned_fraud_model(spark: SparkSession, lake_dir: str, out_dir: str | None
     AUC (and the rule score's AUC on the same rows), and score every silver transaction."""
     out_dir = out_dir or new_run_dir(spark, "learned_fraud_model")
     merchants = lake.read_table(spark, lake_dir, "merchants")
-    silver = load_silver(spark, lake_dir)
-    work = f"{new_run_dir(spark, 'model-features')}/features"  # stored, since fitting reads them many times
-    model.model_features(silver, merchants, transaction_features(spark, lake_dir)).write.parquet(work)
-    feats = spark.read.parquet(work)
+    silver = load_silver(spark, lake_dir, columns=("merchant_id", "amount_usd", "transaction_type", "channel", "is_fraudulent"))
     rules = scoring.score_transactions(silver, merchants).select("transaction_id", "score")
+    # Stored with the rule score, since fitting and evaluation read them many times.
+    feats = lake.stored(model.model_features(silver, merchants, transaction_features(spark, lake_dir)).join(rules, "transaction_id"),
+                        f"{new_run_dir(spark, 'model-features')}/features")
+    rules = feats.select("transaction_id", "score")
     trained = model.train(feats, rules, split_date)
     trained.model.write().overwrite().save(f"{out_dir}/model")
     spark.createDataFrame([(str(split_date), trained.holdout_auc, trained.rule_auc)],

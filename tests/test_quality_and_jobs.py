@@ -179,3 +179,15 @@ def test_learned_model_beats_rules_on_holdout(spark, sf01, tmp_path):
     assert probs.filter((F.col("fraud_probability") < 0) | (F.col("fraud_probability") > 1)).count() == 0
     m = spark.read.parquet(f"{out}/metrics").first()
     assert m["holdout_auc"] >= m["rule_auc"]
+
+
+def test_model_is_compared_with_stored_rule_scores(spark, sf01, tmp_path, monkeypatch):
+    class Reached(Exception):
+        pass
+
+    def train(feats, rule_scores, split_date):
+        assert sorted(rule_scores.inputFiles()) == sorted(feats.inputFiles())
+        raise Reached
+    monkeypatch.setattr(model_jobs.model, "train", train)
+    with pytest.raises(Reached):
+        model_jobs.learned_fraud_model(spark, sf01, out_dir=str(tmp_path))
