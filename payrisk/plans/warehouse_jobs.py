@@ -53,6 +53,12 @@ def read_facts(spark: SparkSession, warehouse_root: str) -> DataFrame:
     return lake.read_partitions(spark, warehouse_root, FACT_TABLE, schemas.FACTS, lake.partition_paths(spark, warehouse_root, FACT_TABLE))
 
 
+def charged_back_days(facts: DataFrame, chargebacks: DataFrame) -> DataFrame:
+    """The dates of facts that have a chargeback but not its flag yet."""
+    return facts.filter("not chargeback_flag").select("transaction_id", "transaction_date").join(
+        chargebacks.select("transaction_id"), "transaction_id", "left_semi").select("transaction_date")
+
+
 def daily_load(spark: SparkSession, silver: DataFrame, chargebacks: DataFrame, merchants: DataFrame,
                warehouse_root: str, as_of=DEFAULT_AS_OF, now=None, refresh: bool = True) -> DataFrame:
     """Rerunnable load: stage -> insert unseen ids -> flag charged-back ones -> rewrite only the
@@ -73,12 +79,10 @@ def daily_load(spark: SparkSession, silver: DataFrame, chargebacks: DataFrame, m
     target = lake.read_partitions(spark, root, FACT_TABLE, schemas.FACTS, current)
     new_rows = f"{root}/_staging/{uuid.uuid4().hex[:12]}"
     warehouse.append_new(target if current else None, staged, now=now, unique_keys=True) \
-        .select(*schemas.FACT_COLUMNS).write.parquet(new_rows)
+        .select(*schemas.FACT_COLUMNS).write.option("compression", lake.COMPRESSION).parquet(new_rows)
     inserted = spark.read.schema(schemas.FACTS).parquet(new_rows)
-    charged_back = target.filter("not chargeback_flag").select("transaction_id", "transaction_date").join(
-        chargebacks.select("transaction_id"), "transaction_id", "left_semi")
     # At most a row for each day of history.
-    days = [r[0] for r in inserted.select("transaction_date").union(charged_back.select("transaction_date")).distinct().collect()]
+    days = [r[0] for r in inserted.select("transaction_date").union(charged_back_days(target, chargebacks)).distinct().collect()]
 
     entries = []
     if days:
@@ -136,20 +140,18 @@ def refresh_views(spark: SparkSession, lake_dir: str, out_dir: str | None = None
 def apply_chargebacks_to_table(spark: SparkSession, facts_path: str, chargebacks: DataFrame,
                                scratch_dir: str) -> list:
     """Flag charged-back facts in a fact table partitioned by ``transaction_date``, rewriting
-    only the date partitions that change. The changed partitions are first written to a
-    new scratch folder (so the plan no longer reads the table) and then swapped in with a dynamic
-    partition overwrite. Returns the rewritten dates as a DataFrame."""
+    only the date partitions that change, which three columns tell. They are first written by day to a
+    new scratch folder (so the plan no longer reads the table) and then copied in as they are with a
+    dynamic partition overwrite. Returns the rewritten dates as a DataFrame."""
     facts = spark.read.parquet(facts_path)
-    flagged = warehouse.apply_chargebacks(facts, chargebacks)
-    touched = flagged.filter("_touched").select("transaction_date").distinct()
-    changed = flagged.join(touched, "transaction_date", "left_semi").drop("_touched")
-    scratch = f"{scratch_dir}/{uuid.uuid4().hex[:12]}"  # an earlier run's days must not come back
-    changed.write.parquet(scratch)
-    rewritten = spark.read.parquet(scratch)
-    if not rewritten.isEmpty():
-        lake.write_table(rewritten.select(*facts.columns), facts_path,
-                         partition_by=("transaction_date",), dynamic=True)
-    return rewritten.select("transaction_date").distinct()
+    # At most a row for each day of history.
+    days = charged_back_days(facts, chargebacks).distinct().filter("transaction_date is not null").collect()
+    if days:
+        changed = warehouse.apply_chargebacks(facts.filter(F.col("transaction_date").isin([d[0] for d in days])), chargebacks)
+        scratch = f"{scratch_dir}/{uuid.uuid4().hex[:12]}"  # an earlier run's days must not come back
+        lake.write_table(changed.select(*facts.columns), scratch, partition_by=("transaction_date",))
+        lake.replace_partitions(spark.read.schema(facts.schema).parquet(scratch).select(*facts.columns), facts_path, ("transaction_date",))
+    return spark.createDataFrame(days, facts.select("transaction_date").schema)
 
 
 def apply_chargebacks(spark: SparkSession, lake_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -211,3 +211,17 @@ def test_views_refresh_and_dimensions_reload(spark, sf01, tmp_path):
     assert counts == {name: warehouse_jobs.lake.read_snapshot(spark, out, name).count() for name in warehouse_jobs.VIEWS} and all(counts.values())
     first, second = (warehouse_jobs.reload_dimension(spark, sf01, out).collect() for _ in range(2))
     assert sorted(first) == sorted(second) == sorted(warehouse_jobs.lake.read_table(spark, sf01, "card_bins").collect())
+
+
+def test_charged_back_days_are_written_by_day_once(spark, tmp_path):
+    """Made-up facts of three days, one of them charged back: only that day is prepared, in its own folder."""
+    path, scratch = str(tmp_path / "facts"), tmp_path / "scratch"
+    rows = [(str(day), False, False, dt.date(2024, 6, day)) for day in (1, 2, 3)]
+    facts = spark.createDataFrame(rows, "transaction_id string, chargeback_flag boolean, is_fraudulent boolean, transaction_date date")
+    warehouse_jobs.lake.write_table(facts, path, partition_by=("transaction_date",))
+    named = spark.createDataFrame([("2",), ("unknown",)], "transaction_id string")
+    days = warehouse_jobs.apply_chargebacks_to_table(spark, path, named, str(scratch))
+    assert [r[0] for r in days.collect()] == [dt.date(2024, 6, 2)]
+    assert [p.name for p in scratch.glob("*/transaction_date=*")] == ["transaction_date=2024-06-02"]
+    assert warehouse_jobs.apply_chargebacks_to_table(spark, path, named, str(scratch)).count() == 0
+    assert {r["transaction_id"]: r["is_fraudulent"] for r in spark.read.parquet(path).collect()} == {"1": False, "2": True, "3": False}
