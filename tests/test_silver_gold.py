@@ -107,3 +107,10 @@ def test_reported_figures_are_those_of_the_first_run(spark, request, which):
         want = (kpi["total_transactions"], kpi["total_volume"], kpi["actual_fraud_count"], kpi["fraud_detection_rate"]) if kpi else (0, 0, 0, 0)
         names = ("transactions", "volume", "fraud", "detection_rate")
         assert [got[day][f"reported_{n}"] for n in names] == pytest.approx(list(want), nan_ok=True), day
+
+
+def test_work_table_is_compressed_like_silver(spark, sf01, tmp_path):
+    import pyarrow.parquet as pq
+    silver_jobs.run_bronze_to_silver(spark, silver_jobs.load_bronze(spark, sf01).limit(100), str(tmp_path / "silver"), str(tmp_path / "bad"))
+    files = [*tmp_path.glob("silver/*/*.parquet"), *tmp_path.glob("silver_work/*/*.parquet")]
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
