@@ -9,7 +9,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 from payrisk.llm import queries
 from payrisk.llm.lexicon import lexicon_of, rank_score
-from payrisk.llm.piece_encoding import decode_ids, encode_texts
+from payrisk.llm.piece_encoding import decode_ids, distinct_parts, encode_parts, encode_texts
 from payrisk.llm.token_counts import count_tokens, token_count, word_counter
 
 WORDS = ["the", "an" * 40, "transaction", "fraud", "été", "Straße", "日本語", "\U0001f600", "x" * 70, "a-b_c", "12345", "\t", "\n\n", "Zażółć", "\x00"]
@@ -62,6 +62,20 @@ def test_empty_table(spark, model):
     assert encode_texts(spark.createDataFrame([], "doc_id int, text string"), lexicon_of(model)).count() == 0
 
 
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_texts_stay_in_place_when_all_parts_are_held(spark, model, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert shuffles(encode_texts(docs, lexicon_of(model))) == 0
+
+
+def test_lattices_move_nothing_but_distinct_parts(spark, model, texts):
+    lexicon, docs = lexicon_of(model), spark.createDataFrame([(t,) for t in texts], "text string")
+    assert shuffles(encode_parts(distinct_parts(docs, lexicon), lexicon)) == 1
+
+
 def test_documents_decode_to_their_texts(spark, model, texts, tmp_path, monkeypatch):
     monkeypatch.setattr(queries, "load_lexicon", lambda: lexicon_of(model))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
