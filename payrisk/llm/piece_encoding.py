@@ -336,12 +336,30 @@ def decode_ids(spark: SparkSession, ids: Column, lexicon: Lexicon) -> Column:
     Gives back the text that was encoded, but for the model's own space mark, which becomes a space.
     """
     pieces = {i: text.encode() for text, i, _ in lexicon.pieces} | {i: bytes([b]) for b, i in enumerate(lexicon.byte_ids)}
-    shared = spark.sparkContext.broadcast(pieces)  # as large as the vocabulary
+    sizes = np.array([len(pieces.get(i, b"")) for i in range(max(pieces) + 1)], np.int32)
+    data = np.frombuffer(b"".join(pieces[i] for i in sorted(pieces)), np.uint8)
+    shared = spark.sparkContext.broadcast((np.cumsum(sizes) - sizes, sizes, data))  # as large as the vocabulary
+
+    def joined(lists: pa.Array) -> pa.Array:
+        starts, sizes, data = shared.value
+        ids = lists.flatten().to_numpy()
+        if len(ids) and not (ids.min() >= 0 and sizes[ids].all()):
+            raise ValueError("an id is not that of a text piece")
+        rows = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy()))
+        offsets = np.append(0, np.cumsum(sizes[ids]))[rows]
+        filled = np.diff(offsets) > 0
+        whole = np.delete(data[_runs(starts[ids], sizes[ids])], offsets[:-1][filled])  # without the space put in front
+        offsets -= np.append(0, np.cumsum(filled))
+        texts = pa.BinaryArray.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(whole)])
+        texts = pc.if_else(lists.is_valid(), texts, None)
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:  # bytes that make no character
+            return pa.array([None if t is None else t.decode(errors="replace") for t in texts.to_pylist()], pa.string())
 
     @F.arrow_udf(T.StringType())
     def decoded(lists: pa.Array) -> pa.Array:
-        of = shared.value
-        return pa.array([None if x is None else b"".join([of[i] for i in x])[1:].decode(errors="replace")
-                         for x in lists.to_pylist()], pa.string())
+        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy() * 4
+        return pa.concat_arrays([joined(lists.slice(*s)) for s in _stretches(sizes)])
 
     return decoded(ids)

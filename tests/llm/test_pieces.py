@@ -76,6 +76,12 @@ def test_lattices_move_nothing_but_distinct_parts(spark, model, texts):
     assert shuffles(encode_parts(distinct_parts(docs, lexicon), lexicon)) == 1
 
 
+def test_bytes_that_make_no_character_decode_to_marks(spark, model):
+    lexicon = lexicon_of(model)
+    lists = spark.createDataFrame([(0, [lexicon.byte_ids[b] for b in b" a\xc3"]), (1, None), (2, [])], "i int, ids array<int>")
+    assert [r[0] for r in lists.orderBy("i").select(decode_ids(spark, F.col("ids"), lexicon)).collect()] == ["a\ufffd", None, ""]
+
+
 def test_documents_decode_to_their_texts(spark, model, texts, tmp_path, monkeypatch):
     monkeypatch.setattr(queries, "load_lexicon", lambda: lexicon_of(model))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
