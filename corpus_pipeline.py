@@ -13,14 +13,13 @@ from payrisk.llm import exact_dedup, mixing, piece_encoding, quality_rules, simh
 from payrisk.llm.lexicon import load_lexicon
 from payrisk.llm.text import word_count
 from payrisk.session import new_run_dir
-from payrisk.sources.lake import read_table
+from payrisk.sources.lake import read_table, stored
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
     """Documents that pass the quality rules, from sources that mostly do."""
-    path = f"{new_run_dir(spark, 'corpus-quality')}/measured"
-    quality_rules.measure_documents(docs).write.parquet(path)
-    return quality_rules.judge_hosts(spark.read.parquet(path)).filter("kept").select(*docs.columns)
+    measured = stored(quality_rules.measure_documents(docs), f"{new_run_dir(spark, 'corpus-quality')}/measured")
+    return quality_rules.judge_hosts(measured).filter("kept").select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:

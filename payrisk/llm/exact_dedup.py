@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.llm.text import filled, with_outputs
+from payrisk.llm.text import filled, one_of_each, with_outputs
 from payrisk.session import new_run_dir
 
 PREFIX_CHARS = 256
@@ -18,7 +18,7 @@ PREFIX_CHARS = 256
 
 def _keyed(docs: DataFrame, text_col: str) -> DataFrame:
     """The documents as one struct column ``row`` plus ``text_key``, which is equal for equal texts
-    only.
+    only, and ``shares_prefix``, null for texts that have no copy.
 
     The key of a text alone in its length is that length, of one alone in length and prefix that pair; any
     other key is the hash of the whole text.
@@ -36,7 +36,7 @@ def _keyed(docs: DataFrame, text_col: str) -> DataFrame:
         "prefix", F.when(F.col("shares_text_bytes"), F.xxhash64(F.substring(text, 1, PREFIX_CHARS))))
     shared = in_company(by_length.filter("prefix is not null"), ["text_bytes", "prefix"])
     return by_length.join(shared, ["text_bytes", "prefix"], "left").select(
-        "row", F.when(F.col("shares_prefix"), F.sha2(text, 256)).otherwise(F.concat_ws("-", "text_bytes", "prefix")).alias("text_key"))
+        "row", "shares_prefix", F.when(F.col("shares_prefix"), F.sha2(text, 256)).otherwise(F.concat_ws("-", "text_bytes", "prefix")).alias("text_key"))
 
 
 def mark_exact_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
@@ -69,8 +69,8 @@ def drop_exact_copies(docs: DataFrame, text_col: str = "text", id_col: str = "do
     """One row for each distinct text, the one with the largest id, with the input's columns. Where that id
     repeats with the text, any one of its rows stays.
 
-    Copies collapse before the shuffle, so a text that fills a third of the table costs no task more
-    than any other.
+    Texts alone in length and prefix aren't moved. Copies collapse before the shuffle, so a text that fills
+    a third of the table costs no task more than any other.
     """
-    newest = F.max_by("row", F.struct(f"row.`{id_col}`")).alias("row")
-    return _keyed(docs, text_col).groupBy("text_key").agg(newest).select("row.*")
+    keyed = _keyed(docs, text_col).select("row", F.when(F.col("shares_prefix"), F.col("text_key")).alias("group"))
+    return one_of_each(keyed, F.max_by("row", F.struct(f"row.`{id_col}`")))

@@ -191,7 +191,8 @@ def mix_sources(docs: DataFrame, size_col: str = "size", id_col: str = "doc_id",
         settled = part if settled is None else settled.union(part)
     same = lambda k: F.col(f"row.`{keys[k]}`").eqNullSafe(F.col(f"unit.{k}"))
     whole = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
-    joined = (whole.join(settled.select(F.struct("id", "source", "size", "chance").alias("unit")),
+    # Merged, as a table with a row for each document takes many times its file's size when it is broadcast.
+    joined = (whole.join(settled.select(F.struct("id", "source", "size", "chance").alias("unit")).hint("merge"),
                          same("id") & same("source") & same("size"))
               .join(targets.select(F.struct("*").alias("t")), F.col("unit.source").eqNullSafe(F.col("t.source"))))
     copies = F.floor(_rate("t.target", "t.source_size", max_copies))

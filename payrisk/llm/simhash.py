@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payrisk.llm.text import filled
+from payrisk.llm.text import filled, one_of_each
 from payrisk.operators.components import connected_components
 from payrisk.session import new_run_dir
 
@@ -203,14 +203,21 @@ def near_duplicate_groups(fingerprints: DataFrame, id_col: str = "doc_id") -> Da
 def drop_near_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id.
 
-    The result has the input's columns. Of rows that share the smallest id one stays.
+    The result has the input's columns. Of rows that share the smallest id one stays. Documents without
+    near copies aren't moved. The input is read three times; store it first where it costs more than that.
     """
-    spark, path = docs.sparkSession, f"{new_run_dir(docs.sparkSession, 'near-copies')}/fingerprints"
-    # Stored, as they are read twice and cost more than that.
-    docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"),
-                simhash(filled(docs[f"`{text_col}`"])).alias("fingerprint")).write.parquet(path)
-    printed = spark.read.parquet(path)
-    linked = similar_fingerprints(printed)
-    group = F.coalesce("component", "fingerprint")
-    first = F.min_by("row", F.struct(F.col(f"row.`{id_col}`").isNull(), f"row.`{id_col}`")).alias("row")
-    return printed.join(linked, "fingerprint", "left").groupBy(group.alias("group")).agg(first).select("row.*")
+    spark, run = docs.sparkSession, new_run_dir(docs.sparkSession, "near-copies")
+    text = filled(docs[f"`{text_col}`"])
+    # An id may repeat with another text, so a hash of the text helps to find the row again.
+    keys = [docs[f"`{id_col}`"].alias("id"), F.xxhash64(text).alias("text_hash")]
+    docs.select(*keys, simhash(text).alias("fingerprint")).write.parquet(f"{run}/fingerprints")
+    printed = spark.read.parquet(f"{run}/fingerprints")
+    grouped = printed.join(similar_fingerprints(printed), "fingerprint", "left").select(
+        "id", "text_hash", F.coalesce("component", "fingerprint").alias("group"))
+    shared = grouped.groupBy("group").count().filter("count > 1")
+    # Written, so that Spark knows the table's true size when it picks the join below.
+    grouped.join(shared, "group", "left_semi").dropDuplicates(["id", "text_hash"]).write.parquet(f"{run}/members")
+    members = spark.read.parquet(f"{run}/members")
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), *keys)
+    rows = rows.join(members, rows["id"].eqNullSafe(members["id"]) & (rows["text_hash"] == members["text_hash"]), "left")
+    return one_of_each(rows.select("row", "group"), F.min_by("row", F.struct(F.col(f"row.`{id_col}`").isNull(), f"row.`{id_col}`")))

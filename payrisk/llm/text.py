@@ -29,6 +29,15 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def one_of_each(rows: DataFrame, choice: Column) -> DataFrame:
+    """The column ``row``, flattened, of all rows without a ``group``, and the ``choice`` of each group.
+
+    Only rows with a group are moved. ``rows`` are read twice.
+    """
+    chosen = rows.filter("group is not null").groupBy("group").agg(choice.alias("row"))
+    return rows.filter("group is null").select("row.*").union(chosen.select("row.*"))
+
+
 def with_outputs(df: DataFrame, outputs: dict[str, Column]) -> DataFrame:
     """Add the output columns; an input column of the same name gives way to the output."""
     taken = {name.lower() for name in outputs}

@@ -46,6 +46,11 @@ def test_mix_meets_targets(spark):
     assert sorted((r["doc_id"], r["copies"]) for r in again) == sorted((r["doc_id"], r["copies"]) for r in mixed)
 
 
+def test_choices_for_all_documents_are_not_broadcast(spark, capsys):
+    mix_sources(spark.createDataFrame(rows_of({"web": 50}), SCHEMA)).explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
 def test_chances_are_respected_on_average():
     chances, words = [0.2, 0.5, 0.7, 0.6], [5, 9, 1, 3]
     totals = [0.0] * 4

@@ -2,6 +2,7 @@ import random
 
 import xxhash
 
+from payrisk.llm import simhash
 from payrisk.llm.simhash import drop_near_copies, fingerprint_of, near_duplicate_groups
 
 
@@ -71,3 +72,19 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, 5, 8]
     assert drop_near_copies(docs.limit(0)).count() == 0
+
+
+def test_an_id_may_repeat_with_another_text(spark):
+    docs = spark.createDataFrame([(1, "one two three four"), (1, "five six seven eight"), (2, "one two three four"), (None, "nine ten")],
+                                 "doc_id long, text string")
+    assert sorted(map(tuple, drop_near_copies(docs).collect()), key=str) == [
+        (1, "five six seven eight"), (1, "one two three four"), (None, "nine ten")]
+
+
+def test_texts_are_not_stored_to_find_near_copies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(simhash, "new_run_dir", lambda *_: str(tmp_path))
+    rng = random.Random(8)
+    docs = spark.createDataFrame([(i, " ".join(f"w{rng.randrange(10**9)}" for _ in range(5000))) for i in range(40)], "doc_id long, text string")
+    assert drop_near_copies(docs).count() == 40
+    texts = docs.selectExpr("sum(length(text))").first()[0]
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet") if f.is_file()) < texts / 10
