@@ -163,7 +163,9 @@ def _fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def piece_table(spark: SparkSession, lexicon: Lexicon) -> DataFrame:
-    return spark.createDataFrame(list(lexicon.pieces), "piece string, id int, score double")
+    """``piece, id, score``. An Arrow table, unlike a list of rows, needs no Python workers of its own."""
+    pieces, ids, scores = zip(*lexicon.pieces, strict=True)
+    return spark.createDataFrame(pa.table({"piece": pa.array(pieces, pa.string()), "id": pa.array(ids, pa.int32()), "score": pa.array(scores, pa.float64())}))
 
 
 def _utf8_ids(code: Column, byte_ids: tuple[int, ...]) -> Column:
@@ -184,7 +186,8 @@ def substrings(parts: DataFrame, lexicon: Lexicon) -> DataFrame:
     reach: dict[str, int] = {}
     for text, _, _ in lexicon.pieces:
         reach[text[:3]] = max(reach.get(text[:3], 0), len(text))
-    bounds = F.broadcast(parts.sparkSession.createDataFrame(list(reach.items()), "first string, most int"))  # as large as the vocabulary
+    most = pa.table({"first": pa.array(reach.keys(), pa.string()), "most": pa.array(reach.values(), pa.int32())})
+    bounds = F.broadcast(parts.sparkSession.createDataFrame(most))  # as large as the vocabulary
     # Long parts are cut into blocks with the characters behind them: finding a substring takes as long as
     # it lies deep.
     block = F.sequence(F.lit(0), F.floor((F.length("part") - 1) / PART_BLOCK).cast("int"))

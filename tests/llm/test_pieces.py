@@ -9,7 +9,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 from payrisk.llm import queries
 from payrisk.llm.lexicon import lexicon_of, rank_score
-from payrisk.llm.piece_encoding import decode_ids, distinct_parts, encode_parts, encode_texts
+from payrisk.llm.piece_encoding import decode_ids, distinct_parts, encode_parts, encode_texts, piece_table
 from payrisk.llm.token_counts import count_tokens, token_count, word_counter
 
 WORDS = ["the", "an" * 40, "transaction", "fraud", "été", "Straße", "日本語", "\U0001f600", "x" * 70, "a-b_c", "12345", "\t", "\n\n", "Zażółć", "\x00"]
@@ -88,3 +88,8 @@ def test_documents_decode_to_their_texts(spark, model, texts, tmp_path, monkeypa
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     expected = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256)).collect()
     assert sorted(queries.document_pieces(spark, str(tmp_path)).select("doc_id", "decoded_sha256").collect()) == sorted(expected)
+
+
+def test_the_vocabulary_needs_no_python_workers(spark, model, capsys):
+    piece_table(spark, lexicon_of(model)).explain()
+    assert "LocalTableScan" in capsys.readouterr().out
