@@ -10,8 +10,8 @@ executor holds, the rest, if any, through a join.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, wraps
 from hashlib import sha256
 from typing import NamedTuple
 
@@ -265,6 +265,17 @@ def _find_parts(texts: pa.Array, pairs: frozenset[str], held: HeldParts) -> tupl
     return labels, places, [(parts.indices.to_numpy(), begins) for parts, (_, begins) in zip(numbered.chunks, cut, strict=True)]
 
 
+def _releasing(function: Callable) -> Callable:
+    """The function, giving back what Arrow holds in reserve after each call. Workers outlive their stage,
+    and would keep it from the next one."""
+    @wraps(function)
+    def called(*args):
+        result = function(*args)
+        pa.default_memory_pool().release_unused()
+        return result
+    return called
+
+
 def _lists(ends: list[np.ndarray], values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], *ends]), pa.int32()), values)
 
@@ -286,6 +297,7 @@ def encode_texts(docs: DataFrame, lexicon: Lexicon, text_col: str = "text", freq
     known = spark.sparkContext.broadcast((inner_pairs(lexicon), held))
 
     @F.arrow_udf(T.ArrayType(T.StringType()))
+    @_releasing
     def other_parts(texts: pa.Array) -> pa.Array:
         """The labels of each text's parts that aren't held, in order."""
         labels, places, stretches = _find_parts(texts, *known.value)
@@ -298,6 +310,7 @@ def encode_texts(docs: DataFrame, lexicon: Lexicon, text_col: str = "text", freq
         return _lists(ends, labels.take(pa.array(np.concatenate(others))))
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    @_releasing
     def all_pieces(texts: pa.Array, others: pa.Array) -> pa.Array:
         """The pieces of each text; ``others`` has those of its parts that aren't held, in order."""
         held = known.value[1]
